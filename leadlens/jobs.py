@@ -22,6 +22,7 @@ from leadlens.schema import (
     IP_PREFIXES,
     LEAD_OWNERS,
     LOG_COLUMNS,
+    REQUEST_LOG,
     SERVICE_PRICES,
 )
 from leadlens.sources import export, feed
@@ -366,3 +367,71 @@ def headlines(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAUL
 
 def target_attainment(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     return reports.target_attainment(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
+
+
+# Streams. Each job runs its stream over the files available now and returns
+# the resulting table; ``trigger`` keeps a stream running on a timer instead.
+
+
+def _feed(spark: SparkSession, tables_dir: str, n: int = 500):
+    from leadlens.streaming.feed_pipeline import read_feed_stream, run_feed_pipeline
+
+    messages = read_feed_stream(spark, tables_dir, f"{FEED_BATCHES}.parquet")
+    owners = _dim(spark, tables_dir, LEAD_OWNERS)
+    return run_feed_pipeline(spark, messages, owners, new_run_dir(spark, "feed_stream"), n)
+
+
+def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feed(spark, tables_dir).ingested()
+
+
+def stream_last_n(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
+    return _feed(spark, tables_dir, n).window()
+
+
+def stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feed(spark, tables_dir).newest()
+
+
+def stream_status(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
+    return _feed(spark, tables_dir, n).statuses()
+
+
+def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leadlens.streaming.log_stream import read_log_stream
+
+    return read_log_stream(spark, tables_dir, f"{REQUEST_LOG}.parquet")
+
+
+def stream_daily_rollup(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+    from leadlens.streaming.log_stream import DailyRollup
+
+    rollup = DailyRollup(spark, new_run_dir(spark, "daily_rollup"))
+    rollup.start(_log_stream(spark, tables_dir), trigger or {"availableNow": True}).awaitTermination()
+    return rollup.current()
+
+
+def stream_kpi_refresh(
+    spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT, trigger: dict | None = None
+) -> DataFrame:
+    from leadlens.streaming.log_stream import KpiRefresh
+
+    refresh = KpiRefresh(spark, new_run_dir(spark, "kpi_refresh"), params)
+    refresh.start(_log_stream(spark, tables_dir), trigger or {"availableNow": True}).awaitTermination()
+    return refresh.current()
+
+
+def stream_reports(
+    spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT, trigger: dict | None = None
+) -> DataFrame:
+    from leadlens.streaming.log_stream import ReportRefresh
+
+    refresh = ReportRefresh(
+        spark,
+        new_run_dir(spark, "report_refresh"),
+        _dim(spark, tables_dir, SERVICE_PRICES),
+        _dim(spark, tables_dir, CHANNEL_SPEND),
+        params,
+    )
+    refresh.start(_log_stream(spark, tables_dir), trigger or {"availableNow": True}).awaitTermination()
+    return refresh.current()

@@ -34,6 +34,8 @@ def export_log_csv(enriched: DataFrame, out_dir: str, run_date: dt.date) -> str:
         .option("quoteAll", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
     return folder
@@ -71,6 +73,8 @@ def read_csv_export(spark, folder: str) -> DataFrame:
         .option("multiLine", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
 

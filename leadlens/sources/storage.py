@@ -48,10 +48,13 @@ class EpochTable:
     overwritten or deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, partition_by: tuple[str, ...] = ()
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = list(partition_by)
 
     def _commit_path(self, epoch: int) -> str:
         return f"{self.path}/commits/epoch={epoch}"
@@ -64,9 +67,9 @@ class EpochTable:
         if self.is_committed(epoch):
             return
         attempt = uuid.uuid4().hex
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            f"{self.path}/data/epoch={epoch}/attempt={attempt}"
-        )
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").partitionBy(
+            *self.partition_by
+        ).parquet(f"{self.path}/data/epoch={epoch}/attempt={attempt}")
         marker = self.spark.createDataFrame([(attempt,)], "attempt string")
         marker.coalesce(1).write.mode("errorifexists").parquet(self._commit_path(epoch))
 
@@ -79,8 +82,8 @@ class EpochTable:
             .parquet(f"{self.path}/commits")
         )
 
-    def read_all(self) -> DataFrame:
-        """Rows of every committed epoch, with their ``epoch`` number."""
+    def read_all(self, before: int | None = None) -> DataFrame:
+        """Rows of every committed epoch (or of those before ``before``), with their ``epoch`` number."""
         commits = self._commits()
         if commits is None or not path_exists(self.spark, f"{self.path}/data"):
             empty = self.spark.createDataFrame([], self.schema)
@@ -95,10 +98,18 @@ class EpochTable:
             .option("basePath", f"{self.path}/data")
             .parquet(f"{self.path}/data")
         )
+        if before is not None:
+            data = data.where(F.col("epoch") < before)
+            commits = commits.where(F.col("epoch") < before)
         return data.join(commits, ["epoch", "attempt"], "left_semi").drop("attempt")
 
-    def read_latest(self) -> DataFrame:
-        """Rows of the newest committed epoch only (a snapshot table)."""
-        rows = self.read_all()
-        newest = rows.select(F.max("epoch")).scalar()
+    def read_latest(self, before: int | None = None) -> DataFrame:
+        """Rows of the newest committed epoch only (a snapshot table); empty before the first commit."""
+        rows = self.read_all(before)
+        commits = self._commits()
+        if commits is None:
+            return rows.drop("epoch")
+        if before is not None:
+            commits = commits.where(F.col("epoch") < before)
+        newest = commits.select(F.max("epoch")).scalar()
         return rows.where(F.col("epoch") == newest).drop("epoch")

@@ -73,3 +73,66 @@ forecast AS (
          baseline * (1 + i * 1e-2) AS forecast
   FROM baseline, range(1, 8) r(i)
 )
+,
+owners AS (
+  SELECT slot, emp, dept, row_number() OVER (ORDER BY slot) - 1 AS owner_no, count(*) OVER () AS k FROM lead_owners
+),
+routed AS (
+  SELECT c.seq, o.slot, o.emp, o.dept
+  FROM conformed c
+  JOIN owners o ON o.owner_no = CAST(('0x' || substr(md5(CAST(c.seq AS VARCHAR)), 1, 8)) AS BIGINT) % o.k
+),
+feed_docs AS (
+  SELECT batch_id, received_at, kind, body,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS shape
+  FROM feed_batches
+),
+feed_elements AS (
+  SELECT d.batch_id, CAST(e.pos - 1 AS INTEGER) AS pos, e.value AS rec
+  FROM feed_docs d, LATERAL (SELECT unnest(range(1, CAST(json_array_length(d.body) AS BIGINT) + 1)) AS pos,
+                                    unnest(CAST(json_extract(d.body, '$[*]') AS JSON[])) AS value) e
+  WHERE d.kind = 'snapshot' AND d.shape = 'ARRAY'
+),
+feed_objects AS (
+  SELECT batch_id, 0 AS pos, CAST(body AS JSON) AS rec
+  FROM feed_docs WHERE kind = 'increment' AND shape = 'OBJECT' AND json_keys(body) <> []
+)
+,
+feed_typed AS (
+  SELECT batch_id, pos, kind_of,
+         CASE WHEN regexp_full_match(t_timestamp, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?')
+              THEN try_cast(t_timestamp AS TIMESTAMP) END AS ts,
+         ip_address, country, request, status_code, marketing_source, industry_sector, satisfaction_rating,
+         converted_to_contract, CAST(coalesce(revenue, 0) AS BIGINT) AS revenue, webinar_registration, whitepaper_download
+  FROM (
+    SELECT batch_id, pos, kind_of,
+           CASE WHEN json_type(rec, '$.timestamp') = 'VARCHAR' THEN json_extract_string(rec, '$.timestamp') END AS t_timestamp,
+           CASE WHEN json_type(rec, '$.ip_address') = 'VARCHAR' THEN json_extract_string(rec, '$.ip_address') END AS ip_address,
+           CASE WHEN json_type(rec, '$.country') = 'VARCHAR' THEN json_extract_string(rec, '$.country') END AS country,
+           CASE WHEN json_type(rec, '$.request') = 'VARCHAR' THEN json_extract_string(rec, '$.request') END AS request,
+           try_cast(json_extract_string(rec, '$.status_code') AS INTEGER) AS status_code,
+           CASE WHEN json_type(rec, '$.marketing_source') = 'VARCHAR' THEN json_extract_string(rec, '$.marketing_source') END AS marketing_source,
+           CASE WHEN json_type(rec, '$.industry_sector') = 'VARCHAR' THEN json_extract_string(rec, '$.industry_sector') END AS industry_sector,
+           try_cast(json_extract_string(rec, '$.satisfaction_rating') AS INTEGER) AS satisfaction_rating,
+           try_cast(json_extract_string(rec, '$.converted_to_contract') AS INTEGER) AS converted_to_contract,
+           try_cast(json_extract_string(rec, '$.revenue') AS BIGINT) AS revenue,
+           try_cast(json_extract_string(rec, '$.webinar_registration') AS INTEGER) AS webinar_registration,
+           try_cast(json_extract_string(rec, '$.whitepaper_download') AS INTEGER) AS whitepaper_download
+    FROM (SELECT batch_id, pos, 'snapshot' AS kind_of, rec FROM feed_elements
+          UNION ALL SELECT batch_id, pos, 'increment', rec FROM feed_objects)
+  )
+),
+feed_owned AS (
+  SELECT f.*, o.emp, o.dept
+  FROM feed_typed f
+  JOIN owners o ON o.owner_no = CAST(('0x' || substr(md5(CAST(f.batch_id AS VARCHAR) || ':' || CAST(f.pos AS VARCHAR)), 1, 8)) AS BIGINT) % o.k
+),
+feed_boot AS (
+  SELECT min(batch_id) AS boot_id FROM feed_batches WHERE kind = 'snapshot'
+),
+ingested AS (
+  SELECT batch_id, pos, ts, ip_address, country, request, status_code, marketing_source, industry_sector,
+         satisfaction_rating, converted_to_contract, revenue, webinar_registration, whitepaper_download, emp, dept
+  FROM feed_owned, feed_boot
+  WHERE (kind_of = 'snapshot' AND batch_id = boot_id) OR (kind_of = 'increment' AND batch_id > boot_id)
+)
