@@ -30,22 +30,41 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/leadlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the Hadoop file system that holds it."""
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the Hadoop file system that holds it."""
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file; fails if it already exists."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, False).close()
+
+
 class EpochTable:
     """A Parquet table written by a streaming ``foreachBatch`` sink, exactly once per epoch.
 
     Each attempt at an epoch writes its rows to ``data/epoch=E/attempt=A`` and
-    then records ``(E, A)`` under ``commits/``. Readers keep only committed
-    attempts, so a half-written retry is invisible, and an epoch that is already
-    committed is skipped when the stream replays it after a restart. Nothing is
-    overwritten or deleted.
+    then commits by creating the empty marker ``commits/E-A``. Readers take only
+    committed attempts, so a half-written retry is invisible, and an epoch that
+    is already committed is skipped when the stream replays it after a
+    restart. Nothing is overwritten or deleted.
     """
 
     def __init__(
@@ -56,11 +75,18 @@ class EpochTable:
         self.schema = schema
         self.partition_by = list(partition_by)
 
-    def _commit_path(self, epoch: int) -> str:
-        return f"{self.path}/commits/epoch={epoch}"
+    def committed(self) -> dict[int, str]:
+        """Committed epochs and the attempt that holds each one's rows."""
+        out: dict[int, str] = {}
+        for name in list_names(self.spark, f"{self.path}/commits"):
+            epoch, _, attempt = name.partition("-")
+            if epoch.isdigit() and attempt:
+                e = int(epoch)
+                out[e] = min(attempt, out.get(e, attempt))
+        return out
 
     def is_committed(self, epoch: int) -> bool:
-        return path_exists(self.spark, self._commit_path(epoch))
+        return epoch in self.committed()
 
     def write(self, df: DataFrame, epoch: int) -> None:
         """Write one epoch's rows and commit them; a no-op when the epoch is already committed."""
@@ -69,47 +95,33 @@ class EpochTable:
         attempt = uuid.uuid4().hex
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").partitionBy(
             *self.partition_by
-        ).parquet(f"{self.path}/data/epoch={epoch}/attempt={attempt}")
-        marker = self.spark.createDataFrame([(attempt,)], "attempt string")
-        marker.coalesce(1).write.mode("errorifexists").parquet(self._commit_path(epoch))
-
-    def _commits(self) -> DataFrame | None:
-        if not path_exists(self.spark, f"{self.path}/commits"):
-            return None
-        return (
-            self.spark.read.schema("attempt string, epoch bigint")
-            .option("basePath", f"{self.path}/commits")
-            .parquet(f"{self.path}/commits")
-        )
+        ).parquet(self._data_path(epoch, attempt))
+        touch(self.spark, f"{self.path}/commits/{epoch}-{attempt}")
 
-    def read_all(self, before: int | None = None) -> DataFrame:
-        """Rows of every committed epoch (or of those before ``before``), with their ``epoch`` number."""
-        commits = self._commits()
-        if commits is None or not path_exists(self.spark, f"{self.path}/data"):
+    def _data_path(self, epoch: int, attempt: str) -> str:
+        return f"{self.path}/data/epoch={epoch}/attempt={attempt}"
+
+    def _read(self, epochs: dict[int, str]) -> DataFrame:
+        if not epochs:
             empty = self.spark.createDataFrame([], self.schema)
             return empty.withColumn("epoch", F.lit(None).cast("bigint"))
-        data = (
-            self.spark.read.schema(
-                T.StructType(
-                    self.schema.fields
-                    + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
-                )
-            )
-            .option("basePath", f"{self.path}/data")
-            .parquet(f"{self.path}/data")
+        schema = T.StructType(
+            self.schema.fields
+            + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
         )
-        if before is not None:
-            data = data.where(F.col("epoch") < before)
-            commits = commits.where(F.col("epoch") < before)
-        return data.join(commits, ["epoch", "attempt"], "left_semi").drop("attempt")
+        paths = [self._data_path(e, a) for e, a in sorted(epochs.items())]
+        data = self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths)
+        return data.drop("attempt")
+
+    def read_all(self, before: int | None = None) -> DataFrame:
+        """Rows of every committed epoch (or of those before ``before``), with their ``epoch`` number."""
+        epochs = {e: a for e, a in self.committed().items() if before is None or e < before}
+        return self._read(epochs)
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """Rows of the newest committed epoch only (a snapshot table); empty before the first commit."""
-        rows = self.read_all(before)
-        commits = self._commits()
-        if commits is None:
-            return rows.drop("epoch")
-        if before is not None:
-            commits = commits.where(F.col("epoch") < before)
-        newest = commits.select(F.max("epoch")).scalar()
-        return rows.where(F.col("epoch") == newest).drop("epoch")
+        epochs = {e: a for e, a in self.committed().items() if before is None or e < before}
+        if not epochs:
+            return self._read({}).drop("epoch")
+        newest = max(epochs)
+        return self._read({newest: epochs[newest]}).drop("epoch")

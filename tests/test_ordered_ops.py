@@ -10,11 +10,13 @@ import random
 from pyspark.sql import functions as F
 
 from leadlens.operators.growth import half_split
+from leadlens.operators import ordered
 from leadlens.operators.ordered import prefix_scan, top_n_by_key
 from tests import golden
 
 
-def test_top_n_by_key_matches_sorting(spark):
+def test_top_n_by_key_matches_sorting(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "SMALL_TOP_N", -1)
     keys = random.Random(7).sample(range(10_000), 300)
     df = spark.createDataFrame([(k, k % 7) for k in keys], "k bigint, v int")
     for n in (0, 1, 17, 299, 300, 1000):
@@ -22,11 +24,15 @@ def test_top_n_by_key_matches_sorting(spark):
         assert got == sorted(keys)[-n:] if n else got == []
 
 
-def test_top_n_with_repeated_block_key(spark):
+def test_top_n_with_repeated_block_key(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "SMALL_TOP_N", -1)
     rows = [(b, p) for b in range(20) for p in range(b % 4 + 1)]
     df = spark.createDataFrame(rows, "batch_id bigint, pos int")
     got = sorted(tuple(r) for r in top_n_by_key(df, "batch_id", 9, ["batch_id", "pos"], rows_per_block=3).collect())
     assert got == sorted(rows)[-9:]
+    monkeypatch.setattr(ordered, "SMALL_TOP_N", 10_000)
+    got = sorted(tuple(r) for r in top_n_by_key(df, "batch_id", 9, ["batch_id", "pos"]).collect())
+    assert got == sorted(rows)[-9:]
 
 
 def test_prefix_scan_matches_running_totals(spark):
