@@ -14,14 +14,18 @@ from leadlens.schema import LOG_COLUMNS
 def conform_log(raw: DataFrame) -> DataFrame:
     """Turn raw request-log rows into the conformed log.
 
-    Redelivered records repeat their ``seq`` with identical values, so the rows
-    are de-duplicated on ``seq`` (a hash shuffle on the key, with a map-side
-    partial aggregate). ``timestamp`` text becomes ``ts`` (null when it is not an
-    ISO local date-time) and a missing revenue becomes 0. Text is kept exactly
-    as received and no row is dropped for a bad value.
+    Redelivered records repeat their ``seq`` with identical values in every
+    column, so a batch drops exact copies with ``distinct()``: a hash aggregate
+    with a map-side partial step, cheaper than keeping the first row per key,
+    which Spark plans as two sorts. A stream keeps one row per ``seq`` with
+    streaming de-duplication, whose state holds only the keys. ``timestamp``
+    text becomes ``ts`` (null when it is not an ISO local date-time) and a
+    missing revenue becomes 0. Text is kept exactly as received and no row is
+    dropped for a bad value.
     """
+    unique = raw.dropDuplicates(["seq"]) if raw.isStreaming else raw.distinct()
     return (
-        raw.dropDuplicates(["seq"])
+        unique
         .withColumn("ts", parse_event_time("timestamp"))
         .withColumn("revenue", F.coalesce(F.col("revenue"), F.lit(0).cast("bigint")))
         .select(*LOG_COLUMNS)

@@ -55,7 +55,7 @@ def audit_log(
 ) -> DataFrame:
     """One row per rule with the number of records that break it (0 when none do)."""
     raw_rows = raw.select(F.count(F.lit(1))).scalar()
-    records = raw.dropDuplicates(["seq"])
+    records = raw.distinct()
     countries = prefixes.select(F.col("country").alias("_known_country")).distinct()
     rows = (
         records.withColumn("_ts", parse_event_time("timestamp"))

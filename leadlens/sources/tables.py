@@ -30,7 +30,7 @@ from leadlens.schema import (
     REQUEST_LOG,
     SERVICE_PRICES,
 )
-from leadlens.sources.storage import new_run_dir
+from leadlens.sources.storage import new_run_dir, path_exists
 
 DIMENSION_SCHEMAS = {
     SERVICE_PRICES: "request string, price bigint, display_name string",
@@ -77,24 +77,32 @@ def read_conformed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-_written: dict[tuple[str, str], str] = {}
+_written: dict[tuple[str, str], DataFrame] = {}
 _lock = threading.Lock()
 
 
-def conformed_log(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
-    """The conformed log of a tables folder, written once per session and read back.
+def conformed_log(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, refresh: bool = False
+) -> DataFrame:
+    """The conformed log of a tables folder, written once and read back.
+
+    Without ``table_path`` the table is written once per session under the
+    work folder. With it, an existing complete table at that path is reused
+    across sessions, and a missing one is written there.
 
     The result keeps a storage-only ``ts_month`` column next to the conformed
     columns; slicing operators use it to prune partitions.
     """
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, (table_path or tables_dir).rstrip("/"))
     with _lock:
-        path = None if refresh else _written.get(key)
-        if path is None:
-            path = new_run_dir(spark, "conformed_log")
-            write_conformed(conform_log(raw_log(spark, tables_dir)), path)
-            _written[key] = path
-    return read_conformed(spark, path)
+        table = None if refresh else _written.get(key)
+        if table is None:
+            path = table_path or new_run_dir(spark, "conformed_log")
+            if not (table_path and path_exists(spark, f"{path}/_SUCCESS")):
+                write_conformed(conform_log(raw_log(spark, tables_dir)), path)
+            table = read_conformed(spark, path)
+            _written[key] = table
+    return table
 
 
 def dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
