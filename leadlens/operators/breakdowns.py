@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import money_compact, money_full, ratio, service_label
 from leadlens.operators.kpis import _sum0, counter_aggs
+from leadlens.operators.measures import engaged_count, row_count
 
 
 def requests_by_country(slice_rows: DataFrame, k: int = 8) -> DataFrame:
@@ -20,7 +21,7 @@ def requests_by_country(slice_rows: DataFrame, k: int = 8) -> DataFrame:
     counts = (
         slice_rows.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(F.count(F.lit(1)).alias("requests"))
+        .agg(row_count(slice_rows).alias("requests"))
     )
     return counts.orderBy(F.desc("requests"), F.asc("country")).limit(k)
 
@@ -70,7 +71,7 @@ def revenue_by_channel(slice_rows: DataFrame) -> DataFrame:
     return (
         slice_rows.where(F.col("marketing_source").isNotNull())
         .groupBy("marketing_source")
-        .agg(_sum0("revenue").alias("revenue"), F.count(F.lit(1)).alias("leads"))
+        .agg(_sum0("revenue").alias("revenue"), row_count(slice_rows).alias("leads"))
     )
 
 
@@ -86,10 +87,9 @@ def revenue_labels(slice_rows: DataFrame) -> DataFrame:
 
 def service_funnel(slice_rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Requests, engagement, contracts, conversion and revenue against list price per path."""
-    engaged = (F.col("webinar_registration") == 1) | (F.col("whitepaper_download") == 1)
     funnel = slice_rows.groupBy("request").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.coalesce(engaged, F.lit(False))).alias("engaged"),
+        row_count(slice_rows).alias("requests"),
+        engaged_count(slice_rows).alias("engaged"),
         _sum0("converted_to_contract").alias("contracts"),
         _sum0("revenue").alias("revenue"),
     )
@@ -107,7 +107,7 @@ def service_funnel(slice_rows: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def country_counters(slice_rows: DataFrame) -> DataFrame:
-    return slice_rows.where(F.col("country").isNotNull()).groupBy("country").agg(*counter_aggs())
+    return slice_rows.where(F.col("country").isNotNull()).groupBy("country").agg(*counter_aggs(slice_rows))
 
 
 def distinct_visitors_approx(slice_rows: DataFrame, rsd: float = 0.01) -> DataFrame:

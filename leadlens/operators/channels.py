@@ -17,6 +17,7 @@ from leadlens.functions.expressions import (
     round1_exact,
 )
 from leadlens.operators.kpis import _sum0
+from leadlens.operators.measures import row_count
 from leadlens.params import Gates
 from leadlens.sources.tables import paid_channels
 
@@ -26,7 +27,7 @@ def _by_channel(slice_rows: DataFrame) -> DataFrame:
         slice_rows.where(F.col("marketing_source").isNotNull())
         .groupBy("marketing_source")
         .agg(
-            F.count(F.lit(1)).alias("leads"),
+            row_count(slice_rows).alias("leads"),
             _sum0("revenue").alias("revenue"),
             _sum0("converted_to_contract").alias("contracts"),
         )
@@ -105,7 +106,7 @@ def roi_trend(
     so the facts are scanned once.
     """
     monthly = slice_rows.groupBy(month_of("ts").alias("month"), "marketing_source").agg(
-        _sum0("revenue").alias("revenue"), F.count(F.lit(1)).alias("leads")
+        _sum0("revenue").alias("revenue"), row_count(slice_rows).alias("leads")
     )
     gated = monthly.withColumn("slice_rows", F.sum("leads").over(Window.partitionBy())).where(
         F.col("slice_rows") >= gates.min_rows
@@ -128,7 +129,7 @@ def monthly_channel_kpis(slice_rows: DataFrame) -> DataFrame:
         slice_rows.where(F.col("marketing_source").isNotNull())
         .groupBy(month_of("ts").alias("month"), "marketing_source")
         .agg(
-            F.count(F.lit(1)).alias("leads"),
+            row_count(slice_rows).alias("leads"),
             _sum0("revenue").alias("revenue"),
             _sum0("converted_to_contract").alias("contracts"),
         )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import direction, month_of, pct_change, ratio
+from leadlens.operators.measures import rated_count, rating_sum, row_count
 from leadlens.operators.slices import current_slice, date_range
 from leadlens.params import SliceParams
 
@@ -31,14 +32,14 @@ def _sum0(c: Column | str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
-def counter_aggs() -> list[Column]:
-    """Additive counters behind the KPIs."""
+def counter_aggs(rows: DataFrame) -> list[Column]:
+    """Additive counters behind the KPIs, over fact rows or a rollup of them."""
     return [
-        F.count(F.lit(1)).alias("leads"),
+        row_count(rows).alias("leads"),
         _sum0("revenue").alias("revenue"),
         _sum0("converted_to_contract").alias("contracts"),
-        _sum0("satisfaction_rating").alias("rating_sum"),
-        F.count("satisfaction_rating").alias("rating_count"),
+        rating_sum(rows).alias("rating_sum"),
+        rated_count(rows).alias("rating_count"),
         _sum0("webinar_registration").alias("webinar_signups"),
         _sum0("whitepaper_download").alias("whitepaper_downloads"),
     ]
@@ -47,8 +48,8 @@ def counter_aggs() -> list[Column]:
 def kpi_counters(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Counters per group (or one row over everything when no key is given)."""
     if keys:
-        return rows.groupBy(*keys).agg(*counter_aggs())
-    return rows.agg(*counter_aggs())
+        return rows.groupBy(*keys).agg(*counter_aggs(rows))
+    return rows.agg(*counter_aggs(rows))
 
 
 def avg_satisfaction() -> Column:

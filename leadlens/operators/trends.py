@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import month_of, ratio
 from leadlens.operators.kpis import _sum0, avg_satisfaction, kpi_counters
+from leadlens.operators.measures import mean_rating, row_count
 
 
 def daily_revenue(slice_rows: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def monthly_revenue(slice_rows: DataFrame) -> DataFrame:
 def satisfaction_trend(slice_rows: DataFrame) -> DataFrame:
     """Mean of the non-null ratings per observed day (null when a day has none)."""
     return slice_rows.groupBy(F.to_date("ts").alias("day")).agg(
-        F.avg("satisfaction_rating").alias("avg_satisfaction")
+        mean_rating(slice_rows).alias("avg_satisfaction")
     )
 
 
@@ -68,8 +69,8 @@ def monthly_industry_share(slice_rows: DataFrame) -> DataFrame:
 def engagement_trend(slice_rows: DataFrame) -> DataFrame:
     """Monthly requests to the webinar and whitepaper pages and the sign-ups and downloads."""
     return slice_rows.groupBy(month_of("ts").alias("month")).agg(
-        F.count_if(F.col("request") == "/webinar.php").alias("webinar_requests"),
+        row_count(slice_rows, F.col("request") == "/webinar.php").alias("webinar_requests"),
         _sum0("webinar_registration").alias("webinar_signups"),
-        F.count_if(F.col("request") == "/whitepaper.php").alias("whitepaper_requests"),
+        row_count(slice_rows, F.col("request") == "/whitepaper.php").alias("whitepaper_requests"),
         _sum0("whitepaper_download").alias("whitepaper_downloads"),
     )

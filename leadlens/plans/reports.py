@@ -22,6 +22,7 @@ from leadlens.functions.expressions import (
 )
 from leadlens.operators import breakdowns, channels, forecast, growth, trends
 from leadlens.operators.kpis import _sum0, top_market
+from leadlens.operators.measures import rollup
 from leadlens.operators.slices import current_slice, date_range
 from leadlens.params import AlertThresholds, Gates, SliceParams
 
@@ -128,34 +129,36 @@ REPORT_COLUMNS = {
     ],
 }
 
-Dataset = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+Dataset = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
 
-# Datasets of each report, as functions of (slice, service prices, channel spend).
+# Datasets of each report, as functions of (slice rollup, slice rows, service
+# prices, channel spend). All but growth read the small rollup; growth needs
+# the rows themselves, in time order.
 REPORT_DATASETS: dict[str, dict[str, Dataset]] = {
     "overview": {
-        "revenue_by_country": lambda s, p, c: breakdowns.revenue_by_country(s),
-        "requests_by_country": lambda s, p, c: breakdowns.requests_by_country(s),
-        "revenue_by_industry": lambda s, p, c: breakdowns.revenue_by_industry(s),
+        "revenue_by_country": lambda r, s, p, c: breakdowns.revenue_by_country(r),
+        "requests_by_country": lambda r, s, p, c: breakdowns.requests_by_country(r),
+        "revenue_by_industry": lambda r, s, p, c: breakdowns.revenue_by_industry(r),
     },
     "sales": {
-        "top_countries_by_revenue": lambda s, p, c: breakdowns.top_countries_by_revenue(s),
-        "revenue_by_service": lambda s, p, c: breakdowns.revenue_by_service(s, p),
-        "monthly_revenue": lambda s, p, c: trends.monthly_revenue(s),
+        "top_countries_by_revenue": lambda r, s, p, c: breakdowns.top_countries_by_revenue(r),
+        "revenue_by_service": lambda r, s, p, c: breakdowns.revenue_by_service(r, p),
+        "monthly_revenue": lambda r, s, p, c: trends.monthly_revenue(r),
     },
     "marketing": {
-        "revenue_by_channel": lambda s, p, c: breakdowns.revenue_by_channel(s),
-        "satisfaction_trend": lambda s, p, c: trends.satisfaction_trend(s),
+        "revenue_by_channel": lambda r, s, p, c: breakdowns.revenue_by_channel(r),
+        "satisfaction_trend": lambda r, s, p, c: trends.satisfaction_trend(r),
     },
     "advertising": {
-        "roi_by_channel": lambda s, p, c: channels.roi_by_channel(s, c),
-        "cost_per_lead": lambda s, p, c: channels.cost_per_lead(s, c),
-        "roi_trend": lambda s, p, c: channels.roi_trend(s, c),
+        "roi_by_channel": lambda r, s, p, c: channels.roi_by_channel(r, c),
+        "cost_per_lead": lambda r, s, p, c: channels.cost_per_lead(r, c),
+        "roi_trend": lambda r, s, p, c: channels.roi_trend(r, c),
     },
     "executive": {
-        "top_countries_by_revenue": lambda s, p, c: breakdowns.top_countries_by_revenue(s),
-        "forecast_with_history": lambda s, p, c: forecast.forecast_with_history(s),
-        "forecast_summary": lambda s, p, c: forecast.forecast_summary(s),
-        "growth_by_country": lambda s, p, c: growth.growth_by_country(s),
+        "top_countries_by_revenue": lambda r, s, p, c: breakdowns.top_countries_by_revenue(r),
+        "forecast_with_history": lambda r, s, p, c: forecast.forecast_with_history(r),
+        "forecast_summary": lambda r, s, p, c: forecast.forecast_summary(r),
+        "growth_by_country": lambda r, s, p, c: growth.growth_by_country(s),
     },
 }
 
@@ -165,7 +168,13 @@ def report_datasets(
 ) -> dict[str, DataFrame]:
     """The named datasets of one report, for the same parameters as its figures."""
     slice_rows = current_slice(log, params)
-    return {name: build(slice_rows, prices, spend) for name, build in REPORT_DATASETS[report].items()}
+    roll = rollup(slice_rows)
+    return {name: build(roll, slice_rows, prices, spend) for name, build in REPORT_DATASETS[report].items()}
+
+
+def write_datasets(datasets: dict[str, DataFrame], out_dir: str) -> None:
+    for name, data in datasets.items():
+        data.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
 
 
 def run_report(
@@ -176,10 +185,21 @@ def run_report(
     spend: DataFrame,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """A report's one-row figures; when ``out_dir`` is given, its datasets are written there first."""
+    """A report's one-row figures; when ``out_dir`` is given, its datasets are written there first.
+
+    The slice is scanned once into a rollup, which stays cached while the
+    datasets are written from it.
+    """
     if out_dir is not None:
-        for name, data in report_datasets(report, log, params, prices, spend).items():
-            data.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
+        slice_rows = current_slice(log, params)
+        roll = rollup(slice_rows).persist()
+        try:
+            write_datasets(
+                {name: build(roll, slice_rows, prices, spend) for name, build in REPORT_DATASETS[report].items()},
+                out_dir,
+            )
+        finally:
+            roll.unpersist()
     return report_figures(log, params, spend).select(*REPORT_COLUMNS[report])
 
 
