@@ -42,9 +42,12 @@ def row_count(df: DataFrame, cond: Column | None = None) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def rated_count(df: DataFrame) -> Column:
-    """Number of non-null ratings."""
-    return sum0(RATED) if is_rollup(df) else F.count("satisfaction_rating")
+def rated_count(df: DataFrame, cond: Column | None = None) -> Column:
+    """Number of non-null ratings (on rows meeting ``cond`` when given)."""
+    if is_rollup(df):
+        return sum0(F.col(RATED) if cond is None else F.when(cond, F.col(RATED)))
+    rating = F.col("satisfaction_rating")
+    return F.count(rating if cond is None else F.when(cond, rating))
 
 
 def rating_sum(df: DataFrame) -> Column:

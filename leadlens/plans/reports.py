@@ -22,7 +22,7 @@ from leadlens.functions.expressions import (
 )
 from leadlens.operators import breakdowns, channels, forecast, growth, trends
 from leadlens.operators.kpis import _sum0, top_market
-from leadlens.operators.measures import rollup
+from leadlens.operators.measures import rated_count, rollup, row_count
 from leadlens.operators.slices import current_slice, date_range
 from leadlens.params import AlertThresholds, Gates, SliceParams
 
@@ -36,15 +36,24 @@ def _in_filters(params: SliceParams) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def both_periods(log: DataFrame, params: SliceParams) -> DataFrame:
+    """Rows of the previous and the current date range together (adjacent, so one range scan)."""
+    if params.start > params.end:
+        return log.where(F.lit(False))
+    return date_range(log, params.previous().start, params.end)
+
+
 def report_figures(log: DataFrame, params: SliceParams, spend: DataFrame) -> DataFrame:
-    """One row with every figure the reports show, from a single scan of both periods."""
+    """One row with every figure the reports show, from a single scan of both periods.
+
+    ``log`` may be fact rows or a rollup of them (see ``measures.rollup``).
+    """
     if params.start > params.end:
         rows = log.where(F.lit(False))
         is_cur = F.lit(False)
         is_prev = F.lit(False)
     else:
-        prev = params.previous()
-        rows = date_range(log, prev.start, params.end)
+        rows = both_periods(log, params)
         cur_start = F.lit(params.start).cast("timestamp_ntz")
         is_cur = (F.col("ts") >= cur_start) & _in_filters(params)
         is_prev = F.col("ts") < cur_start
@@ -53,14 +62,14 @@ def report_figures(log: DataFrame, params: SliceParams, spend: DataFrame) -> Dat
         return F.when(is_cur, F.col(c))
 
     agg = rows.agg(
-        F.count_if(is_cur).alias("leads"),
+        row_count(rows, is_cur).alias("leads"),
         _sum0(cur("revenue")).alias("revenue"),
         _sum0(cur("converted_to_contract")).alias("contracts"),
         _sum0(cur("satisfaction_rating")).alias("rating_sum"),
-        F.count(cur("satisfaction_rating")).alias("rating_count"),
+        rated_count(rows, is_cur).alias("rating_count"),
         _sum0(cur("webinar_registration")).alias("webinar_signups"),
         _sum0(cur("whitepaper_download")).alias("whitepaper_downloads"),
-        F.count_if(is_prev).alias("prev_rows"),
+        row_count(rows, is_prev).alias("prev_rows"),
         _sum0(F.when(is_prev, F.col("revenue"))).alias("prev_revenue_raw"),
         _sum0(F.when(is_prev, F.col("converted_to_contract"))).alias("prev_contracts_raw"),
     )
@@ -177,6 +186,22 @@ def write_datasets(datasets: dict[str, DataFrame], out_dir: str) -> None:
         data.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
 
 
+def write_report_datasets(
+    report: str,
+    roll: DataFrame,
+    log: DataFrame,
+    params: SliceParams,
+    prices: DataFrame,
+    spend: DataFrame,
+    out_dir: str,
+) -> None:
+    """Write a report's datasets: from the rollup ``roll``, and growth from the rows of ``log``."""
+    cur = current_slice(roll, params)
+    slice_rows = current_slice(log, params)
+    datasets = {name: build(cur, slice_rows, prices, spend) for name, build in REPORT_DATASETS[report].items()}
+    write_datasets(datasets, out_dir)
+
+
 def run_report(
     report: str,
     log: DataFrame,
@@ -187,20 +212,18 @@ def run_report(
 ) -> DataFrame:
     """A report's one-row figures; when ``out_dir`` is given, its datasets are written there first.
 
-    The slice is scanned once into a rollup, which stays cached while the
-    datasets are written from it.
+    Both periods are scanned once into a rollup, which stays cached while the
+    datasets and the figures are computed from it; only growth reads rows.
     """
-    if out_dir is not None:
-        slice_rows = current_slice(log, params)
-        roll = rollup(slice_rows).persist()
-        try:
-            write_datasets(
-                {name: build(roll, slice_rows, prices, spend) for name, build in REPORT_DATASETS[report].items()},
-                out_dir,
-            )
-        finally:
-            roll.unpersist()
-    return report_figures(log, params, spend).select(*REPORT_COLUMNS[report])
+    roll = rollup(both_periods(log, params)).persist()
+    try:
+        if out_dir is not None:
+            write_report_datasets(report, roll, log, params, prices, spend, out_dir)
+        figures = report_figures(roll, params, spend).select(*REPORT_COLUMNS[report])
+        # Materialise the one-row result before the cache is released.
+        return figures.sparkSession.createDataFrame(figures.collect(), figures.schema)
+    finally:
+        roll.unpersist()
 
 
 def alerts(
