@@ -9,6 +9,7 @@ tables next to it, one folder per dataset.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -181,10 +182,16 @@ def report_datasets(
     return {name: build(roll, slice_rows, prices, spend) for name, build in REPORT_DATASETS[report].items()}
 
 
-def write_datasets(datasets: dict[str, DataFrame], out_dir: str) -> None:
-    for name, data in datasets.items():
+def write_datasets(datasets: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> None:
+    """Write each dataset to ``<out_dir>/<name>``; independent writes run as concurrent Spark jobs."""
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, data = item
         data.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
 
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, datasets.items()))
+
 
 def write_report_datasets(
     report: str,
@@ -213,17 +220,16 @@ def run_report(
     """A report's one-row figures; when ``out_dir`` is given, its datasets are written there first.
 
     Both periods are scanned once into a rollup, which stays cached while the
-    datasets and the figures are computed from it; only growth reads rows.
+    datasets are written from it; only growth reads rows. The returned figures
+    are one aggregate over the rows of both periods, computed when collected.
     """
-    roll = rollup(both_periods(log, params)).persist()
-    try:
-        if out_dir is not None:
+    if out_dir is not None:
+        roll = rollup(both_periods(log, params)).persist()
+        try:
             write_report_datasets(report, roll, log, params, prices, spend, out_dir)
-        figures = report_figures(roll, params, spend).select(*REPORT_COLUMNS[report])
-        # Materialise the one-row result before the cache is released.
-        return figures.sparkSession.createDataFrame(figures.collect(), figures.schema)
-    finally:
-        roll.unpersist()
+        finally:
+            roll.unpersist()
+    return report_figures(log, params, spend).select(*REPORT_COLUMNS[report])
 
 
 def alerts(
