@@ -76,14 +76,17 @@ def audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lead owners per row; the enriched log (with emp and dept) is written as a table."""
-    log = _log(spark, tables_dir)
-    owners = _dim(spark, tables_dir, LEAD_OWNERS)
-    routed = enrich.route_leads(log, owners)
+    log = _log(spark, tables_dir).select(*LOG_COLUMNS)
+    enriched = enrich.assign_owners(log, _dim(spark, tables_dir, LEAD_OWNERS), ["seq"])
     path = new_run_dir(spark, "enriched_log")
-    log.select(*LOG_COLUMNS).join(routed, "seq").write.parquet(path)
+    enriched.write.parquet(path)
     return spark.read.parquet(path).select("seq", "slot", "emp", "dept")
 
 
+def owner_workload(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    return enrich.owner_workload(_slice(spark, tables_dir, params), _dim(spark, tables_dir, LEAD_OWNERS))
+
+
 def price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.price_requests(_log(spark, tables_dir), _dim(spark, tables_dir, SERVICE_PRICES))
 
@@ -98,8 +101,8 @@ def country_from_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_log_csv(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Write the whole enriched log as a dated CSV export and read it back."""
     log = _log(spark, tables_dir).select(*LOG_COLUMNS)
-    owners = enrich.route_leads(log, _dim(spark, tables_dir, LEAD_OWNERS)).select("seq", "emp", "dept")
-    folder = export.export_log_csv(log.join(owners, "seq"), new_run_dir(spark, "export_csv"), run_date or dt.date.today())
+    enriched = enrich.assign_owners(log, _dim(spark, tables_dir, LEAD_OWNERS), ["seq"])
+    folder = export.export_log_csv(enriched, new_run_dir(spark, "export_csv"), run_date or dt.date.today())
     return export.read_csv_export(spark, folder)
 
 

@@ -53,9 +53,12 @@ def audit_log(
     sectors: tuple[str, ...] = KNOWN_SECTORS,
     as_of: dt.datetime = dt.datetime(2027, 1, 1),
 ) -> DataFrame:
-    """One row per rule with the number of records that break it (0 when none do)."""
-    raw_rows = raw.select(F.count(F.lit(1))).scalar()
-    records = raw.distinct()
+    """One row per rule with the number of records that break it (0 when none do).
+
+    Copies are dropped by grouping on every column, and the same aggregate
+    counts them, so the raw log is scanned once.
+    """
+    records = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     countries = prefixes.select(F.col("country").alias("_known_country")).distinct()
     rows = (
         records.withColumn("_ts", parse_event_time("timestamp"))
@@ -99,7 +102,10 @@ def audit_log(
     }
     counts = rows.agg(
         F.count(F.lit(1)).alias("_records"),
+        F.sum("_copies").alias("_raw_rows"),
         *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks.items()],
     )
-    counts = counts.withColumn("repeated_delivery", (raw_rows - F.col("_records")).cast("bigint"))
+    counts = counts.withColumn(
+        "repeated_delivery", F.coalesce(F.col("_raw_rows") - F.col("_records"), F.lit(0)).cast("bigint")
+    )
     return counts.unpivot([], RULES, "rule", "violations")

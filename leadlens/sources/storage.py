@@ -7,6 +7,7 @@ result. Each run takes a fresh sub-folder; nothing is ever deleted.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,22 @@ from pyspark.sql import types as T
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when it is unset."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A session in local mode without one gets a fresh scratch folder on this
+    machine; on a cluster the setting is required, since every executor must
+    reach the folder.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: name a folder that every executor can "
-            "read and write, for example on HDFS or an object store"
-        )
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set: name a folder that every executor can "
+                "read and write, for example on HDFS or an object store"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="leadlens-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
