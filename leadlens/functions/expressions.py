@@ -6,6 +6,8 @@ whole-stage code generation on the executors; nothing is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,23 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: dt.date | dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock date or time.
+
+    Built from ISO text, so neither the session time zone nor the driver's
+    local zone nor calendar rebasing of early dates can shift it.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    text = f"{value.year:04d}-{value.month:02d}-{value.day:02d} {value:%H:%M:%S}.{value.microsecond:06d}"
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def month_key(day: dt.date) -> str:
+    """The ``YYYY-MM`` text of a date's month, with a four-digit year."""
+    return f"{day.year:04d}-{day.month:02d}"
+
+
 def parse_event_time(text: str | Column) -> Column:
     """Read ISO local date-time text as ``timestamp_ntz``; anything else is null.
 

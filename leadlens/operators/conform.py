@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.expressions import parse_event_time
+from leadlens.functions.expressions import ntz_literal, parse_event_time
 from leadlens.schema import LOG_COLUMNS
 
 
@@ -42,9 +42,9 @@ def clamp_future(
     ``clamped`` tells whether a row was moved; a time equal to ``as_of`` stays,
     and a null time stays null. Applying it twice changes nothing more.
     """
-    limit = F.lit(as_of).cast("timestamp_ntz")
+    limit = ntz_literal(as_of)
     moved = F.coalesce(F.col("ts") > limit, F.lit(False))
-    target = F.lit(as_of - offset).cast("timestamp_ntz")
+    target = ntz_literal(as_of - offset)
     return log.select(
         "seq",
         F.when(moved, target).otherwise(F.col("ts")).alias("ts"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.expressions import direction, month_of, pct_change, ratio
+from leadlens.functions.expressions import direction, month_of, ntz_literal, pct_change, ratio
 from leadlens.operators.measures import rated_count, rating_sum, row_count
 from leadlens.operators.slices import current_slice, date_range
 from leadlens.params import SliceParams
@@ -105,7 +105,7 @@ def period_comparison(log: DataFrame, params: SliceParams, like_for_like: bool =
         if params.service is not None:
             in_filters = in_filters & (F.col("request") == F.lit(params.service))
         in_filters = F.coalesce(in_filters, F.lit(False))
-        cur_start = F.lit(params.start).cast("timestamp_ntz")
+        cur_start = ntz_literal(params.start)
         is_prev = F.col("ts") < cur_start
         if like_for_like:
             is_prev = is_prev & in_filters

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.expressions import first_octets, parse_event_time
+from leadlens.functions.expressions import first_octets, ntz_literal, parse_event_time
 
 # Industry sectors the producer is allowed to send.
 KNOWN_SECTORS = (
@@ -80,7 +80,7 @@ def audit_log(
     expected_revenue = F.coalesce(F.col("_price"), F.lit(0)) * F.col("converted_to_contract")
     checks = {
         "invalid_timestamp": F.col("_ts").isNull(),
-        "future_timestamp": F.col("_ts") > F.lit(as_of).cast("timestamp_ntz"),
+        "future_timestamp": F.col("_ts") > ntz_literal(as_of),
         "bad_status": F.col("status_code") != 200,
         "unknown_country": F.col("_known_country").isNull(),
         "unknown_service": F.col("_price").isNull(),

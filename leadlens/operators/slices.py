@@ -13,21 +13,17 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.expressions import service_label
+from leadlens.functions.expressions import month_key, ntz_literal, service_label
 from leadlens.params import SliceParams
 from leadlens.schema import MONTH_PARTITION
 
 
 def _ts_range(df: DataFrame, start: dt.date, end: dt.date) -> Column:
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    cond = (F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (
-        F.col("ts") < F.lit(hi).cast("timestamp_ntz")
-    )
+    cond = F.col("ts") >= ntz_literal(start)
+    if end < dt.date.max:
+        cond = cond & (F.col("ts") < ntz_literal(end + dt.timedelta(days=1)))
     if MONTH_PARTITION in df.columns:
-        cond = cond & F.col(MONTH_PARTITION).between(
-            start.strftime("%Y-%m"), end.strftime("%Y-%m")
-        )
+        cond = cond & F.col(MONTH_PARTITION).between(month_key(start), month_key(end))
     return cond
 
 
@@ -72,7 +68,7 @@ def date_bounds(log: DataFrame, floor: dt.date = dt.date(2024, 1, 1)) -> DataFra
     return days.select(
         "first_day",
         "last_day",
-        F.when(F.col("first_day").isNotNull(), F.greatest(F.lit(floor), F.col("first_day")))
+        F.when(F.col("first_day").isNotNull(), F.greatest(F.lit(floor.isoformat()).cast("date"), F.col("first_day")))
         .alias("default_start"),
         F.col("last_day").alias("default_end"),
     )

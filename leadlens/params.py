@@ -34,14 +34,16 @@ class SliceParams:
         return (self.end - self.start).days + 1
 
     def previous(self) -> SliceParams:
-        """The range of equal length just before this one, with the same filters."""
+        """The range of equal length just before this one, with the same filters.
+
+        Near the first representable date the range is cut at that date, since
+        no event can be earlier.
+        """
         n = self.days
-        return SliceParams(
-            self.start - dt.timedelta(days=n),
-            self.start - dt.timedelta(days=1),
-            self.country,
-            self.service,
-        )
+        earliest = dt.date.min.toordinal()
+        start = dt.date.fromordinal(max(earliest, self.start.toordinal() - n))
+        end = dt.date.fromordinal(max(earliest, self.start.toordinal() - 1))
+        return SliceParams(start, end, self.country, self.service)
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.expressions import (
     direction,
     money_full,
+    ntz_literal,
     one_decimal,
     pct_change,
     ratio,
@@ -55,7 +56,7 @@ def report_figures(log: DataFrame, params: SliceParams, spend: DataFrame) -> Dat
         is_prev = F.lit(False)
     else:
         rows = both_periods(log, params)
-        cur_start = F.lit(params.start).cast("timestamp_ntz")
+        cur_start = ntz_literal(params.start)
         is_cur = (F.col("ts") >= cur_start) & _in_filters(params)
         is_prev = F.col("ts") < cur_start
 

@@ -180,3 +180,45 @@ def test_route_leads_is_stable_and_even(spark):
     assert sorted(map(tuple, routed.collect())) == sorted(map(tuple, again.collect()))
     shares = [r["count"] / 24000 for r in routed.groupBy("slot").count().collect()]
     assert len(shares) == 9 and all(0.05 <= s <= 0.16 for s in shares)
+
+
+def test_extreme_dates(spark, log):
+    everything = SliceParams(D(1, 1, 1), dt.date.max)
+    assert current_slice(log, everything).count() == 13
+    p = kpis.period_comparison(log, everything).first()
+    assert p.prev_rows == 0 and p.revenue_change_pct == 0.0
+
+
+def test_distinct_visitors_within_tolerance(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(0, 30000).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, "A").when(F.col("id") % 3 == 1, "B").otherwise(None).alias("country"),
+        F.concat(F.lit("10.21."), (F.col("id") % 997).cast("string"), F.lit("."), (F.col("id") % 7).cast("string")).alias("ip_address"),
+    )
+    small = spark.createDataFrame([(1, "C", "10.1.1.1"), (2, "C", "10.1.1.1"), (3, "C", None)], "seq long, country string, ip_address string")
+    got = {r.country: (r.visitors, r.leads) for r in breakdowns.distinct_visitors_approx(rows.unionByName(small)).collect()}
+    exact = {
+        r.country: (r.v, r.n)
+        for r in rows.unionByName(small).where("country IS NOT NULL").groupBy("country")
+        .agg(F.countDistinct("ip_address").alias("v"), F.count(F.lit(1)).alias("n")).collect()
+    }
+    assert set(got) == set(exact)
+    for c, (v, n) in exact.items():
+        est, leads = got[c]
+        assert leads == n
+        assert abs(est - v) <= (2 if v < 40 else 0.05 * v)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, log):
+    expected = kpis.kpi_summary(current_slice(log, GOLDEN_RANGE)).first()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert kpis.kpi_summary(current_slice(log, GOLDEN_RANGE)).first() == expected
+            p = kpis.period_comparison(log, GOLDEN_RANGE).first()
+            assert (p.prev_rows, p.prev_revenue) == (2, 8600)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -9,6 +9,7 @@ import pytest
 from leadlens.operators import breakdowns, channels, forecast, growth, kpis, trends
 from leadlens.operators.slices import current_slice, previous_slice
 from leadlens.params import SliceParams
+from leadlens.plans import reports
 from tests import golden
 from tests.golden import GOLDEN_RANGE
 
@@ -197,3 +198,29 @@ def test_breakdowns_sum_to_total_revenue(cur):
         trends.daily_revenue(cur),
     ]:
         assert sum(r.revenue for r in df.collect()) == total
+
+
+def test_kpi_cards_and_headlines(spark, log):
+    cards = reports.kpi_cards(log, GOLDEN_RANGE, golden.spend(spark)).collect()
+    assert len(cards) == 21
+    by = {(c.report, c.label): c for c in cards}
+    assert by[("overview", "Total Revenue")].value_text == "$14,400"
+    assert by[("overview", "Total Revenue")].direction == "up"
+    assert by[("overview", "Top Market")].value_text == "Kenya"
+    assert by[("overview", "Avg Satisfaction")].value_text == "3.6/5"
+    assert by[("sales", "Contracts Closed")].delta_pct == pytest.approx(200)
+    assert by[("advertising", "Overall ROI")].value_text == "-47.6%"
+    lines = {r.report: r for r in reports.headlines(log, GOLDEN_RANGE, golden.spend(spark)).collect()}
+    assert set(lines) == {"overview", "sales", "marketing", "advertising", "executive", "caption"}
+    assert lines["overview"].headline == "$14,400 revenue from 6 contracts"
+    assert lines["caption"].subtitle == "10 records"
+
+
+def test_report_datasets_are_written(spark, log, tmp_path):
+    figures = reports.run_report(
+        "executive", log, GOLDEN_RANGE, golden.prices(spark), golden.spend(spark), out_dir=str(tmp_path)
+    ).first()
+    assert figures.revenue == 14400 and figures.total_spend == 27500
+    growth_rows = spark.read.parquet(str(tmp_path / "growth_by_country")).collect()
+    assert [tuple(r) for r in growth_rows] == [("Kenya", -7.1)]
+    assert spark.read.parquet(str(tmp_path / "forecast_with_history")).count() == 16
