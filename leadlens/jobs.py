@@ -10,6 +10,7 @@ folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -372,16 +373,34 @@ def target_attainment(spark: SparkSession, tables_dir: str, params: SliceParams
     return reports.target_attainment(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
-# Streams. Each job runs its stream over the files available now and returns
-# the resulting table; ``trigger`` keeps a stream running on a timer instead.
+# Streams. Each session keeps one sink (and checkpoint) per stream, tables
+# folder and parameters; every call runs it with ``availableNow``, which
+# processes only the files that arrived since the last call, and returns the
+# resulting table. ``trigger`` keeps a stream running on a timer instead.
+
+_sinks: dict[tuple, object] = {}
+_sinks_lock = threading.Lock()
+
+
+def _sink(spark: SparkSession, key: tuple, build):
+    full = (spark.sparkContext.applicationId, *key)
+    with _sinks_lock:
+        if full not in _sinks:
+            _sinks[full] = build()
+        return _sinks[full]
 
 
 def _feed(spark: SparkSession, tables_dir: str, n: int = 500):
-    from leadlens.streaming.feed_pipeline import read_feed_stream, run_feed_pipeline
+    from leadlens.streaming.feed_pipeline import FeedPipeline, read_feed_stream
 
+    pipeline = _sink(
+        spark,
+        ("feed", tables_dir, n),
+        lambda: FeedPipeline(spark, _dim(spark, tables_dir, LEAD_OWNERS), new_run_dir(spark, "feed_stream"), n),
+    )
     messages = read_feed_stream(spark, tables_dir, f"{FEED_BATCHES}.parquet")
-    owners = _dim(spark, tables_dir, LEAD_OWNERS)
-    return run_feed_pipeline(spark, messages, owners, new_run_dir(spark, "feed_stream"), n)
+    pipeline.start(messages, f"{pipeline.out_dir}/_checkpoint", {"availableNow": True}).awaitTermination()
+    return pipeline
 
 
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,7 +428,7 @@ def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_rollup(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
     from leadlens.streaming.log_stream import DailyRollup
 
-    rollup = DailyRollup(spark, new_run_dir(spark, "daily_rollup"))
+    rollup = _sink(spark, ("rollup", tables_dir), lambda: DailyRollup(spark, new_run_dir(spark, "daily_rollup")))
     rollup.start(_log_stream(spark, tables_dir), trigger or {"availableNow": True}).awaitTermination()
     return rollup.current()
 
@@ -419,7 +438,9 @@ def stream_kpi_refresh(
 ) -> DataFrame:
     from leadlens.streaming.log_stream import KpiRefresh
 
-    refresh = KpiRefresh(spark, new_run_dir(spark, "kpi_refresh"), params)
+    refresh = _sink(
+        spark, ("kpi", tables_dir, params), lambda: KpiRefresh(spark, new_run_dir(spark, "kpi_refresh"), params)
+    )
     refresh.start(_log_stream(spark, tables_dir), trigger or {"availableNow": True}).awaitTermination()
     return refresh.current()
 
@@ -429,12 +450,16 @@ def stream_reports(
 ) -> DataFrame:
     from leadlens.streaming.log_stream import ReportRefresh
 
-    refresh = ReportRefresh(
+    refresh = _sink(
         spark,
-        new_run_dir(spark, "report_refresh"),
-        _dim(spark, tables_dir, SERVICE_PRICES),
-        _dim(spark, tables_dir, CHANNEL_SPEND),
-        params,
+        ("reports", tables_dir, params),
+        lambda: ReportRefresh(
+            spark,
+            new_run_dir(spark, "report_refresh"),
+            _dim(spark, tables_dir, SERVICE_PRICES),
+            _dim(spark, tables_dir, CHANNEL_SPEND),
+            params,
+        ),
     )
     refresh.start(_log_stream(spark, tables_dir), trigger or {"availableNow": True}).awaitTermination()
     return refresh.current()
