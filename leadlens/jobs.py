@@ -115,11 +115,15 @@ def export_log_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_feed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every valid snapshot message; bad bodies go to a quarantine table, rows to the log table."""
-    messages = read_table(spark, tables_dir, FEED_BATCHES)
+    snapshots = read_table(spark, tables_dir, FEED_BATCHES).where("kind = 'snapshot'")
     owners = _dim(spark, tables_dir, LEAD_OWNERS)
     base = new_run_dir(spark, "feed_snapshots")
-    feed.quarantine(feed.parse_bodies(messages), ("snapshot",)).write.parquet(f"{base}/quarantine")
-    feed.load_feed_snapshot(messages, owners).write.parquet(f"{base}/log")
+    parsed = feed.parse_bodies(snapshots).persist()
+    try:
+        feed.quarantine(parsed, ("snapshot",)).write.parquet(f"{base}/quarantine")
+        feed.with_owners(feed.snapshot_records(parsed), owners).write.parquet(f"{base}/log")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{base}/log")
 
 
