@@ -204,10 +204,16 @@ def write_report_datasets(
     out_dir: str,
 ) -> None:
     """Write a report's datasets: from the rollup ``roll``, and growth from the rows of ``log``."""
+    write_datasets(report_outputs(report, roll, log, params, prices, spend), out_dir)
+
+
+def report_outputs(
+    report: str, roll: DataFrame, log: DataFrame, params: SliceParams, prices: DataFrame, spend: DataFrame
+) -> dict[str, DataFrame]:
+    """A report's datasets by name, from the rollup ``roll`` and (for growth) the rows of ``log``."""
     cur = current_slice(roll, params)
     slice_rows = current_slice(log, params)
-    datasets = {name: build(cur, slice_rows, prices, spend) for name, build in REPORT_DATASETS[report].items()}
-    write_datasets(datasets, out_dir)
+    return {name: build(cur, slice_rows, prices, spend) for name, build in REPORT_DATASETS[report].items()}
 
 
 def run_report(
