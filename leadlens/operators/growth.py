@@ -30,16 +30,25 @@ def _running(df: DataFrame, key: str, order: str) -> DataFrame:
     return df.withColumn("cum", F.sum("cnt").over(upto)).withColumn("cum_rev", F.sum("rev").over(upto))
 
 
-def half_split(rows: DataFrame, key: str = "country", min_rows: int = 4) -> DataFrame:
-    """Per non-null key with at least ``min_rows`` rows: n, total revenue and first-half revenue ``a``."""
-    facts = rows.where(F.col(key).isNotNull())
+def half_split(rows: DataFrame, key: str = "country", min_rows: int = 4, gate_rows: int = 0) -> DataFrame:
+    """Per non-null key with at least ``min_rows`` rows: n, total revenue and first-half revenue ``a``.
+
+    With ``gate_rows``, the result is empty unless the input has at least that
+    many rows (null keys included); the count comes from the day-level
+    aggregate, so it costs no extra scan.
+    """
     carry = [MONTH_PARTITION] if MONTH_PARTITION in rows.columns else []
-    facts = facts.select(
+    all_rows = rows.select(
         key, "ts", "seq", "revenue", *carry, F.to_date("ts").alias("d"), F.date_trunc("second", "ts").alias("s")
     )
+    facts = all_rows.where(F.col(key).isNotNull())
 
     # Level 1: days.
-    per_day = facts.groupBy(key, "d", *carry).agg(F.count(F.lit(1)).alias("cnt"), _sum0("revenue").alias("rev"))
+    per_day = all_rows.groupBy(key, "d", *carry).agg(F.count(F.lit(1)).alias("cnt"), _sum0("revenue").alias("rev"))
+    if gate_rows > 0:
+        slice_rows = F.sum("cnt").over(Window.partitionBy())
+        per_day = per_day.withColumn("_slice_rows", slice_rows).where(F.col("_slice_rows") >= gate_rows)
+    per_day = per_day.where(F.col(key).isNotNull())
     whole = Window.partitionBy(key)
     per_day = _running(per_day, key, "d").withColumn("n", F.sum("cnt").over(whole)).withColumn(
         "total", F.sum("rev").over(whole)
@@ -88,10 +97,7 @@ def half_split(rows: DataFrame, key: str = "country", min_rows: int = 4) -> Data
 
 def growth_rates(slice_rows: DataFrame, gates: Gates = Gates(), min_rows: int = 4) -> DataFrame:
     """growth_rate per country with n >= 4 and a > 0, for a slice of at least ``gates.min_rows`` rows."""
-    slice_size = slice_rows.select(F.count(F.lit(1))).scalar()
-    split = half_split(slice_rows, "country", min_rows).where(
-        (F.col("a") > 0) & (slice_size >= gates.min_rows)
-    )
+    split = half_split(slice_rows, "country", min_rows, gate_rows=gates.min_rows).where(F.col("a") > 0)
     a = F.col("a").cast("double")
     b = (F.col("total") - F.col("a")).cast("double")
     return split.select("country", round1_scaled((b - a) / a * 100.0).alias("growth_rate"))

@@ -60,7 +60,9 @@ def test_no_python_in_plans(spark, tables, name):
 
 
 def test_growth_windows_are_partitioned(spark, tables):
+    # Windows over rows are partitioned by country; the only whole-input window
+    # is the row gate, which sums the (country, day) aggregate.
     text = formatted(jobs.growth_by_country(spark, tables))
     for line in text.splitlines():
         if line.strip().startswith("Arguments:") and "windowspecdefinition" in line:
-            assert "windowspecdefinition(country" in line
+            assert "windowspecdefinition(country" in line or "AS _slice_rows" in line
