@@ -45,14 +45,13 @@ def export_log_json(log: DataFrame, out_dir: str) -> str:
     """Write the conformed log as JSON Lines ordered by ``seq`` within and across files.
 
     A range partitioning on ``seq`` followed by a sort within each partition
-    gives ordered part files without funnelling the log through one task. It
-    uses as many ranges as the scan has input splits, so files keep the size
-    of the input splits at any scale.
+    gives ordered part files without funnelling the log through one task. The
+    number of ranges is left to adaptive execution, which sizes them from the
+    shuffled data, so files stay near the advisory partition size at any scale.
     """
     rows = _with_timestamp_text(log).select(*EXPORT_COLUMNS)
-    n = max(1, log.rdd.getNumPartitions())
     (
-        rows.repartitionByRange(n, "seq")
+        rows.repartitionByRange("seq")
         .sortWithinPartitions("seq")
         .write.mode("errorifexists")
         .option("ignoreNullFields", False)
