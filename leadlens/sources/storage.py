@@ -123,11 +123,25 @@ class EpochTable:
         data = self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths)
         return data.drop("attempt")
 
-    def read_all(self, before: int | None = None) -> DataFrame:
-        """Rows of every committed epoch (or of those before ``before``), with their ``epoch`` number."""
-        epochs = {e: a for e, a in self.committed().items() if before is None or e < before}
+    def read_all(self, before: int | None = None, after: int | None = None) -> DataFrame:
+        """Rows of every committed epoch in (``after``, ``before``), with their ``epoch`` number."""
+        epochs = {
+            e: a
+            for e, a in self.committed().items()
+            if (before is None or e < before) and (after is None or e > after)
+        }
         return self._read(epochs)
 
+    def newest(self, before: int | None = None) -> int | None:
+        """The newest committed epoch (before ``before``), or None."""
+        epochs = [e for e in self.committed() if before is None or e < before]
+        return max(epochs) if epochs else None
+
+    def read_epoch(self, epoch: int) -> DataFrame:
+        """Rows of one committed epoch, with its ``epoch`` number."""
+        attempt = self.committed().get(epoch)
+        return self._read({epoch: attempt} if attempt else {})
+
     def read_latest(self, before: int | None = None) -> DataFrame:
         """Rows of the newest committed epoch only (a snapshot table); empty before the first commit."""
         epochs = {e: a for e, a in self.committed().items() if before is None or e < before}
