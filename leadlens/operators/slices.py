@@ -96,3 +96,17 @@ def resolve_service_label(log: DataFrame, label: str) -> DataFrame:
     return paths.agg(F.min("request").alias("path")).where(F.col("path").isNotNull()).select(
         F.lit(label).alias("label"), "path"
     )
+
+
+def current_slice_by_label(log: DataFrame, params: SliceParams, label: str) -> DataFrame:
+    """The current slice with the service chosen by its display label.
+
+    The label resolves to the least path carrying it (see
+    ``resolve_service_label``); the rows are kept by a semi-join with that
+    one-row result, so nothing is fetched to the driver. ``params.service``
+    must be unset.
+    """
+    if params.service is not None:
+        raise ValueError("give either a service path or a service label, not both")
+    path = resolve_service_label(log, label).select(F.col("path").alias("request"))
+    return current_slice(log, params).join(path, "request", "left_semi")

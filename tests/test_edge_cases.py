@@ -222,3 +222,11 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, log):
             assert (p.prev_rows, p.prev_revenue) == (2, 8600)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_slice_by_service_label(spark, log):
+    from leadlens.operators.slices import current_slice_by_label
+
+    by_label = current_slice_by_label(log, GOLDEN_RANGE, "Penetrationtesting")
+    assert sorted(r.seq for r in by_label.collect()) == [7, 9]
+    assert current_slice_by_label(log, GOLDEN_RANGE, "penetrationtesting").count() == 0
