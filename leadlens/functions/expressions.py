@@ -137,7 +137,3 @@ def money_compact(amount: str | Column) -> Column:
 def first_octets(ip: str | Column) -> Column:
     """The first two dot-separated fields of an address joined by '.': '10.21' for '10.21.7.7'."""
     return F.substring_index(_col(ip), ".", 2)
-
-
-def zero_if_null(c: str | Column) -> Column:
-    return F.coalesce(_col(c), F.lit(0))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import money_compact, money_full, ratio, service_label
-from leadlens.operators.kpis import _sum0, counter_aggs
-from leadlens.operators.measures import engaged_count, row_count
+from leadlens.operators.kpis import counter_aggs
+from leadlens.operators.measures import engaged_count, row_count, sum0
 
 
 def requests_by_country(slice_rows: DataFrame, k: int = 8) -> DataFrame:
@@ -31,7 +31,7 @@ def revenue_by_country(slice_rows: DataFrame) -> DataFrame:
     return (
         slice_rows.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(_sum0("revenue").alias("revenue"))
+        .agg(sum0("revenue").alias("revenue"))
     )
 
 
@@ -45,7 +45,7 @@ def revenue_by_industry(slice_rows: DataFrame) -> DataFrame:
     by_sector = (
         slice_rows.where(F.col("industry_sector").isNotNull())
         .groupBy("industry_sector")
-        .agg(_sum0("revenue").alias("revenue"))
+        .agg(sum0("revenue").alias("revenue"))
     )
     # The window runs over the aggregate (one row per sector), not over facts.
     total = F.sum("revenue").over(Window.partitionBy())
@@ -55,7 +55,7 @@ def revenue_by_industry(slice_rows: DataFrame) -> DataFrame:
 def revenue_by_service(slice_rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Revenue and deals per requested path, named by its display name or else its label."""
     by_service = slice_rows.groupBy("request").agg(
-        _sum0("revenue").alias("revenue"), _sum0("converted_to_contract").alias("deals")
+        sum0("revenue").alias("revenue"), sum0("converted_to_contract").alias("deals")
     )
     named = by_service.join(prices.select("request", "display_name"), "request", "left")
     return named.select(
@@ -71,7 +71,7 @@ def revenue_by_channel(slice_rows: DataFrame) -> DataFrame:
     return (
         slice_rows.where(F.col("marketing_source").isNotNull())
         .groupBy("marketing_source")
-        .agg(_sum0("revenue").alias("revenue"), row_count(slice_rows).alias("leads"))
+        .agg(sum0("revenue").alias("revenue"), row_count(slice_rows).alias("leads"))
     )
 
 
@@ -90,8 +90,8 @@ def service_funnel(slice_rows: DataFrame, prices: DataFrame) -> DataFrame:
     funnel = slice_rows.groupBy("request").agg(
         row_count(slice_rows).alias("requests"),
         engaged_count(slice_rows).alias("engaged"),
-        _sum0("converted_to_contract").alias("contracts"),
-        _sum0("revenue").alias("revenue"),
+        sum0("converted_to_contract").alias("contracts"),
+        sum0("revenue").alias("revenue"),
     )
     priced = funnel.join(prices.select("request", "price"), "request", "left")
     return priced.select(

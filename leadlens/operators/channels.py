@@ -16,8 +16,7 @@ from leadlens.functions.expressions import (
     ratio,
     round1_exact,
 )
-from leadlens.operators.kpis import _sum0
-from leadlens.operators.measures import row_count
+from leadlens.operators.measures import row_count, sum0
 from leadlens.params import Gates
 from leadlens.sources.tables import paid_channels
 
@@ -28,8 +27,8 @@ def _by_channel(slice_rows: DataFrame) -> DataFrame:
         .groupBy("marketing_source")
         .agg(
             row_count(slice_rows).alias("leads"),
-            _sum0("revenue").alias("revenue"),
-            _sum0("converted_to_contract").alias("contracts"),
+            sum0("revenue").alias("revenue"),
+            sum0("converted_to_contract").alias("contracts"),
         )
     )
 
@@ -106,7 +105,7 @@ def roi_trend(
     so the facts are scanned once.
     """
     monthly = slice_rows.groupBy(month_of("ts").alias("month"), "marketing_source").agg(
-        _sum0("revenue").alias("revenue"), row_count(slice_rows).alias("leads")
+        sum0("revenue").alias("revenue"), row_count(slice_rows).alias("leads")
     )
     gated = monthly.withColumn("slice_rows", F.sum("leads").over(Window.partitionBy())).where(
         F.col("slice_rows") >= gates.min_rows
@@ -130,8 +129,8 @@ def monthly_channel_kpis(slice_rows: DataFrame) -> DataFrame:
         .groupBy(month_of("ts").alias("month"), "marketing_source")
         .agg(
             row_count(slice_rows).alias("leads"),
-            _sum0("revenue").alias("revenue"),
-            _sum0("converted_to_contract").alias("contracts"),
+            sum0("revenue").alias("revenue"),
+            sum0("converted_to_contract").alias("contracts"),
         )
     )
     return monthly.withColumn("conversion_rate", ratio("contracts", "leads", 100.0))

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.operators.kpis import _sum0
-from leadlens.operators.measures import row_count
+from leadlens.operators.measures import row_count, sum0
 from leadlens.params import Gates
 
 HORIZON = 7
@@ -20,7 +19,7 @@ UPLIFT_PER_DAY = 0.01
 
 def _daily(slice_rows: DataFrame, keys: list[str]) -> DataFrame:
     return slice_rows.groupBy(*keys, F.to_date("ts").alias("day")).agg(
-        _sum0("revenue").alias("revenue"), row_count(slice_rows).alias("rows")
+        sum0("revenue").alias("revenue"), row_count(slice_rows).alias("rows")
     )
 
 

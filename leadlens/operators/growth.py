@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import round1_scaled
-from leadlens.operators.kpis import _sum0
+from leadlens.operators.measures import sum0
 from leadlens.params import Gates
 from leadlens.schema import MONTH_PARTITION
 
@@ -44,7 +44,7 @@ def half_split(rows: DataFrame, key: str = "country", min_rows: int = 4, gate_ro
     facts = all_rows.where(F.col(key).isNotNull())
 
     # Level 1: days.
-    per_day = all_rows.groupBy(key, "d", *carry).agg(F.count(F.lit(1)).alias("cnt"), _sum0("revenue").alias("rev"))
+    per_day = all_rows.groupBy(key, "d", *carry).agg(F.count(F.lit(1)).alias("cnt"), sum0("revenue").alias("rev"))
     if gate_rows > 0:
         slice_rows = F.sum("cnt").over(Window.partitionBy())
         per_day = per_day.withColumn("_slice_rows", slice_rows).where(F.col("_slice_rows") >= gate_rows)
@@ -67,7 +67,7 @@ def half_split(rows: DataFrame, key: str = "country", min_rows: int = 4, gate_ro
     # Level 2: seconds of the boundary day. The month column joins too, so the
     # scan is pruned to the boundary months at run time.
     in_day = facts.join(day_cut.select(key, "d", *carry), [key, "d", *carry], "left_semi")
-    per_second = in_day.groupBy(key, "s").agg(F.count(F.lit(1)).alias("cnt"), _sum0("revenue").alias("rev"))
+    per_second = in_day.groupBy(key, "s").agg(F.count(F.lit(1)).alias("cnt"), sum0("revenue").alias("rev"))
     per_second = _running(per_second, key, "s").join(day_cut.select(key, "need", "a_before", "n", "total"), key)
     second_cut = per_second.where(
         (F.col("cum") - F.col("cnt") < F.col("need")) & (F.col("need") <= F.col("cum"))
@@ -85,7 +85,7 @@ def half_split(rows: DataFrame, key: str = "country", min_rows: int = 4, gate_ro
     numbered = in_second.withColumn(
         "rn", F.row_number().over(Window.partitionBy(key).orderBy("ts", "seq"))
     ).join(second_cut.select(key, "need"), key)
-    head = numbered.where(F.col("rn") <= F.col("need")).groupBy(key).agg(_sum0("revenue").alias("a_tail"))
+    head = numbered.where(F.col("rn") <= F.col("need")).groupBy(key).agg(sum0("revenue").alias("a_tail"))
     split = second_cut.join(head, key, "left")
     return split.select(
         key,

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import direction, month_of, ntz_literal, pct_change, ratio
-from leadlens.operators.measures import rated_count, rating_sum, row_count
-from leadlens.operators.slices import current_slice, date_range
+from leadlens.operators.measures import rated_count, rating_sum, row_count, sum0
+from leadlens.operators.slices import date_range
 from leadlens.params import SliceParams
 
 KPI_COLUMNS = [
@@ -27,21 +27,16 @@ KPI_COLUMNS = [
 ]
 
 
-def _sum0(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-
-
 def counter_aggs(rows: DataFrame) -> list[Column]:
     """Additive counters behind the KPIs, over fact rows or a rollup of them."""
     return [
         row_count(rows).alias("leads"),
-        _sum0("revenue").alias("revenue"),
-        _sum0("converted_to_contract").alias("contracts"),
+        sum0("revenue").alias("revenue"),
+        sum0("converted_to_contract").alias("contracts"),
         rating_sum(rows).alias("rating_sum"),
         rated_count(rows).alias("rating_count"),
-        _sum0("webinar_registration").alias("webinar_signups"),
-        _sum0("whitepaper_download").alias("whitepaper_downloads"),
+        sum0("webinar_registration").alias("webinar_signups"),
+        sum0("whitepaper_download").alias("whitepaper_downloads"),
     ]
 
 
@@ -79,7 +74,7 @@ def kpi_summary(slice_rows: DataFrame) -> DataFrame:
 def net_roi(slice_rows: DataFrame, spend: DataFrame) -> DataFrame:
     """Total spend of every channel (never prorated) and the net return of the rows' revenue on it."""
     total_spend = spend.select(F.coalesce(F.sum("spend"), F.lit(0)).cast("bigint")).scalar()
-    return slice_rows.agg(_sum0("revenue").alias("revenue")).select(
+    return slice_rows.agg(sum0("revenue").alias("revenue")).select(
         total_spend.alias("total_spend"),
         "revenue",
         pct_change("revenue", total_spend).alias("net_roi"),
@@ -116,11 +111,11 @@ def period_comparison(log: DataFrame, params: SliceParams, like_for_like: bool =
             "converted_to_contract",
         )
     agg = both.agg(
-        _sum0(F.when(F.col("is_cur"), F.col("revenue"))).alias("revenue"),
-        _sum0(F.when(F.col("is_cur"), F.col("converted_to_contract"))).alias("contracts"),
+        sum0(F.when(F.col("is_cur"), F.col("revenue"))).alias("revenue"),
+        sum0(F.when(F.col("is_cur"), F.col("converted_to_contract"))).alias("contracts"),
         F.count_if(F.col("is_prev")).alias("prev_rows"),
-        _sum0(F.when(F.col("is_prev"), F.col("revenue"))).alias("prev_revenue_raw"),
-        _sum0(F.when(F.col("is_prev"), F.col("converted_to_contract"))).alias("prev_contracts_raw"),
+        sum0(F.when(F.col("is_prev"), F.col("revenue"))).alias("prev_revenue_raw"),
+        sum0(F.when(F.col("is_prev"), F.col("converted_to_contract"))).alias("prev_contracts_raw"),
     )
     empty_prev = F.col("prev_rows") == 0
     agg = agg.select(
@@ -148,7 +143,7 @@ def top_market(slice_rows: DataFrame) -> DataFrame:
     by_country = (
         slice_rows.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(_sum0("revenue").alias("revenue"))
+        .agg(sum0("revenue").alias("revenue"))
     )
     best = by_country.agg(
         F.min_by(
@@ -186,8 +181,3 @@ def kpi_grid_country_month(log: DataFrame) -> DataFrame:
         "prev_revenue", F.coalesce("prev_revenue", F.lit(0).cast("bigint"))
     )
     return joined.withColumn("revenue_change_pct", pct_change("revenue", "prev_revenue"))
-
-
-def report_kpis(log: DataFrame, params: SliceParams) -> DataFrame:
-    """kpi_summary of the current slice for the given parameters."""
-    return kpi_summary(current_slice(log, params))

@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import month_of, ratio
-from leadlens.operators.kpis import _sum0, avg_satisfaction, kpi_counters
-from leadlens.operators.measures import mean_rating, row_count
+from leadlens.operators.kpis import avg_satisfaction, kpi_counters
+from leadlens.operators.measures import mean_rating, row_count, sum0
 
 
 def daily_revenue(slice_rows: DataFrame) -> DataFrame:
     """Revenue per observed calendar day, including days whose revenue is 0."""
-    return slice_rows.groupBy(F.to_date("ts").alias("day")).agg(_sum0("revenue").alias("revenue"))
+    return slice_rows.groupBy(F.to_date("ts").alias("day")).agg(sum0("revenue").alias("revenue"))
 
 
 def monthly_revenue(slice_rows: DataFrame) -> DataFrame:
     """Revenue per observed calendar month ('YYYY-MM')."""
-    return slice_rows.groupBy(month_of("ts").alias("month")).agg(_sum0("revenue").alias("revenue"))
+    return slice_rows.groupBy(month_of("ts").alias("month")).agg(sum0("revenue").alias("revenue"))
 
 
 def satisfaction_trend(slice_rows: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def monthly_industry_share(slice_rows: DataFrame) -> DataFrame:
     monthly = (
         slice_rows.where(F.col("industry_sector").isNotNull())
         .groupBy(month_of("ts").alias("month"), "industry_sector")
-        .agg(_sum0("revenue").alias("revenue"))
+        .agg(sum0("revenue").alias("revenue"))
     )
     month_total = F.sum("revenue").over(Window.partitionBy("month"))
     return monthly.select("month", "industry_sector", "revenue", ratio("revenue", month_total, 100.0).alias("share_pct"))
@@ -70,7 +70,7 @@ def engagement_trend(slice_rows: DataFrame) -> DataFrame:
     """Monthly requests to the webinar and whitepaper pages and the sign-ups and downloads."""
     return slice_rows.groupBy(month_of("ts").alias("month")).agg(
         row_count(slice_rows, F.col("request") == "/webinar.php").alias("webinar_requests"),
-        _sum0("webinar_registration").alias("webinar_signups"),
+        sum0("webinar_registration").alias("webinar_signups"),
         row_count(slice_rows, F.col("request") == "/whitepaper.php").alias("whitepaper_requests"),
-        _sum0("whitepaper_download").alias("whitepaper_downloads"),
+        sum0("whitepaper_download").alias("whitepaper_downloads"),
     )

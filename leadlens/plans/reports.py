@@ -23,8 +23,8 @@ from leadlens.functions.expressions import (
     ratio,
 )
 from leadlens.operators import breakdowns, channels, forecast, growth, trends
-from leadlens.operators.kpis import _sum0, top_market
-from leadlens.operators.measures import rated_count, rollup, row_count
+from leadlens.operators.kpis import top_market
+from leadlens.operators.measures import rated_count, rollup, row_count, sum0
 from leadlens.operators.slices import current_slice, date_range
 from leadlens.params import AlertThresholds, Gates, SliceParams
 
@@ -65,15 +65,15 @@ def report_figures(log: DataFrame, params: SliceParams, spend: DataFrame) -> Dat
 
     agg = rows.agg(
         row_count(rows, is_cur).alias("leads"),
-        _sum0(cur("revenue")).alias("revenue"),
-        _sum0(cur("converted_to_contract")).alias("contracts"),
-        _sum0(cur("satisfaction_rating")).alias("rating_sum"),
+        sum0(cur("revenue")).alias("revenue"),
+        sum0(cur("converted_to_contract")).alias("contracts"),
+        sum0(cur("satisfaction_rating")).alias("rating_sum"),
         rated_count(rows, is_cur).alias("rating_count"),
-        _sum0(cur("webinar_registration")).alias("webinar_signups"),
-        _sum0(cur("whitepaper_download")).alias("whitepaper_downloads"),
+        sum0(cur("webinar_registration")).alias("webinar_signups"),
+        sum0(cur("whitepaper_download")).alias("whitepaper_downloads"),
         row_count(rows, is_prev).alias("prev_rows"),
-        _sum0(F.when(is_prev, F.col("revenue"))).alias("prev_revenue_raw"),
-        _sum0(F.when(is_prev, F.col("converted_to_contract"))).alias("prev_contracts_raw"),
+        sum0(F.when(is_prev, F.col("revenue"))).alias("prev_revenue_raw"),
+        sum0(F.when(is_prev, F.col("converted_to_contract"))).alias("prev_contracts_raw"),
     )
     total_spend = spend.select(F.coalesce(F.sum("spend"), F.lit(0)).cast("bigint")).scalar()
     top = top_market(current_slice(log, params)).select("top_country").scalar()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import iso_text
 from leadlens.schema import LOG_COLUMNS
