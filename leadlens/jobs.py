@@ -59,6 +59,7 @@ def clamp_future(
     as_of: dt.datetime = dt.datetime(2027, 1, 1),
     offset: dt.timedelta = dt.timedelta(hours=1),
 ) -> DataFrame:
+    """Event times after an as-of instant moved to a fixed offset before it, with a flag per row."""
     return conform.clamp_future(_log(spark, tables_dir), as_of, offset)
 
 
@@ -85,14 +86,17 @@ def route_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def owner_workload(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Leads, contracts, revenue and conversion per lead owner over the current slice."""
     return enrich.owner_workload(_slice(spark, tables_dir, params), _dim(spark, tables_dir, LEAD_OWNERS))
 
 
 def price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's listed price, the revenue it implies, and whether the logged revenue agrees."""
     return enrich.price_requests(_log(spark, tables_dir), _dim(spark, tables_dir, SERVICE_PRICES))
 
 
 def country_from_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's country located from the first two octets of its address, and whether it agrees."""
     return enrich.country_from_ip(_log(spark, tables_dir), _dim(spark, tables_dir, IP_PREFIXES))
 
 
@@ -131,22 +135,27 @@ def load_feed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, tables_dir: str, floor: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """First and last event date of the log and the default report range."""
     return slices.date_bounds(_log(spark, tables_dir), floor)
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The countries and services (with display labels) the report filters offer."""
     return slices.filter_options(_log(spark, tables_dir))
 
 
 def resolve_service_label(spark: SparkSession, tables_dir: str, label: str = "Threatwatch") -> DataFrame:
+    """The service path that a service display label selects."""
     return slices.resolve_service_label(_log(spark, tables_dir), label)
 
 
 def current_slice(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Conformed rows in the report range, optionally for one country and one service."""
     return _slice(spark, tables_dir, params).select(*LOG_COLUMNS)
 
 
 def previous_period_slice(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Conformed rows of the equally long period just before the report range."""
     return slices.previous_slice(_log(spark, tables_dir), params).select(*LOG_COLUMNS)
 
 
@@ -154,30 +163,37 @@ def previous_period_slice(spark: SparkSession, tables_dir: str, params: SlicePar
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """One row of headline KPIs over the current slice."""
     return kpis.kpi_summary(_slice(spark, tables_dir, params))
 
 
 def net_roi(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Total marketing spend and the net return of current-slice revenue on it."""
     return kpis.net_roi(_slice(spark, tables_dir, params), _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def period_comparison(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Current revenue and contracts against the previous period, with changes and directions."""
     return kpis.period_comparison(_log(spark, tables_dir), params)
 
 
 def like_for_like_comparison(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Period comparison whose previous period also applies the country and service filters."""
     return kpis.period_comparison(_log(spark, tables_dir), params, like_for_like=True)
 
 
 def top_market(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The country with the most revenue in the current slice."""
     return kpis.top_market(_slice(spark, tables_dir, params))
 
 
 def kpi_grid_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPIs for every country and month at once, with the change from the month before."""
     return kpis.kpi_grid_country_month(_log(spark, tables_dir))
 
 
 def window_kpi_summary(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
+    """KPIs over the last N arrivals only, as a live dashboard sees them."""
     return kpis.kpi_summary(ordered.last_n_records(_log(spark, tables_dir), n))
 
 
@@ -185,44 +201,54 @@ def window_kpi_summary(spark: SparkSession, tables_dir: str, n: int = 500) -> Da
 
 
 def requests_by_country(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT, k: int = 8) -> DataFrame:
+    """The k countries with the most requests in the current slice."""
     return breakdowns.requests_by_country(_slice(spark, tables_dir, params), k)
 
 
 def top_countries_by_revenue(
     spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT, k: int = 8
 ) -> DataFrame:
+    """The k countries with the most revenue in the current slice."""
     return breakdowns.top_countries_by_revenue(_slice(spark, tables_dir, params), k)
 
 
 def revenue_by_country(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Revenue of every country in the current slice."""
     return breakdowns.revenue_by_country(_slice(spark, tables_dir, params))
 
 
 def revenue_by_industry(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Revenue per industry sector with its share of the total."""
     return breakdowns.revenue_by_industry(_slice(spark, tables_dir, params))
 
 
 def revenue_by_service(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Revenue and deals per requested service with a readable service name."""
     return breakdowns.revenue_by_service(_slice(spark, tables_dir, params), _dim(spark, tables_dir, SERVICE_PRICES))
 
 
 def revenue_by_channel(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Revenue and leads per marketing channel, listed or not."""
     return breakdowns.revenue_by_channel(_slice(spark, tables_dir, params))
 
 
 def revenue_labels(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Revenue per country with full and compact money text."""
     return breakdowns.revenue_labels(_slice(spark, tables_dir, params))
 
 
 def service_funnel(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Per service: requests, engagement, contracts, conversion and revenue against list price."""
     return breakdowns.service_funnel(_slice(spark, tables_dir, params), _dim(spark, tables_dir, SERVICE_PRICES))
 
 
 def country_scorecard(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Per country: leads, revenue and its share, contracts, conversion, satisfaction and growth."""
     return scorecards.country_scorecard(_slice(spark, tables_dir, params))
 
 
 def distinct_visitors_approx(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Estimated distinct visitor addresses per country, with exact lead counts."""
     return breakdowns.distinct_visitors_approx(_slice(spark, tables_dir, params))
 
 
@@ -230,31 +256,38 @@ def distinct_visitors_approx(spark: SparkSession, tables_dir: str, params: Slice
 
 
 def channel_totals(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Spend, revenue and leads of every paid channel, also those without leads."""
     return channels.channel_totals(_slice(spark, tables_dir, params), _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def paid_traffic(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Current-slice rows that came through a paid channel."""
     rows = channels.paid_traffic(_slice(spark, tables_dir, params), _dim(spark, tables_dir, CHANNEL_SPEND))
     return rows.select(*LOG_COLUMNS)
 
 
 def roi_by_channel(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Return on spend per paid channel."""
     return channels.roi_by_channel(_slice(spark, tables_dir, params), _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def cost_per_lead(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Spend per lead per paid channel."""
     return channels.cost_per_lead(_slice(spark, tables_dir, params), _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def channel_performance(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Every listed channel with spend, leads, revenue, contracts, conversion, ROI and cost per lead."""
     return channels.channel_performance(_slice(spark, tables_dir, params), _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def roi_trend(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Monthly ROI per paid channel at a flat cost per lead."""
     return channels.roi_trend(_slice(spark, tables_dir, params), _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def monthly_channel_kpis(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Leads, revenue, contracts and conversion per channel and month."""
     return channels.monthly_channel_kpis(_slice(spark, tables_dir, params))
 
 
@@ -262,30 +295,37 @@ def monthly_channel_kpis(spark: SparkSession, tables_dir: str, params: SlicePara
 
 
 def satisfaction_trend(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Average satisfaction per observed day."""
     return trends.satisfaction_trend(_slice(spark, tables_dir, params))
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Revenue per observed month."""
     return trends.monthly_revenue(_slice(spark, tables_dir, params))
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Revenue per observed day."""
     return trends.daily_revenue(_slice(spark, tables_dir, params))
 
 
 def daily_kpi_series(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Leads, revenue, contracts, satisfaction and conversion per observed day."""
     return trends.daily_kpi_series(_slice(spark, tables_dir, params))
 
 
 def trailing_revenue_average(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """For each observed day, the mean revenue of the last seven observed days."""
     return trends.trailing_revenue_average(_slice(spark, tables_dir, params))
 
 
 def monthly_industry_share(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Each sector's share of revenue per month."""
     return trends.monthly_industry_share(_slice(spark, tables_dir, params))
 
 
 def engagement_trend(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Monthly webinar and whitepaper requests, sign-ups and downloads."""
     return trends.engagement_trend(_slice(spark, tables_dir, params))
 
 
@@ -293,26 +333,32 @@ def engagement_trend(spark: SparkSession, tables_dir: str, params: SliceParams =
 
 
 def forecast_baseline(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The forecast baseline: mean revenue of the last seven observed days, last day and its revenue."""
     return forecast.forecast_baseline(_slice(spark, tables_dir, params))
 
 
 def revenue_forecast(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Seven forecast days after the last observed day, rising one percent a day."""
     return forecast.revenue_forecast(_slice(spark, tables_dir, params))
 
 
 def forecast_summary(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Forecast total, daily average, growth over the last actual day and an outlook word."""
     return forecast.forecast_summary(_slice(spark, tables_dir, params))
 
 
 def forecast_with_history(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The last thirty observed days followed by the seven forecast days."""
     return forecast.forecast_with_history(_slice(spark, tables_dir, params))
 
 
 def forecast_by_country(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The seven-day forecast computed separately for every country."""
     return forecast.forecast_by_country(_slice(spark, tables_dir, params))
 
 
 def growth_by_country(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Revenue growth from the first to the second half of each country's rows; top eight."""
     return growth.growth_by_country(_slice(spark, tables_dir, params))
 
 
@@ -320,10 +366,12 @@ def growth_by_country(spark: SparkSession, tables_dir: str, params: SliceParams
 
 
 def last_n_records(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
+    """The last N conformed rows by arrival, whatever their event time."""
     return ordered.last_n_records(_log(spark, tables_dir), n)
 
 
 def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many whole days rows arrive behind the newest event time already received."""
     return ordered.arrival_lateness(_log(spark, tables_dir))
 
 
@@ -342,38 +390,47 @@ def _report(spark: SparkSession, tables_dir: str, report: str, params: SlicePara
 
 
 def overview_report(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The overview report's figures; its datasets are written next to it."""
     return _report(spark, tables_dir, "overview", params)
 
 
 def sales_report(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The sales report's figures; its datasets are written next to it."""
     return _report(spark, tables_dir, "sales", params)
 
 
 def marketing_report(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The marketing report's figures; its datasets are written next to it."""
     return _report(spark, tables_dir, "marketing", params)
 
 
 def advertising_report(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The advertising report's figures; its datasets are written next to it."""
     return _report(spark, tables_dir, "advertising", params)
 
 
 def executive_report(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The executive report's figures; its datasets are written next to it."""
     return _report(spark, tables_dir, "executive", params)
 
 
 def alerts(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The threshold alerts that fire for the report parameters."""
     return reports.alerts(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def kpi_cards(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The KPI cards of all five reports as rows."""
     return reports.kpi_cards(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def headlines(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """A headline and subtitle per report and the range caption."""
     return reports.headlines(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def target_attainment(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Report targets evaluated: each value, its threshold and whether it is met."""
     return reports.target_attainment(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
@@ -408,18 +465,22 @@ def _feed(spark: SparkSession, tables_dir: str, n: int = 500):
 
 
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows ingested from the live feed: the first snapshot, then every increment."""
     return _feed(spark, tables_dir).ingested()
 
 
 def stream_last_n(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
+    """The last N rows to arrive from the feed, kept as a snapshot table."""
     return _feed(spark, tables_dir, n).window()
 
 
 def stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently arrived feed row."""
     return _feed(spark, tables_dir).newest()
 
 
 def stream_status(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
+    """A status row per feed message: rows ingested so far and rows the window keeps."""
     return _feed(spark, tables_dir, n).statuses()
 
 
@@ -430,6 +491,7 @@ def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_rollup(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Totals per day, country, service, channel and sector, kept current from the log stream."""
     from leadlens.streaming.log_stream import DailyRollup
 
     rollup = _sink(spark, ("rollup", tables_dir), lambda: DailyRollup(spark, new_run_dir(spark, "daily_rollup")))
@@ -440,6 +502,7 @@ def stream_daily_rollup(spark: SparkSession, tables_dir: str, trigger: dict | No
 def stream_kpi_refresh(
     spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT, trigger: dict | None = None
 ) -> DataFrame:
+    """The filtered KPI summary kept current from the log stream."""
     from leadlens.streaming.log_stream import KpiRefresh
 
     refresh = _sink(
@@ -452,6 +515,7 @@ def stream_kpi_refresh(
 def stream_reports(
     spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT, trigger: dict | None = None
 ) -> DataFrame:
+    """Every report recomputed from the log stream; returns the newest report figures."""
     from leadlens.streaming.log_stream import ReportRefresh
 
     refresh = _sink(
