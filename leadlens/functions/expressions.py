@@ -134,6 +134,30 @@ def money_compact(amount: str | Column) -> Column:
     )
 
 
+def percent_text(x: str | Column, decimals: int = 1, signed: bool = False) -> Column:
+    """A percentage as text: '12%', '12.3%', or with ``signed`` '+12.3%' and '-5.8%'."""
+    digits = "0" if decimals == 0 else "0." + "0" * decimals
+    pattern = f"+{digits};-{digits}" if signed else digits
+    return F.concat(format_pattern(x, pattern), F.lit("%"))
+
+
+def count_text(x: str | Column) -> Column:
+    """A count with thousands separators: '1,234'."""
+    return F.format_number(_col(x), 0)
+
+
+def cost_text(x: str | Column) -> Column:
+    """A cost in whole currency units without separators: '$4750'."""
+    return F.concat(F.lit("$"), format_pattern(x, "0"))
+
+
+def delta_text(change: str | Column) -> Column:
+    """A change with its arrow and size: '▲ 67.4%' when at least 0, else '▼ 5.8%'."""
+    c = _col(change)
+    arrow = F.when(c >= 0, F.lit("\u25b2")).otherwise(F.lit("\u25bc"))
+    return F.concat(arrow, F.lit(" "), percent_text(F.abs(c)))
+
+
 def first_octets(ip: str | Column) -> Column:
     """The first two dot-separated fields of an address joined by '.': '10.21' for '10.21.7.7'."""
     return F.substring_index(_col(ip), ".", 2)

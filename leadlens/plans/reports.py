@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import (
+    delta_text,
     direction,
     money_full,
     ntz_literal,
@@ -343,6 +344,7 @@ def kpi_cards(log: DataFrame, params: SliceParams, spend: DataFrame) -> DataFram
                 text.alias("value_text"),
                 delta.alias("delta_pct"),
                 F.when(delta.isNotNull(), F.when(delta >= 0, "up").otherwise("down")).alias("direction"),
+                F.when(delta.isNotNull(), delta_text(delta)).alias("delta_text"),
             )
         )
     return fig.select(F.inline(F.array(*structs)))

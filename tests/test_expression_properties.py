@@ -99,3 +99,23 @@ def test_labels_match_python_rules(spark, texts):
     rows = df.select(service_label("t").alias("s"), channel_label("t").alias("c")).collect()
     assert [r.s for r in rows] == [cap(t.replace("/", "").replace(".php", "")) for t in texts]
     assert [r.c for r in rows] == [cap(t.replace("_", " ")) for t in texts]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.floats(-1e5, 1e5, allow_nan=False, allow_infinity=False), min_size=20, max_size=100))
+def test_metric_labels_match_python_formatting(spark, values):
+    from leadlens.functions.expressions import cost_text, delta_text, percent_text
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select(
+        percent_text("x", 0).alias("p0"),
+        percent_text("x").alias("p1"),
+        percent_text("x", signed=True).alias("ps"),
+        cost_text("x").alias("c"),
+        delta_text("x").alias("d"),
+    ).collect()
+    assert [r.p0 for r in rows] == [f"{v:.0f}%" for v in values]
+    assert [r.p1 for r in rows] == [f"{v:.1f}%" for v in values]
+    assert [r.ps for r in rows] == [f"{v:+.1f}%" for v in values]
+    assert [r.c for r in rows] == [f"${v:.0f}" for v in values]
+    assert [r.d for r in rows] == [f"{'▲' if v >= 0 else '▼'} {abs(v):.1f}%" for v in values]
