@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import (
+    count_text,
     delta_text,
     direction,
     money_full,
     ntz_literal,
     one_decimal,
     pct_change,
+    percent_text,
     ratio,
 )
 from leadlens.operators import breakdowns, channels, forecast, growth, trends
@@ -283,14 +285,6 @@ def alerts(
     return candidates.unionByName(outlook).where("fired").drop("fired")
 
 
-def _pct_text(c: Column) -> Column:
-    return F.concat(one_decimal(c), F.lit("%"))
-
-
-def _count_text(c: Column) -> Column:
-    return F.format_number(c, 0)
-
-
 # (report, label, value, value text, shows change) for each KPI card.
 def _cards() -> list[tuple[str, str, Column, Column, bool]]:
     rev, contracts = F.col("revenue"), F.col("contracts")
@@ -299,32 +293,32 @@ def _cards() -> list[tuple[str, str, Column, Column, bool]]:
     deal = F.col("avg_deal_value")
     return [
         ("overview", "Total Revenue", rev, money_full(rev), True),
-        ("overview", "Contracts Closed", contracts, _count_text(contracts), False),
+        ("overview", "Contracts Closed", contracts, count_text(contracts), False),
         ("overview", "Avg Deal Value", deal, money_full(deal), False),
         ("overview", "Avg Satisfaction", sat, sat_text, False),
         ("overview", "Top Market", F.lit(None), F.col("top_country"), False),
         ("sales", "Revenue Generated", rev, money_full(rev), True),
-        ("sales", "Contracts Closed", contracts, _count_text(contracts), True),
+        ("sales", "Contracts Closed", contracts, count_text(contracts), True),
         ("sales", "Avg Deal Size", deal, money_full(deal), False),
         ("sales", "Avg Satisfaction", sat, sat_text, False),
         ("marketing", "Revenue Influenced", rev, money_full(rev), True),
-        ("marketing", "Leads Generated", F.col("leads"), _count_text(F.col("leads")), False),
-        ("marketing", "Webinar Sign-ups", F.col("webinar_signups"), _count_text(F.col("webinar_signups")), False),
+        ("marketing", "Leads Generated", F.col("leads"), count_text(F.col("leads")), False),
+        ("marketing", "Webinar Sign-ups", F.col("webinar_signups"), count_text(F.col("webinar_signups")), False),
         (
             "marketing",
             "Whitepaper Downloads",
             F.col("whitepaper_downloads"),
-            _count_text(F.col("whitepaper_downloads")),
+            count_text(F.col("whitepaper_downloads")),
             False,
         ),
         ("marketing", "Avg Satisfaction", sat, sat_text, False),
         ("advertising", "Total Invested", F.col("total_spend"), money_full(F.col("total_spend")), False),
         ("advertising", "Revenue Returned", rev, money_full(rev), False),
-        ("advertising", "Overall ROI", F.col("net_roi"), _pct_text(F.col("net_roi")), False),
+        ("advertising", "Overall ROI", F.col("net_roi"), percent_text(F.col("net_roi")), False),
         ("executive", "Total Revenue", rev, money_full(rev), True),
-        ("executive", "Net ROI", F.col("net_roi"), _pct_text(F.col("net_roi")), False),
+        ("executive", "Net ROI", F.col("net_roi"), percent_text(F.col("net_roi")), False),
         ("executive", "Avg Satisfaction", sat, sat_text, False),
-        ("executive", "Conversion Rate", F.col("conversion_rate"), _pct_text(F.col("conversion_rate")), False),
+        ("executive", "Conversion Rate", F.col("conversion_rate"), percent_text(F.col("conversion_rate")), False),
     ]
 
 
@@ -361,10 +355,10 @@ def headlines(log: DataFrame, params: SliceParams, spend: DataFrame) -> DataFram
     )
     roi = F.concat(F.lit("net ROI "), one_decimal(F.col("net_roi")), F.lit("%"))
     rows = [
-        ("overview", F.concat(rev, F.lit(" revenue from "), _count_text(F.col("contracts")), F.lit(" contracts")), change),
+        ("overview", F.concat(rev, F.lit(" revenue from "), count_text(F.col("contracts")), F.lit(" contracts")), change),
         (
             "sales",
-            F.concat(_count_text(F.col("contracts")), F.lit(" contracts closed, worth "), rev),
+            F.concat(count_text(F.col("contracts")), F.lit(" contracts closed, worth "), rev),
             F.concat(
                 change,
                 F.lit("; conversion "),
@@ -373,7 +367,7 @@ def headlines(log: DataFrame, params: SliceParams, spend: DataFrame) -> DataFram
                 money_full(F.col("avg_deal_value")),
             ),
         ),
-        ("marketing", F.concat(rev, F.lit(" revenue across "), _count_text(F.col("leads")), F.lit(" leads")), change),
+        ("marketing", F.concat(rev, F.lit(" revenue across "), count_text(F.col("leads")), F.lit(" leads")), change),
         (
             "advertising",
             F.concat(money_full(F.col("total_spend")), F.lit(" spent, "), rev, F.lit(" returned")),
@@ -383,7 +377,7 @@ def headlines(log: DataFrame, params: SliceParams, spend: DataFrame) -> DataFram
         (
             "caption",
             F.lit(f"{params.start.isoformat()} to {params.end.isoformat()}"),
-            F.concat(_count_text(F.col("leads")), F.lit(" records")),
+            F.concat(count_text(F.col("leads")), F.lit(" records")),
         ),
     ]
     structs = [
