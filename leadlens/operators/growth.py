@@ -67,21 +67,23 @@ def half_split(rows: DataFrame, key: str = "country", min_rows: int = 4, gate_ro
     # Level 2: seconds of the boundary day. The month column joins too, so the
     # scan is pruned to the boundary months at run time.
     in_day = facts.join(day_cut.select(key, "d", *carry), [key, "d", *carry], "left_semi")
-    per_second = in_day.groupBy(key, "s").agg(F.count(F.lit(1)).alias("cnt"), sum0("revenue").alias("rev"))
+    per_second = in_day.groupBy(key, "s", *carry).agg(F.count(F.lit(1)).alias("cnt"), sum0("revenue").alias("rev"))
     per_second = _running(per_second, key, "s").join(day_cut.select(key, "need", "a_before", "n", "total"), key)
     second_cut = per_second.where(
         (F.col("cum") - F.col("cnt") < F.col("need")) & (F.col("need") <= F.col("cum"))
     ).select(
         key,
         "s",
+        *carry,
         "n",
         "total",
         (F.col("need") - (F.col("cum") - F.col("cnt"))).alias("need"),
         (F.col("a_before") + F.col("cum_rev") - F.col("rev")).alias("a_before"),
     )
 
-    # Level 3: the rows of the boundary second, numbered by (ts, seq).
-    in_second = facts.join(second_cut.select(key, "s"), [key, "s"], "left_semi")
+    # Level 3: the rows of the boundary second, numbered by (ts, seq); the
+    # month column again limits the scan to the boundary months.
+    in_second = facts.join(second_cut.select(key, "s", *carry), [key, "s", *carry], "left_semi")
     numbered = in_second.withColumn(
         "rn", F.row_number().over(Window.partitionBy(key).orderBy("ts", "seq"))
     ).join(second_cut.select(key, "need"), key)

@@ -66,3 +66,9 @@ def test_growth_windows_are_partitioned(spark, tables):
     for line in text.splitlines():
         if line.strip().startswith("Arguments:") and "windowspecdefinition" in line:
             assert "windowspecdefinition(country" in line or "AS _slice_rows" in line
+
+
+def test_growth_refinement_scans_prune_months_at_run_time(spark, tables):
+    df = jobs.growth_by_country(spark, tables)
+    text = plan(df)
+    assert text.count("dynamicpruningexpression(ts_month") >= 2
