@@ -131,6 +131,11 @@ def load_feed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/log")
 
 
+def feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of receipt and message kind: messages, invalid bodies, empty and repeated increments."""
+    return feed.feed_quality(read_table(spark, tables_dir, FEED_BATCHES))
+
+
 # Filters.
 
 
