@@ -247,6 +247,11 @@ def service_funnel(spark: SparkSession, tables_dir: str, params: SliceParams = D
     return breakdowns.service_funnel(_slice(spark, tables_dir, params), _dim(spark, tables_dir, SERVICE_PRICES))
 
 
+def revenue_reconciliation(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Per month and service: logged revenue against list price times contracts, with rule-breaking rows."""
+    return breakdowns.revenue_reconciliation(_slice(spark, tables_dir, params), _dim(spark, tables_dir, SERVICE_PRICES))
+
+
 def country_scorecard(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """Per country: leads, revenue and its share, contracts, conversion, satisfaction and growth."""
     return scorecards.country_scorecard(_slice(spark, tables_dir, params))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.functions.expressions import money_compact, money_full, ratio, service_label
+from leadlens.functions.expressions import money_compact, money_full, month_of, ratio, service_label
 from leadlens.operators.kpis import counter_aggs
 from leadlens.operators.measures import engaged_count, row_count, sum0
 
@@ -124,3 +124,35 @@ def distinct_visitors_approx(slice_rows: DataFrame, rsd: float = 0.01) -> DataFr
             F.count(F.lit(1)).alias("leads"),
         )
     )
+
+
+def revenue_reconciliation(slice_rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per month and service: logged revenue against list price times contracts.
+
+    ``mismatched_rows`` counts rows whose revenue differs from their own list
+    price (0 when unlisted) times the converted flag, so a non-zero
+    ``difference`` can be traced to the rows that break the revenue rule.
+    Prices are joined to the facts through a broadcast of the small price
+    list; the result is one aggregate per (month, request).
+    """
+    priced = slice_rows.join(prices.select("request", "price"), "request", "left")
+    expected_row = F.coalesce(F.col("price"), F.lit(0)) * F.col("converted_to_contract")
+    monthly = priced.groupBy(month_of("ts").alias("month"), "request").agg(
+        F.count(F.lit(1)).alias("rows"),
+        sum0("converted_to_contract").alias("contracts"),
+        sum0("revenue").alias("revenue"),
+        F.max("price").alias("price"),
+        F.count_if(F.coalesce(F.col("revenue") != expected_row, F.lit(False))).alias("mismatched_rows"),
+    )
+    expected = (F.coalesce(F.col("price"), F.lit(0)) * F.col("contracts")).cast("bigint")
+    return monthly.select(
+        "month",
+        "request",
+        "rows",
+        "contracts",
+        "revenue",
+        "price",
+        expected.alias("expected_revenue"),
+        (F.col("revenue") - expected).alias("difference"),
+        "mismatched_rows",
+    )

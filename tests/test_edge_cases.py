@@ -230,3 +230,18 @@ def test_slice_by_service_label(spark, log):
     by_label = current_slice_by_label(log, GOLDEN_RANGE, "Penetrationtesting")
     assert sorted(r.seq for r in by_label.collect()) == [7, 9]
     assert current_slice_by_label(log, GOLDEN_RANGE, "penetrationtesting").count() == 0
+
+
+def test_revenue_reconciliation_finds_rule_breaks(spark):
+    rows = golden.raw_rows() + [
+        # Made-up rule break: a converted lead on a 4200 service logged at 3000.
+        row(50, "2024-02-10T10:00:00", request="/aicyberassistant.php", converted=1, revenue=3000),
+    ]
+    got = {
+        (r.month, r.request): r
+        for r in breakdowns.revenue_reconciliation(current_slice(golden.log(spark, rows), GOLDEN_RANGE), golden.prices(spark)).collect()
+    }
+    ai = got[("2024-02", "/aicyberassistant.php")]
+    assert (ai.contracts, ai.revenue, ai.expected_revenue, ai.difference, ai.mismatched_rows) == (2, 7200, 8400, -1200, 1)
+    others = [r for k, r in got.items() if k != ("2024-02", "/aicyberassistant.php")]
+    assert all(r.mismatched_rows == 0 and r.difference == 0 for r in others)
