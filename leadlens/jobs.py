@@ -76,6 +76,11 @@ def audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw country spellings grouped by normal form (case, spaces, Unicode), with a canonical name each."""
+    return quality.country_spellings(_log(spark, tables_dir))
+
+
 def route_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lead owners per row; the enriched log (with emp and dept) is written as a table."""
     log = _log(spark, tables_dir).select(*LOG_COLUMNS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import first_octets, ntz_literal, parse_event_time
@@ -109,3 +109,34 @@ def audit_log(
         "repeated_delivery", F.coalesce(F.col("_raw_rows") - F.col("_records"), F.lit(0)).cast("bigint")
     )
     return counts.unpivot([], RULES, "rule", "violations")
+
+
+@F.pandas_udf("string")
+def _nfc(values):
+    import unicodedata
+
+    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+
+
+def country_spellings(log: DataFrame) -> DataFrame:
+    """Raw country spellings grouped by their normal form.
+
+    The key of a spelling is its NFC form, trimmed and lower-cased, so
+    spellings that differ only in case, surrounding spaces or Unicode form
+    share a key. Each row is one raw spelling with its rows, the key, the
+    key's most frequent spelling (ties to the least) as its canonical name,
+    and the key's total rows and number of spellings. Spark has no Unicode
+    normaliser, so a vectorised Python step normalises the distinct spellings
+    only, after the log has been reduced to one row per spelling.
+    """
+    spellings = log.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("rows"))
+    keyed = spellings.withColumn("key", F.lower(F.trim(_nfc("country"))))
+    per_key = Window.partitionBy("key")
+    return keyed.select(
+        "key",
+        F.min_by("country", F.struct((-F.col("rows")).alias("r"), F.col("country"))).over(per_key).alias("canonical"),
+        F.col("country").alias("spelling"),
+        "rows",
+        F.sum("rows").over(per_key).alias("key_rows"),
+        F.count(F.lit(1)).over(per_key).alias("spellings"),
+    )

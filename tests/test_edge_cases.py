@@ -245,3 +245,20 @@ def test_revenue_reconciliation_finds_rule_breaks(spark):
     assert (ai.contracts, ai.revenue, ai.expected_revenue, ai.difference, ai.mismatched_rows) == (2, 7200, 8400, -1200, 1)
     others = [r for k, r in got.items() if k != ("2024-02", "/aicyberassistant.php")]
     assert all(r.mismatched_rows == 0 and r.difference == 0 for r in others)
+
+
+def test_country_spellings_group_by_normal_form(spark):
+    decomposed = "Côte d'Ivoire"
+    rows = [
+        row(1, "2024-02-10T10:00:00", country="Côte d'Ivoire"),
+        row(2, "2024-02-10T10:00:00", country="Côte d'Ivoire"),
+        row(3, "2024-02-10T10:00:00", country=" CÔTE D'IVOIRE"),
+        row(4, "2024-02-10T10:00:00", country=decomposed),
+        row(5, "2024-02-10T10:00:00", country="Kenya"),
+        row(6, "2024-02-10T10:00:00", country=None),
+    ]
+    got = {r.spelling: r for r in quality.country_spellings(golden.log(spark, rows)).collect()}
+    assert set(got) == {"Côte d'Ivoire", " CÔTE D'IVOIRE", decomposed, "Kenya"}
+    ivoire = got[decomposed]
+    assert (ivoire.key, ivoire.canonical, ivoire.key_rows, ivoire.spellings) == ("côte d'ivoire", "Côte d'Ivoire", 4, 3)
+    assert (got["Kenya"].canonical, got["Kenya"].spellings) == ("Kenya", 1)
