@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadlens.functions.expressions import first_octets, ntz_literal, parse_event_time
 
@@ -111,11 +112,15 @@ def audit_log(
     return counts.unpivot([], RULES, "rule", "violations")
 
 
-@F.pandas_udf("string")
-def _nfc(values):
-    import unicodedata
+def _nfc(c: str) -> Column:
+    """NFC form of a text column, computed in vectorised Python batches."""
 
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+    def normalise(values):
+        import unicodedata
+
+        return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+
+    return F.pandas_udf(normalise, T.StringType())(F.col(c))
 
 
 def country_spellings(log: DataFrame) -> DataFrame:
