@@ -107,6 +107,7 @@ def roi_trend(
     monthly = slice_rows.groupBy(month_of("ts").alias("month"), "marketing_source").agg(
         sum0("revenue").alias("revenue"), row_count(slice_rows).alias("leads")
     )
+    # The gate sums the (month, channel) aggregate, not rows.
     gated = monthly.withColumn("slice_rows", F.sum("leads").over(Window.partitionBy())).where(
         F.col("slice_rows") >= gates.min_rows
     )

@@ -46,6 +46,7 @@ def half_split(rows: DataFrame, key: str = "country", min_rows: int = 4, gate_ro
     # Level 1: days.
     per_day = all_rows.groupBy(key, "d", *carry).agg(F.count(F.lit(1)).alias("cnt"), sum0("revenue").alias("rev"))
     if gate_rows > 0:
+        # Over the (country, day) aggregate, bounded by countries times days.
         slice_rows = F.sum("cnt").over(Window.partitionBy())
         per_day = per_day.withColumn("_slice_rows", slice_rows).where(F.col("_slice_rows") >= gate_rows)
     per_day = per_day.where(F.col(key).isNotNull())

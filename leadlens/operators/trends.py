@@ -46,6 +46,7 @@ def daily_kpi_series(slice_rows: DataFrame) -> DataFrame:
 
 def trailing_revenue_average(slice_rows: DataFrame, days: int = 7) -> DataFrame:
     """For each observed day, the mean revenue of it and up to ``days - 1`` observed days before it."""
+    # Over the daily aggregate (one row per observed day), not over rows.
     w = Window.orderBy("day").rowsBetween(-(days - 1), 0)
     return daily_revenue(slice_rows).select(
         "day",

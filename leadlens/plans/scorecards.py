@@ -15,6 +15,7 @@ from leadlens.params import Gates
 def country_scorecard(slice_rows: DataFrame, gates: Gates = Gates()) -> DataFrame:
     """Leads, revenue and its share, contracts, conversion, satisfaction and growth per country."""
     counters = country_counters(slice_rows)
+    # Over the per-country aggregate (one row per country), not over rows.
     all_countries = F.sum("revenue").over(Window.partitionBy())
     card = counters.select(
         "country",
