@@ -83,3 +83,21 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, breakdowns.revenue_by_country(log).collect()))
     b = sorted(map(tuple, breakdowns.revenue_by_country(log.repartition(3)).collect()))
     assert a == b
+
+
+def test_half_split_with_many_rows_at_one_time(spark, monkeypatch):
+    # Made-up rows: most of country A shares one timestamp, so the split falls among them.
+    monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 16)
+    rnd = random.Random(5)
+    rows = []
+    for seq in range(1, 301):
+        same = seq % 5 != 0
+        ts = "2024-02-10T10:00:00" if same else f"2024-02-0{rnd.randint(1, 9)}T0{rnd.randint(0, 9)}:00:00"
+        rows.append(golden.row(seq, ts, country="A" if seq % 7 else "B", revenue=rnd.choice([0, 10, 100])))
+    got = {r.country: (r.n, r.total, r.a) for r in half_split(golden.log(spark, rows)).collect()}
+    expected = {}
+    for c in ("A", "B"):
+        mine = sorted((r for r in rows if r[3] == c), key=lambda r: (r[1], r[0]))
+        n = len(mine)
+        expected[c] = (n, sum(r[10] for r in mine), sum(r[10] for r in mine[: n // 2]))
+    assert got == expected
