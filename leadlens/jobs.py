@@ -385,6 +385,11 @@ def last_n_records(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFr
     return ordered.last_n_records(_log(spark, tables_dir), n)
 
 
+def lateness_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The arrival lateness profile per marketing channel."""
+    return ordered.lateness_by_channel(_log(spark, tables_dir))
+
+
 def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many whole days rows arrive behind the newest event time already received."""
     return ordered.arrival_lateness(_log(spark, tables_dir))
