@@ -15,6 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,9 @@ while _BAND_STARTS[-1] < 1 << 40:
 _BANDS = np.array(_BAND_STARTS)
 
 
-def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct n-gram hashes of every text of the batch."""
-    words = Words(batch.column("text"))
+def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The sorted distinct n-gram hashes of every text."""
+    words = Words(texts)
     hashes = words.hashes(lower=True)
     grams = sequence_hashes(hashes, width)
     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
@@ -78,37 +79,36 @@ def _part_keys(items: np.ndarray, threshold: Fraction) -> list[np.ndarray]:
 
 def _profile(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        sets = [(len(s), _set_id(s)) for s in _sets(batch, width)]
+        sets = [(len(s), _set_id(s)) for s in _sets(batch.column("text"), width)]
         columns = [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([i for _, i in sets], pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        keys, owners, counts = [], [], []
-        for items in _sets(batch, width):
+        keys, counts = [], []
+        for items in _sets(batch.column("text"), width):
             found = _part_keys(items, threshold) if len(items) else []
             keys += found
-            owners.append(_set_id(items))
             counts.append(sum(map(len, found)))
         if keys:
-            owner = np.repeat(np.array(owners, np.int64), counts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owner)], ["key", "set_id"])
+            owner = np.repeat(batch.column("doc_id").to_numpy(), counts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owner)], ["key", "doc_id"])
 
 
-def _members(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """The sets themselves, once for each band in which they meet partners."""
+def _in_bands(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """Each row once for every band in which its set meets partners."""
+    for batch in batches:
+        bands = [_bands(n, threshold) for n in batch.column("n_shingles").to_pylist()]
+        rows = batch.take(pa.array(np.repeat(np.arange(len(bands)), [len(b) for b in bands])))
+        yield rows.append_column("band", pa.array([x for b in bands for x in b], pa.int64()))
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor(level=3).compress
     for batch in slices(batches):
-        rows = [
-            (doc, group, band, len(items), items.view(np.int64))
-            for doc, group, expected, items in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "near", "set_id")), _sets(batch, width))
-            if _set_id(items) == expected
-            for band in _bands(len(items), threshold)
-        ]
-        if rows:
-            doc, group, band, n, items = zip(*rows)
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip((doc, group, band, n, items), types)], ["doc_id", "near", "band", "n", "items"])
+        texts = [pack((t or "").encode()) for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "packed"])
 
 
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -118,19 +118,21 @@ def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(out, axis=1).view(np.uint64)
 
 
-def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+def _tile_links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     """Links that connect the sets of one tile as all its links do, without the redundant ones.
 
     A set lacks at least as many items of another as its bitmap has bits that the other's has
     not. So n minus that count bounds the overlap from above.
     """
-    docs = tile.column("doc_id").to_numpy()
-    column = tile.column("items").combine_chunks()
-    ends = column.offsets.to_numpy()
-    flat = column.values.to_numpy().view(np.uint64)
-    sets = [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
-    sizes, bits = np.diff(ends).astype(np.int64), _bitmaps(sets)
-    block = tile.column("block").to_numpy()
+    unpack = zstandard.ZstdDecompressor().decompress
+    texts = pa.array([unpack(t).decode() for t in tile.column("packed").to_pylist()], pa.string())
+    keep, sets = [], []
+    for k, (items, expected) in enumerate(zip(_sets(texts, width), tile.column("set_id").to_pylist())):
+        if _set_id(items) == expected:  # else another text under the same doc_id
+            keep.append(k)
+            sets.append(items)
+    docs, block = (tile.column(c).to_numpy()[keep] for c in ("doc_id", "block"))
+    sizes, bits = np.array([len(s) for s in sets], np.int64), _bitmaps(sets)
     across = tile.column("i")[0].as_py() != tile.column("j")[0].as_py()
     label = np.arange(len(sets))
     num, den = threshold.numerator, threshold.denominator
@@ -150,34 +152,34 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def _near_groups(texts: DataFrame, firsts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """(doc_id, set_id, near): the first document of each set that shares a part with another set.
+def _near_groups(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """(doc_id, near) of the documents that share a part with another; those that may link have
+    the same ``near``."""
+    keys = texts.mapInArrow(lambda b: _keys(b, width, threshold), "key bigint, doc_id bigint")
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("top"))
+    shared = written(shared.where("pivot < top").select("key", "pivot"), "shared-parts")
+    near = keys.join(shared, "key").where("doc_id != pivot").select("doc_id", "pivot").distinct()
+    return connected_components(near).toDF("doc_id", "near")
+
+
+def _links(texts: DataFrame, firsts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Verified links between the first documents of different sets, as many as connect what all
+    links connect.
 
-    Sets that may link have the same ``near``.
+    The sets of one group and band are dealt to blocks of bounded size, and every pair of blocks
+    makes a tile.
     """
-    keys = texts.select("text").mapInArrow(lambda b: _keys(b, width, threshold), "key bigint, set_id bigint")
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("top"))
-    shared = written(shared.where("pivot < top").select("key", "pivot"), "shared-parts")
-    near = keys.join(shared, "key").where("set_id != pivot").select("set_id", "pivot").distinct()
-    near = connected_components(near).toDF("set_id", "near")
-    return firsts.join(near, "set_id")
-
-
-def _links(texts: DataFrame, near: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Verified links between first documents, as many as connect what all links connect."""
-    members = written(
-        texts.join(near, "doc_id").select("doc_id", "near", "set_id", "text").mapInArrow(
-            lambda b: _members(b, width, threshold), "doc_id bigint, near bigint, band int, n bigint, items array<bigint>"
-        ),
-        "near-sets",
-    )
-    blocks = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n") / TILE_ITEMS)).cast("int")
-    blocks = written(members.groupBy("near", "band").agg(blocks.alias("blocks"), F.count("*").alias("sets")).where("sets > 1"), "tiles")
-    placed = members.join(blocks, ["near", "band"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "near", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id", "items"
-    )
-    return tiles.groupBy("near", "band", "i", "j").applyInArrow(lambda t: _tile_links(t, threshold), "a bigint, b bigint")
+    near = firsts.join(_near_groups(texts, width, threshold), "doc_id").select("doc_id", "near", "set_id", "n_shingles")
+    schema = "doc_id bigint, near bigint, set_id bigint, n_shingles bigint, band bigint"
+    near = written(near.mapInArrow(lambda b: _in_bands(b, threshold), schema), "near-sets")
+    blocks = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_ITEMS)).cast("int")
+    blocks = near.groupBy("near", "band").agg(blocks.alias("blocks"), F.count("*").alias("sets")).where("sets > 1")
+    placed = near.join(written(blocks, "tiles"), ["near", "band"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    packed = texts.mapInArrow(_packed, "doc_id bigint, packed binary")
+    tiles = packed.join(written(placed, "placed-sets"), "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = tiles.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    tiles = tiles.select("near", "band", "i", "j", "block", "doc_id", "set_id", "packed")
+    return tiles.groupBy("near", "band", "i", "j").applyInArrow(lambda t: _tile_links(t, width, threshold), "a bigint, b bigint")
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -195,9 +197,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     threshold_ = Fraction(str(threshold))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     profile = written(texts.mapInArrow(lambda b: _profile(b, width), "doc_id bigint, n_shingles bigint, set_id bigint"), "shingle-sets")
-    firsts = profile.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    near = _near_groups(texts, firsts, width, threshold_)
-    reached = connected_components(_links(texts, near, width, threshold_)).toDF("doc_id", "component_id")
+    named = profile.where("n_shingles > 0 and doc_id is not null")
+    firsts = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    links = _links(texts.where("doc_id is not null"), firsts, width, threshold_)
+    reached = connected_components(links).toDF("doc_id", "component_id")
     ids = firsts.join(reached, "doc_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
     return profile.join(written(ids, "set-components"), "set_id", "left").select("doc_id", "n_shingles", own.alias("component_id"))
