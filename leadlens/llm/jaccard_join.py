@@ -23,7 +23,7 @@ from leadlens.llm.components import connected_components
 from leadlens.llm.tables import read, written
 from leadlens.llm.text_arrays import Words, mix, sequence_hashes, slices
 
-TILE_SETS = 256
+TILE_SETS = 128
 TILE_ITEMS = 1 << 19
 BITMAP_WORDS = 32
 _BAND_STARTS = [1]
@@ -118,28 +118,40 @@ def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(out, axis=1).view(np.uint64)
 
 
-def _tile_links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
-    """Links that connect the sets of one tile as all its links do, without the redundant ones.
+def _block(rows: pa.Table, width: int) -> pa.Table:
+    """The sets of one block as a single compressed value.
+
+    Near copies have most items in common, so the value is far smaller than its sets.
+    """
+    unpack = zstandard.ZstdDecompressor().decompress
+    texts = pa.array([unpack(t).decode() for t in rows.column("packed").to_pylist()], pa.string())
+    expected = rows.column("set_id").to_pylist()
+    sets = [(k, items) for k, items in enumerate(_sets(texts, width)) if _set_id(items) == expected[k]]  # else another text of the same doc_id
+    items = pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64()))
+    block = pa.table({"doc_id": rows.column("doc_id").take(pa.array([k for k, _ in sets], pa.int64())), "items": items})
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(block)
+    return rows.slice(0, 1).select(["near", "band", "block", "blocks"]).append_column("sets", pa.array([out.getvalue().to_pybytes()], pa.binary()))
+
+
+def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Links that connect the sets of one or two blocks as all their links do, without the redundant ones.
 
     A set lacks at least as many items of another as its bitmap has bits that the other's has
     not. So n minus that count bounds the overlap from above.
     """
-    unpack = zstandard.ZstdDecompressor().decompress
-    texts = pa.array([unpack(t).decode() for t in tile.column("packed").to_pylist()], pa.string())
-    keep, sets = [], []
-    for k, (items, expected) in enumerate(zip(_sets(texts, width), tile.column("set_id").to_pylist())):
-        if _set_id(items) == expected:  # else another text under the same doc_id
-            keep.append(k)
-            sets.append(items)
-    docs, block = (tile.column(c).to_numpy()[keep] for c in ("doc_id", "block"))
+    blocks = [pa.ipc.open_stream(b).read_all() for b in tile.column("sets").to_pylist()]
+    docs = np.concatenate([b.column("doc_id").to_numpy() for b in blocks])
+    side = np.repeat(np.arange(len(blocks)), [b.num_rows for b in blocks])
+    sets = [s.values.to_numpy().view(np.uint64) for b in blocks for s in b.column("items")]
     sizes, bits = np.array([len(s) for s in sets], np.int64), _bitmaps(sets)
-    across = tile.column("i")[0].as_py() != tile.column("j")[0].as_py()
     label = np.arange(len(sets))
     num, den = threshold.numerator, threshold.denominator
     found: list[tuple[int, int]] = []
     for x in range(len(sets) - 1):
         rest = np.arange(x + 1, len(sets))
-        rest = rest[(label[rest] != label[x]) & ((block[rest] != block[x]) | (not across))]
+        rest = rest[(label[rest] != label[x]) & ((side[rest] != side[x]) | (len(blocks) == 1))]
         only_x = np.bitwise_count(bits[x] & ~bits[rest]).sum(1, dtype=np.int64)
         only_y = np.bitwise_count(~bits[x] & bits[rest]).sum(1, dtype=np.int64)
         most = np.minimum(sizes[x] - only_x, sizes[rest] - only_y)
@@ -176,10 +188,13 @@ def _links(texts: DataFrame, firsts: DataFrame, width: int, threshold: Fraction)
     blocks = near.groupBy("near", "band").agg(blocks.alias("blocks"), F.count("*").alias("sets")).where("sets > 1")
     placed = near.join(written(blocks, "tiles"), ["near", "band"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     packed = texts.mapInArrow(_packed, "doc_id bigint, packed binary")
-    tiles = packed.join(written(placed, "placed-sets"), "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = tiles.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
-    tiles = tiles.select("near", "band", "i", "j", "block", "doc_id", "set_id", "packed")
-    return tiles.groupBy("near", "band", "i", "j").applyInArrow(lambda t: _tile_links(t, width, threshold), "a bigint, b bigint")
+    # The texts are shuffled at any size, so that small tables run the plan of large ones.
+    members = packed.hint("merge").join(written(placed, "placed-sets"), "doc_id")
+    members = members.select("near", "band", "block", "blocks", "doc_id", "set_id", "packed").groupBy("near", "band", "block")
+    packs = members.applyInArrow(lambda t: _block(t, width), "near bigint, band bigint, block int, blocks int, sets binary")
+    tiles = packs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = tiles.select("near", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "sets")
+    return tiles.groupBy("near", "band", "i", "j").applyInArrow(lambda t: _tile_links(t, threshold), "a bigint, b bigint")
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -88,7 +88,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 40, stretch: int =
     runs = repeated_runs(keyed.select(*DOCUMENT, "text"), min_words, stretch)
     cuts = runs.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first_line", "last_line")).alias("cuts"))
     cuts = written(cuts.select(F.col("doc_id").alias("cut_doc"), F.col("text_id").alias("cut_text"), "cuts"), "line-cuts")
-    joined = keyed.join(cuts, F.col("doc_id").eqNullSafe(F.col("cut_doc")) & (F.col("text_id") == F.col("cut_text")), "left")
+    # The texts are shuffled at any size, so that small tables run the plan of large ones.
+    joined = keyed.hint("merge").join(cuts, F.col("doc_id").eqNullSafe(F.col("cut_doc")) & (F.col("text_id") == F.col("cut_text")), "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, k: ~F.exists("cuts", lambda c: k.between(c["first_line"], c["last_line"])))
     joined = joined.withColumn("kept_lines", F.when(F.col("cuts").isNotNull(), kept))
