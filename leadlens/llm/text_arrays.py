@@ -52,18 +52,29 @@ class _PowerTables:
         return cls.up, cls.down
 
 
+def _cuts(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """(start, length) of runs of about 2 MB of text, of one row at least."""
+    total, start = 0, 0
+    for i, size in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
+        if total and total + size > SLICE_BYTES:
+            yield start, i - start
+            total, start = 0, i
+        total += size
+    if start < len(column):
+        yield start, len(column) - start
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of about 2 MB of text, one row at least, so memory stays bounded."""
+    """The batches in pieces of bounded text, so that memory stays bounded."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        total, start = 0, 0
-        for i, size in enumerate(sizes.tolist()):
-            if total and total + size > SLICE_BYTES:
-                yield batch.slice(start, i - start)
-                total, start = 0, i
-            total += size
-        if start < batch.num_rows:
-            yield batch.slice(start)
+        for cut in _cuts(batch.column(column)):
+            yield batch.slice(*cut)
+
+
+def array_slices(column: pa.Array) -> Iterator[pa.Array]:
+    """A string column in pieces of bounded text."""
+    for cut in _cuts(column):
+        yield column.slice(*cut)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
