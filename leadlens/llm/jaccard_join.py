@@ -26,6 +26,9 @@ from leadlens.llm.text_arrays import Words, mix, sequence_hashes, slices
 TILE_SETS = 128
 TILE_ITEMS = 1 << 19
 BITMAP_WORDS = 32
+#: Parts shared by so few sets are looked at pair by pair.
+FEW_SETS = 16
+SKETCH_WORDS = 32
 _BAND_STARTS = [1]
 while _BAND_STARTS[-1] < 1 << 40:
     _BAND_STARTS.append(max(_BAND_STARTS[-1] + 1, _BAND_STARTS[-1] * 3 // 2))
@@ -57,31 +60,54 @@ def _bands(n: int, threshold: Fraction) -> range:
     return range(int(np.searchsorted(_BANDS, low, "right")) - 1, int(np.searchsorted(_BANDS, n, "right")))
 
 
-def _parts(band: int, threshold: Fraction) -> int:
-    """One part more than two linked sets of this band can differ in."""
-    smaller = _BAND_STARTS[band + 1] - 1
-    return int((1 - threshold) / (1 + threshold) * (smaller + int(smaller / threshold))) + 1
+def _most_apart(n: int, largest: int, threshold: Fraction) -> int:
+    """In how many items a set of n items can differ from a linked one, if the smaller of the two has
+    ``largest`` items at most."""
+    both = n + int(n / threshold) if n <= largest else n + largest
+    return int((1 - threshold) / (1 + threshold) * both)
 
 
 def _part_keys(items: np.ndarray, threshold: Fraction) -> list[np.ndarray]:
+    """Keys for the fullest parts of the set, in each of its bands.
+
+    Every part in which two sets disagree costs an item. So of any parts that are more than the items
+    they can differ in, one agrees. Each set therefore gives keys only to parts of a least size
+    that still leaves enough of them: unrelated sets often share small parts, rarely full ones. Of
+    two linked sets, the one with the larger least size has an agreeing part that the other
+    gives a key as well.
+    """
     sums = np.zeros(len(items) + 1, np.uint64)
     np.cumsum(mix(items), out=sums[1:])
     out = []
     for band in _bands(len(items), threshold):
-        parts = _parts(band, threshold)
-        if parts > 1:  # with one part, only equal sets can link
+        largest = _BAND_STARTS[band + 1] - 1
+        most = _most_apart(largest, largest, threshold)
+        if most:  # else only equal sets can link
+            parts = most + 1 + most // 8
             cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
             ends = np.concatenate(([0], np.searchsorted(items, cuts), [len(items)]))
             label = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-            out.append(mix(mix(label) + sums[ends[1:]] - sums[ends[:-1]]))
+            keys, full = mix(mix(label) + sums[ends[1:]] - sums[ends[:-1]]), np.diff(ends)
+            least = np.sort(full)[::-1][_most_apart(len(items), largest, threshold)]
+            out.append(keys[full >= least])
     return out
 
 
+def _sketch(items: np.ndarray) -> np.ndarray:
+    """The parity of the number of items in each of many hash classes.
+
+    Each item by which two sets differ changes one parity, so they differ in at least as many
+    items as parities.
+    """
+    odd = np.bincount((items >> np.uint64(20)) & np.uint64(SKETCH_WORDS * 64 - 1), minlength=SKETCH_WORDS * 64) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _profile(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        sets = [(len(s), _set_id(s)) for s in _sets(batch.column("text"), width)]
-        columns = [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([i for _, i in sets], pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
+        n, ids, sketches = zip(*((len(s), _set_id(s), _sketch(s)) for s in _sets(batch.column("text"), width)))
+        columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
@@ -164,24 +190,38 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def _near_groups(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _near_groups(texts: DataFrame, profile: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """(doc_id, near) of the documents that share a part with another; those that may link have
-    the same ``near``."""
-    keys = texts.mapInArrow(lambda b: _keys(b, width, threshold), "key bigint, doc_id bigint")
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("top"))
-    shared = written(shared.where("pivot < top").select("key", "pivot"), "shared-parts")
-    near = keys.join(shared, "key").where("doc_id != pivot").select("doc_id", "pivot").distinct()
-    return connected_components(near).toDF("doc_id", "near")
-
+    the same ``near``.
 
-def _links(texts: DataFrame, firsts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    Unrelated texts share a part by chance now and then, and would chain all groups into one. So
+    where few documents share a part, each pair must also be close enough by its sketches.
+    """
+    keys = texts.mapInArrow(lambda b: _keys(b, width, threshold), "key bigint, doc_id bigint")
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("top"), F.count("*").alias("n"))
+    shared = written(shared.where("pivot < top").select("key", "pivot", "n"), "shared-parts")
+    rows = written(keys.join(shared, "key"), "part-members")
+    many = rows.where((F.col("n") > FEW_SETS) & (F.col("doc_id") != F.col("pivot"))).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+    few = rows.where(F.col("n") <= FEW_SETS)
+    few = few.select("key", F.col("doc_id").alias("a")).join(few.select("key", F.col("doc_id").alias("b")), "key").where("a < b")
+    few = written(few.select("a", "b").distinct(), "part-pairs")
+    sketches = profile.where("doc_id is not null").select("doc_id", "n_shingles", "sketch")
+    for side in ("a", "b"):
+        few = few.join(sketches.toDF(side, f"{side}_n", f"{side}_sketch"), side)
+    apart = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    most = (1 - threshold) / (1 + threshold)  # of both sizes, for linked sets
+    few = few.where(apart * most.denominator <= (F.col("a_n") + F.col("b_n")) * most.numerator)
+    return connected_components(many.union(few.select("a", "b")).distinct()).toDF("doc_id", "near")
+
+
+def _links(texts: DataFrame, profile: DataFrame, firsts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Verified links between the first documents of different sets, as many as connect what all
     links connect.
 
     The sets of one group and band are dealt to blocks of bounded size, and every pair of blocks
     makes a tile.
     """
-    near = firsts.join(_near_groups(texts, width, threshold), "doc_id").select("doc_id", "near", "set_id", "n_shingles")
+    near = firsts.join(_near_groups(texts, profile, width, threshold), "doc_id").select("doc_id", "near", "set_id", "n_shingles")
     schema = "doc_id bigint, near bigint, set_id bigint, n_shingles bigint, band bigint"
     near = written(near.mapInArrow(lambda b: _in_bands(b, threshold), schema), "near-sets")
     blocks = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_ITEMS)).cast("int")
@@ -211,10 +251,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     """
     threshold_ = Fraction(str(threshold))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    profile = written(texts.mapInArrow(lambda b: _profile(b, width), "doc_id bigint, n_shingles bigint, set_id bigint"), "shingle-sets")
+    profile = written(texts.mapInArrow(lambda b: _profile(b, width), "doc_id bigint, n_shingles bigint, set_id bigint, sketch array<bigint>"), "shingle-sets")
     named = profile.where("n_shingles > 0 and doc_id is not null")
     firsts = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    links = _links(texts.where("doc_id is not null"), firsts, width, threshold_)
+    links = _links(texts.where("doc_id is not null"), profile, firsts, width, threshold_)
     reached = connected_components(links).toDF("doc_id", "component_id")
     ids = firsts.join(reached, "doc_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
