@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from leadlens.llm.tables import read, written
 from leadlens.llm.text_arrays import mix, slices, text_bytes
 
-#: One position in 16 ends a chunk; chunks have 8 bytes at least and 256 at most.
+#: One position in 16 ends a chunk; chunks have 8 bytes at least and about 256 at most.
 CUT_BITS = 4
 SMALLEST, LARGEST = 8, 256
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)

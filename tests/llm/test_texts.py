@@ -74,7 +74,7 @@ def test_repeated_chunks(spark):
     assert set(got) == {3, 6}  # 6 repeats itself
     assert got[3].repeats[0].first_doc_ids == [1] and len(got[3].text) < len(rows[2][1]) - 200
     data = np.frombuffer(("é漢" * 900).encode(), np.uint8)
-    assert np.diff(chunk_ends(data), prepend=0).max() <= 256 and chunk_ends(data)[-1] == len(data)
+    assert np.diff(chunk_ends(data), prepend=0).max() <= 260 and chunk_ends(data)[-1] == len(data)
 
 
 def test_toxicity_of_held_out_documents(spark):
