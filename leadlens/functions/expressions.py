@@ -49,17 +49,18 @@ def parse_event_time(text: str | Column) -> Column:
 
 
 def iso_text(ts: str | Column) -> Column:
-    """ISO text of a zone-less timestamp: seconds, plus ``.ffffff`` when the fraction is non-zero."""
-    t = _col(ts)
-    whole = F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when(
-        F.date_trunc("second", t) == t, whole
-    ).otherwise(F.concat(whole, F.lit("."), F.date_format(t, "SSSSSS")))
+    """ISO text of a zone-less timestamp: seconds, plus ``.ffffff`` when the fraction is non-zero.
+
+    The text comes from the value itself. Date formatting would go through the session time zone
+    and move times that the zone skips in spring.
+    """
+    text = F.replace(_col(ts).cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
 def month_of(ts: str | Column) -> Column:
     """Calendar month of a timestamp as ``YYYY-MM``."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    return F.substring(_col(ts).cast("string"), 1, 7)
 
 
 def service_label(path: str | Column) -> Column:

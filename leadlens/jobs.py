@@ -27,7 +27,7 @@ from leadlens.schema import (
     SERVICE_PRICES,
 )
 from leadlens.sources import export, feed
-from leadlens.sources.storage import new_run_dir
+from leadlens.sources.storage import new_run_dir, stream_dir
 from leadlens.sources.tables import conformed_log, dimension, raw_log, read_table
 
 DEFAULT = SliceParams()
@@ -457,7 +457,8 @@ def target_attainment(spark: SparkSession, tables_dir: str, params: SliceParams
 # Streams. Each session keeps one sink (and checkpoint) per stream, tables
 # folder and parameters; every call runs it with ``availableNow``, which
 # processes only the files that arrived since the last call, and returns the
-# resulting table. ``trigger`` keeps a stream running on a timer instead.
+# resulting table. Their folder is fixed by the settings, so a new process
+# resumes where the last one stopped. ``trigger`` keeps a stream running on a timer instead.
 
 _sinks: dict[tuple, object] = {}
 _sinks_lock = threading.Lock()
@@ -477,7 +478,7 @@ def _feed(spark: SparkSession, tables_dir: str, n: int = 500):
     pipeline = _sink(
         spark,
         ("feed", tables_dir, n),
-        lambda: FeedPipeline(spark, _dim(spark, tables_dir, LEAD_OWNERS), new_run_dir(spark, "feed_stream"), n),
+        lambda: FeedPipeline(spark, _dim(spark, tables_dir, LEAD_OWNERS), stream_dir(spark, "feed_stream", tables_dir, n), n),
     )
     messages = read_feed_stream(spark, tables_dir, f"{FEED_BATCHES}.parquet")
     pipeline.start(messages, f"{pipeline.out_dir}/_checkpoint", {"availableNow": True}).awaitTermination()
@@ -514,7 +515,7 @@ def stream_daily_rollup(spark: SparkSession, tables_dir: str, trigger: dict | No
     """Totals per day, country, service, channel and sector, kept current from the log stream."""
     from leadlens.streaming.log_stream import DailyRollup
 
-    rollup = _sink(spark, ("rollup", tables_dir), lambda: DailyRollup(spark, new_run_dir(spark, "daily_rollup")))
+    rollup = _sink(spark, ("rollup", tables_dir), lambda: DailyRollup(spark, stream_dir(spark, "daily_rollup", tables_dir)))
     rollup.start(_log_stream(spark, tables_dir), trigger or {"availableNow": True}).awaitTermination()
     return rollup.current()
 
@@ -526,7 +527,7 @@ def stream_kpi_refresh(
     from leadlens.streaming.log_stream import KpiRefresh
 
     refresh = _sink(
-        spark, ("kpi", tables_dir, params), lambda: KpiRefresh(spark, new_run_dir(spark, "kpi_refresh"), params)
+        spark, ("kpi", tables_dir, params), lambda: KpiRefresh(spark, stream_dir(spark, "kpi_refresh", tables_dir, params), params)
     )
     refresh.start(_log_stream(spark, tables_dir), trigger or {"availableNow": True}).awaitTermination()
     return refresh.current()
@@ -543,7 +544,7 @@ def stream_reports(
         ("reports", tables_dir, params),
         lambda: ReportRefresh(
             spark,
-            new_run_dir(spark, "report_refresh"),
+            stream_dir(spark, "report_refresh", tables_dir, params),
             _dim(spark, tables_dir, SERVICE_PRICES),
             _dim(spark, tables_dir, CHANNEL_SPEND),
             params,

@@ -39,7 +39,7 @@ def half_split(rows: DataFrame, key: str = "country", min_rows: int = 4, gate_ro
     """
     carry = [MONTH_PARTITION] if MONTH_PARTITION in rows.columns else []
     all_rows = rows.select(
-        key, "ts", "seq", "revenue", *carry, F.to_date("ts").alias("d"), F.date_trunc("second", "ts").alias("s")
+        key, "ts", "seq", "revenue", *carry, F.to_date("ts").alias("d"), F.substring(F.col("ts").cast("string"), 1, 19).alias("s")
     )
     facts = all_rows.where(F.col(key).isNotNull())
 

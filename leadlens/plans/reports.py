@@ -267,7 +267,7 @@ def alerts(
                     F.lit("error").alias("severity"),
                     F.col("revenue").cast("double").alias("value"),
                     drop_limit.alias("threshold"),
-                    (F.col("revenue").cast("double") < drop_limit).alias("fired"),
+                    ((F.col("prev_rows") > 0) & (F.col("revenue").cast("double") < drop_limit)).alias("fired"),
                 ),
             )
         )
@@ -292,40 +292,40 @@ def _cards() -> list[tuple[str, str, Column, Column, bool]]:
     sat_text = F.concat(one_decimal(sat), F.lit("/5"))
     deal = F.col("avg_deal_value")
     return [
-        ("overview", "Total Revenue", rev, money_full(rev), True),
-        ("overview", "Contracts Closed", contracts, count_text(contracts), False),
-        ("overview", "Avg Deal Value", deal, money_full(deal), False),
-        ("overview", "Avg Satisfaction", sat, sat_text, False),
-        ("overview", "Top Market", F.lit(None), F.col("top_country"), False),
-        ("sales", "Revenue Generated", rev, money_full(rev), True),
-        ("sales", "Contracts Closed", contracts, count_text(contracts), True),
-        ("sales", "Avg Deal Size", deal, money_full(deal), False),
-        ("sales", "Avg Satisfaction", sat, sat_text, False),
-        ("marketing", "Revenue Influenced", rev, money_full(rev), True),
-        ("marketing", "Leads Generated", F.col("leads"), count_text(F.col("leads")), False),
-        ("marketing", "Webinar Sign-ups", F.col("webinar_signups"), count_text(F.col("webinar_signups")), False),
+        ("overview", "Revenue in period", rev, money_full(rev), True),
+        ("overview", "New contracts", contracts, count_text(contracts), False),
+        ("overview", "Revenue per contract", deal, money_full(deal), False),
+        ("overview", "Visitor rating", sat, sat_text, False),
+        ("overview", "Best country", F.lit(None), F.col("top_country"), False),
+        ("sales", "Revenue won", rev, money_full(rev), True),
+        ("sales", "New contracts", contracts, count_text(contracts), True),
+        ("sales", "Mean contract", deal, money_full(deal), False),
+        ("sales", "Visitor rating", sat, sat_text, False),
+        ("marketing", "Revenue from leads", rev, money_full(rev), True),
+        ("marketing", "Leads in period", F.col("leads"), count_text(F.col("leads")), False),
+        ("marketing", "Webinar registrations", F.col("webinar_signups"), count_text(F.col("webinar_signups")), False),
         (
             "marketing",
-            "Whitepaper Downloads",
+            "Whitepapers taken",
             F.col("whitepaper_downloads"),
             count_text(F.col("whitepaper_downloads")),
             False,
         ),
-        ("marketing", "Avg Satisfaction", sat, sat_text, False),
-        ("advertising", "Total Invested", F.col("total_spend"), money_full(F.col("total_spend")), False),
-        ("advertising", "Revenue Returned", rev, money_full(rev), False),
-        ("advertising", "Overall ROI", F.col("net_roi"), percent_text(F.col("net_roi")), False),
-        ("executive", "Total Revenue", rev, money_full(rev), True),
-        ("executive", "Net ROI", F.col("net_roi"), percent_text(F.col("net_roi")), False),
-        ("executive", "Avg Satisfaction", sat, sat_text, False),
-        ("executive", "Conversion Rate", F.col("conversion_rate"), percent_text(F.col("conversion_rate")), False),
+        ("marketing", "Visitor rating", sat, sat_text, False),
+        ("advertising", "Channel budget", F.col("total_spend"), money_full(F.col("total_spend")), False),
+        ("advertising", "Revenue on budget", rev, money_full(rev), False),
+        ("advertising", "Return on budget", F.col("net_roi"), percent_text(F.col("net_roi")), False),
+        ("executive", "Revenue in period", rev, money_full(rev), True),
+        ("executive", "Net return", F.col("net_roi"), percent_text(F.col("net_roi")), False),
+        ("executive", "Visitor rating", sat, sat_text, False),
+        ("executive", "Leads won", F.col("conversion_rate"), percent_text(F.col("conversion_rate")), False),
     ]
 
 
 def kpi_cards(log: DataFrame, params: SliceParams, spend: DataFrame) -> DataFrame:
     """The KPI cards of all five reports: report, label, value, text, change and its direction."""
     fig = report_figures(log, params, spend)
-    change = {"Contracts Closed": F.col("contracts_change_pct")}
+    change = {"New contracts": F.col("contracts_change_pct")}
     structs = []
     for n, (report, label, value, text, has_change) in enumerate(_cards()):
         delta = (change.get(label, F.col("revenue_change_pct")) if has_change else F.lit(None)).cast("double")

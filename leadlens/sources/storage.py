@@ -7,6 +7,7 @@ result. Each run takes a fresh sub-folder; nothing is ever deleted.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,6 +41,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/leadlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stream_dir(spark: SparkSession, name: str, *settings: object) -> str:
+    """The folder of a stream's tables and checkpoint: the same in every process for the same settings."""
+    digest = hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/leadlens/{name}-{digest}"
+
+
 def _fs(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path``, and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
@@ -53,6 +60,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of a file, or of the files of a folder, as one digest."""
+    fs, hpath = _fs(spark, path)
+    found = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath))
+    return hashlib.sha256(repr(found).encode()).hexdigest()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     fs, hpath = _fs(spark, folder)

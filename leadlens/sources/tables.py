@@ -30,7 +30,7 @@ from leadlens.schema import (
     REQUEST_LOG,
     SERVICE_PRICES,
 )
-from leadlens.sources.storage import new_run_dir, path_exists
+from leadlens.sources.storage import file_state, new_run_dir, path_exists
 
 DIMENSION_SCHEMAS = {
     SERVICE_PRICES: "request string, price bigint, display_name string",
@@ -64,6 +64,7 @@ def write_conformed(conformed: DataFrame, path: str) -> None:
     """Write a conformed log as Parquet partitioned by event month, sorted by time in each file."""
     (
         conformed.withColumn(MONTH_PARTITION, month_of("ts"))
+        .hint("rebalance", MONTH_PARTITION)  # files follow the data's size: large months split, small ones do not scatter
         .sortWithinPartitions(MONTH_PARTITION, "ts")
         .write.mode("errorifexists")
         .partitionBy(MONTH_PARTITION)
@@ -77,7 +78,11 @@ def read_conformed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-_written: dict[tuple[str, str], DataFrame] = {}
+def _log_path(tables_dir: str) -> str:
+    return table_path(tables_dir, REQUEST_LOG)
+
+
+_written: dict[tuple[str, str, str], DataFrame] = {}
 _lock = threading.Lock()
 
 
@@ -87,13 +92,14 @@ def conformed_log(
     """The conformed log of a tables folder, written once and read back.
 
     Without ``table_path`` the table is written once per session under the
-    work folder. With it, an existing complete table at that path is reused
+    work folder, and again when the source's files change. With it, an existing complete table at that path is reused
     across sessions, and a missing one is written there.
 
     The result keeps a storage-only ``ts_month`` column next to the conformed
     columns; slicing operators use it to prune partitions.
     """
-    key = (spark.sparkContext.applicationId, (table_path or tables_dir).rstrip("/"))
+    source = "" if table_path else file_state(spark, _log_path(tables_dir))
+    key = (spark.sparkContext.applicationId, (table_path or tables_dir).rstrip("/"), source)
     with _lock:
         table = None if refresh else _written.get(key)
         if table is None:

@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from leadlens.operators.growth import half_split
+from leadlens.functions.expressions import iso_text
 from leadlens.functions.expressions import money_compact, parse_event_time, round1_exact, round1_scaled
 from leadlens.operators import breakdowns, channels, enrich, forecast, growth, kpis, quality
 from leadlens.operators.slices import current_slice, filter_options, resolve_service_label
@@ -262,3 +264,20 @@ def test_country_spellings_group_by_normal_form(spark):
     ivoire = got[decomposed]
     assert (ivoire.key, ivoire.canonical, ivoire.key_rows, ivoire.spellings) == ("côte d'ivoire", "Côte d'Ivoire", 4, 3)
     assert (got["Kenya"].canonical, got["Kenya"].spellings) == ("Kenya", 1)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    # Made-up rows inside the hour that Los Angeles skips in spring.
+    times = ["2026-03-08T01:59:59", "2026-03-08T02:10:00", "2026-03-08T02:39:28", "2026-03-08T03:05:00"]
+    rows = [golden.row(k, t, country="A", revenue=10**k) for k, t in enumerate(times)]
+    found = []
+    for zone in ("UTC", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            log = golden.log(spark, rows)
+            texts = sorted(r[0] for r in log.select(iso_text("ts")).collect())
+            found.append((texts, [tuple(r) for r in half_split(log).collect()]))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1] and found[0][0] == times
+    assert found[0][1][0][-1] == 11

@@ -204,12 +204,12 @@ def test_kpi_cards_and_headlines(spark, log):
     cards = reports.kpi_cards(log, GOLDEN_RANGE, golden.spend(spark)).collect()
     assert len(cards) == 21
     by = {(c.report, c.label): c for c in cards}
-    assert by[("overview", "Total Revenue")].value_text == "$14,400"
-    assert by[("overview", "Total Revenue")].direction == "up"
-    assert by[("overview", "Top Market")].value_text == "Kenya"
-    assert by[("overview", "Avg Satisfaction")].value_text == "3.6/5"
-    assert by[("sales", "Contracts Closed")].delta_pct == pytest.approx(200)
-    assert by[("advertising", "Overall ROI")].value_text == "-47.6%"
+    assert by[("overview", "Revenue in period")].value_text == "$14,400"
+    assert by[("overview", "Revenue in period")].direction == "up"
+    assert by[("overview", "Best country")].value_text == "Kenya"
+    assert by[("overview", "Visitor rating")].value_text == "3.6/5"
+    assert by[("sales", "New contracts")].delta_pct == pytest.approx(200)
+    assert by[("advertising", "Return on budget")].value_text == "-47.6%"
     lines = {r.report: r for r in reports.headlines(log, GOLDEN_RANGE, golden.spend(spark)).collect()}
     assert set(lines) == {"overview", "sales", "marketing", "advertising", "executive", "caption"}
     assert lines["overview"].headline == "$14,400 revenue from 6 contracts"

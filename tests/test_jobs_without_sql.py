@@ -33,7 +33,7 @@ def test_kpi_cards_and_headlines_follow_the_figures(spark, tables):
     cards = jobs.kpi_cards(spark, tables).collect()
     assert len(cards) == 21
     kpi = jobs.kpi_summary(spark, tables).first()
-    revenue_cards = [c for c in cards if c.label in ("Total Revenue", "Revenue Generated", "Revenue Influenced")]
+    revenue_cards = [c for c in cards if c.label in ("Revenue in period", "Revenue won", "Revenue from leads")]
     assert all(c.value == kpi.revenue for c in revenue_cards)
     assert {r.report for r in jobs.headlines(spark, tables).collect()} == {
         "overview", "sales", "marketing", "advertising", "executive", "caption"

@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+from leadlens.sources.feed import array_elements
 from leadlens.schema import LOG_COLUMNS
 from leadlens.sources.export import export_log_json
 from leadlens.sources.json_log import append_records, bad_lines, read_log_arrays, read_log_lines
@@ -54,3 +55,11 @@ def test_append_keeps_duplicates(spark):
     both = append_records(log, more)
     assert both.count() == 15
     assert both.where("revenue IS NULL").count() == 2
+
+
+def test_array_bodies_are_split_without_one_large_value(spark):
+    # Made-up bodies: valid arrays, cut-off ones and JSON that is not strict.
+    bodies = ['[{"a": 1}, {"b": "x]"}]', " [] \n", '[{"a": 1}, {"b"', "[{'a': 1}]", '{"a": [1]}', "[1, [2, 3], null]", "[1] [2]"]
+    df = spark.createDataFrame(list(enumerate(bodies)), "k int, body string").select("k", array_elements("body").alias("e"))
+    got = {r.k: r.e for r in df.collect()}
+    assert [len(got[k]) if got[k] is not None else None for k in (0, 1, 2, 3, 4, 5)] == [2, 0, None, None, None, 3]

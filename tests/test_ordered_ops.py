@@ -10,13 +10,11 @@ import random
 from pyspark.sql import functions as F
 
 from leadlens.operators.growth import half_split
-from leadlens.operators import ordered
-from leadlens.operators.ordered import prefix_scan, top_n_by_key
+from leadlens.operators.ordered import prefix_scan, top_n_by_key, with_blocks
 from tests import golden
 
 
-def test_top_n_by_key_matches_sorting(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "SMALL_TOP_N", -1)
+def test_top_n_by_key_matches_sorting(spark):
     keys = random.Random(7).sample(range(10_000), 300)
     df = spark.createDataFrame([(k, k % 7) for k in keys], "k bigint, v int")
     for n in (0, 1, 17, 299, 300, 1000):
@@ -24,17 +22,21 @@ def test_top_n_by_key_matches_sorting(spark, monkeypatch):
         assert got == sorted(keys)[-n:] if n else got == []
 
 
-def test_top_n_with_repeated_block_key(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "SMALL_TOP_N", -1)
+def test_top_n_with_repeated_block_key(spark):
     rows = [(b, p) for b in range(20) for p in range(b % 4 + 1)]
     df = spark.createDataFrame(rows, "batch_id bigint, pos int")
     got = sorted(tuple(r) for r in top_n_by_key(df, "batch_id", 9, ["batch_id", "pos"], rows_per_block=3).collect())
     assert got == sorted(rows)[-9:]
-    monkeypatch.setattr(ordered, "SMALL_TOP_N", 10_000)
     got = sorted(tuple(r) for r in top_n_by_key(df, "batch_id", 9, ["batch_id", "pos"]).collect())
     assert got == sorted(rows)[-9:]
 
 
+def test_a_stray_key_does_not_widen_the_blocks(spark):
+    keys = [*range(2000), 10**12]
+    blocks = with_blocks(spark.createDataFrame([(k,) for k in keys], "k bigint"), "k", rows_per_block=100)
+    assert max(r["count"] for r in blocks.groupBy("_block").count().collect()) <= 110
+
+
 def test_prefix_scan_matches_running_totals(spark):
     rnd = random.Random(3)
     keys = sorted(rnd.sample(range(100_000), 500))
@@ -85,9 +87,8 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
-def test_half_split_with_many_rows_at_one_time(spark, monkeypatch):
+def test_half_split_with_many_rows_at_one_time(spark):
     # Made-up rows: most of country A shares one timestamp, so the split falls among them.
-    monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 16)
     rnd = random.Random(5)
     rows = []
     for seq in range(1, 301):
