@@ -62,12 +62,18 @@ def repeated_runs(docs: DataFrame, min_words: int = 40, stretch: int = 10) -> Da
     ``docs`` has doc_id, text_id (a hash of the text) and text.
     """
     marks = written(_fingerprints(docs, min_words, stretch), "line-fingerprints")
-    position = F.struct(*DOCUMENT, "line")
+    # Most windows occur once, so the lines around them are shuffled only after a count has dropped those.
+    shared = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("doc0"), F.count("*").alias("n")).where("n > 1")
+    shared = written(shared.select("fingerprint", "doc0"), "shared-fingerprints")
+    # Shuffled at any size, so that small tables run the plan of large ones.
+    repeated = written(marks.hint("merge").join(shared, "fingerprint"), "repeated-windows")
     # Runs keep the place with the smallest doc_id; a null doc_id comes last.
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), position.alias("at"), F.col("left").alias("left"), F.col("right").alias("right"))
-    first = marks.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
-    first = written(first.select("fingerprint", "first.at", F.col("first.left").alias("left0"), F.col("first.right").alias("right0")), "first-lines")
-    later = marks.join(first, "fingerprint").where(~position.eqNullSafe(F.col("at")))
+    in_first = F.col("doc_id").eqNullSafe(F.col("doc0"))
+    place = F.struct("text_id", "line", "left", "right")
+    first = repeated.where(in_first).groupBy("fingerprint").agg(F.min(place).alias("first"))
+    first = first.select("fingerprint", *(F.col(f"first.{c}").alias(f"{c}0") for c in ("text_id", "line", "left", "right")))
+    later = repeated.join(written(first, "first-windows"), "fingerprint")
+    later = later.where(~(in_first & F.expr("text_id = text_id0 and line = line0")))
     later = later.withColumns({"up": _equal_lines("left", "left0"), "down": _equal_lines("right", "right0")})
     top = F.when(F.col("up") > 0, F.expr("left[up - 1].line")).otherwise(F.col("line"))
     bottom = F.when(F.col("down") > 0, F.expr("right[down - 1].line")).otherwise(F.col("last"))
