@@ -14,7 +14,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.operators import breakdowns, channels, conform, enrich, forecast, growth, kpis, ordered, quality, slices, trends
+from leadlens.operators import breakdowns, channels, conform, enrich, forecast, growth, kpis, ordered, quality, slices, trends, visits
 from leadlens.params import SliceParams
 from leadlens.plans import reports, scorecards
 from leadlens.schema import (
@@ -25,6 +25,7 @@ from leadlens.schema import (
     LOG_COLUMNS,
     REQUEST_LOG,
     SERVICE_PRICES,
+    VISIT_LOG,
 )
 from leadlens.sources import export, feed
 from leadlens.sources.storage import new_run_dir, stream_dir
@@ -357,6 +358,11 @@ def revenue_forecast(spark: SparkSession, tables_dir: str, params: SliceParams =
     return forecast.revenue_forecast(_slice(spark, tables_dir, params))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """How far the revenue forecast of every past day would have missed, by days ahead."""
+    return forecast.forecast_backtest(_slice(spark, tables_dir, params))
+
+
 def forecast_summary(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """Forecast total, daily average, growth over the last actual day and an outlook word."""
     return forecast.forecast_summary(_slice(spark, tables_dir, params))
@@ -552,3 +558,20 @@ def stream_reports(
     )
     refresh.start(_log_stream(spark, tables_dir), trigger or {"availableNow": True}).awaitTermination()
     return refresh.current()
+
+
+# Visitors.
+
+
+def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.conform_log(read_table(spark, tables_dir, VISIT_LOG))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each visitor's requests in sessions, with landing page, exit page, channel and outcome."""
+    return visits.visitor_sessions(_visits(spark, tables_dir))
+
+
+def cohort_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion and revenue of leads by the month in which their network was first seen."""
+    return visits.cohort_conversion(_visits(spark, tables_dir))

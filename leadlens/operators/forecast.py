@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlens.functions.expressions import ratio
 from leadlens.operators.measures import row_count, sum0
 from leadlens.params import Gates
 
@@ -129,3 +130,29 @@ def forecast_by_country(slice_rows: DataFrame, gates: Gates = Gates()) -> DataFr
     """The forecast rule applied to each non-null country's rows alone, gates included."""
     daily = _daily(slice_rows.where(F.col("country").isNotNull()), ["country"])
     return _explode_forecast(_baseline(daily, ["country"], gates, 7), ["country"])
+
+
+def forecast_backtest(slice_rows: DataFrame, gates: Gates = Gates(), days: int = 7) -> DataFrame:
+    """Errors of the forecasts that every past day would have made, by days ahead.
+
+    Each observed day forecasts from the rows up to it alone, once those pass the gates. Only
+    forecasts for observed days count.
+    """
+    daily = _daily(slice_rows, [])
+    # The windows run over one row per calendar day, not over log rows.
+    so_far = Window.partitionBy().orderBy("day")
+    origins = daily.select(
+        F.col("day").alias("last_day"),
+        F.avg("revenue").over(so_far.rowsBetween(1 - days, 0)).alias("baseline"),
+        F.sum("rows").over(so_far).alias("seen_rows"),
+        F.count("*").over(so_far).alias("seen_days"),
+    ).where((F.col("seen_rows") >= gates.min_rows) & (F.col("seen_days") >= gates.min_days))
+    ahead = origins.select("last_day", F.posexplode(_forecast_values()).alias("p", "forecast"))
+    ahead = ahead.select((F.col("p") + 1).alias("i"), F.date_add("last_day", F.col("p") + 1).alias("day"), "forecast")
+    errors = ahead.join(daily, "day").withColumn("error", F.col("forecast") - F.col("revenue"))
+    return errors.groupBy("i").agg(
+        F.count("*").alias("forecasts"),
+        F.avg("error").alias("mean_error"),
+        F.avg(F.abs("error")).alias("mean_abs_error"),
+        ratio(F.sum(F.abs("error")), F.sum("revenue"), 100.0).alias("abs_error_pct"),
+    )

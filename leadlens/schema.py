@@ -57,6 +57,7 @@ CHANNEL_SPEND = "channel_spend"
 IP_PREFIXES = "ip_prefixes"
 LEAD_OWNERS = "lead_owners"
 REQUEST_LOG = "request_log"
+VISIT_LOG = "visit_log"
 FEED_BATCHES = "feed_batches"
 
 FEED_SCHEMA = T.StructType(

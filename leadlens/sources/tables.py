@@ -29,6 +29,7 @@ from leadlens.schema import (
     RAW_LOG_SCHEMA,
     REQUEST_LOG,
     SERVICE_PRICES,
+    VISIT_LOG,
 )
 from leadlens.sources.storage import file_state, new_run_dir, path_exists
 
@@ -47,7 +48,7 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table by name, under its declared schema when it has one."""
     reader = spark.read
-    if name == REQUEST_LOG:
+    if name in (REQUEST_LOG, VISIT_LOG):
         reader = reader.schema(RAW_LOG_SCHEMA)
     elif name == FEED_BATCHES:
         reader = reader.schema(FEED_SCHEMA)

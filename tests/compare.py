@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = [
     "request_log",
+    "visit_log",
     "feed_batches",
     "service_prices",
     "channel_spend",
