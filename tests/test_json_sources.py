@@ -9,7 +9,7 @@ import tempfile
 from leadlens.sources.feed import array_elements
 from leadlens.schema import LOG_COLUMNS
 from leadlens.sources.export import export_log_json
-from leadlens.sources.json_log import append_records, bad_lines, read_log_arrays, read_log_lines
+from leadlens.sources.json_log import append_records, bad_lines, load_log_files, read_log_arrays, read_log_lines
 from tests import golden
 
 
@@ -63,3 +63,22 @@ def test_array_bodies_are_split_without_one_large_value(spark):
     df = spark.createDataFrame(list(enumerate(bodies)), "k int, body string").select("k", array_elements("body").alias("e"))
     got = {r.k: r.e for r in df.collect()}
     assert [len(got[k]) if got[k] is not None else None for k in (0, 1, 2, 3, 4, 5)] == [2, 0, None, None, None, 3]
+
+
+def test_log_files_of_both_layouts(spark, tmp_path):
+    # Made-up files: lines with one cut off, an array over several lines, a broken array and an empty file.
+    files = {
+        "a b.json": '{"seq": 1, "country": "Kenya", "revenue": 5}\n\n[{"seq": 7\n{"country": "Nigeria", "seq": "2"}\n',
+        "c.json": ' \n[{"seq": 3, "more": [1]},\n {"seq": 4, "timestamp": "2024-02-05T10:00:00"}]\n',
+        "deep/d.json": '[{"seq": 5}, {"seq": 6',
+        "e.json": "",
+    }
+    (tmp_path / "in" / "deep").mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text)
+    rows = load_log_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).orderBy("seq").collect()
+    assert [(r.seq, r.country, r.revenue, r.ts is None) for r in rows] == [
+        (1, "Kenya", 5, True), (2, "Nigeria", 0, True), (3, None, 0, True), (4, None, 0, False)
+    ]
+    broken = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert sorted((r.file.rsplit("/", 1)[1], r.value) for r in broken) == [("a%20b.json", '[{"seq": 7'), ("d.json", None)]
