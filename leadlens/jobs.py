@@ -15,7 +15,9 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import breakdowns, channels, conform, enrich, forecast, growth, kpis, ordered, quality, slices, trends, visits
+from leadlens.operators.measures import rollup
 from leadlens.params import SliceParams
+from leadlens.plans import chart_labels as labels
 from leadlens.plans import reports, scorecards
 from leadlens.schema import (
     CHANNEL_SPEND,
@@ -560,6 +562,17 @@ def stream_reports(
     return refresh.current()
 
 
+# Chart texts.
+
+
+def chart_labels(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """Every value label of the bar charts and forecast figures, as text beside the value."""
+    rows = _slice(spark, tables_dir, params)
+    path = new_run_dir(spark, "chart_rollup")
+    rollup(rows).write.parquet(path)
+    return labels.chart_labels(spark.read.parquet(path), rows, _dim(spark, tables_dir, CHANNEL_SPEND))
+
+
 # Visitors.
 
 

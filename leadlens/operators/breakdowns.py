@@ -52,11 +52,16 @@ def revenue_by_industry(slice_rows: DataFrame) -> DataFrame:
     return by_sector.select("industry_sector", "revenue", ratio("revenue", total, 100.0).alias("share_pct"))
 
 
-def revenue_by_service(slice_rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Revenue and deals per requested path, named by its display name or else its label."""
-    by_service = slice_rows.groupBy("request").agg(
+def revenue_by_request(slice_rows: DataFrame) -> DataFrame:
+    """Revenue and deals per requested path."""
+    return slice_rows.groupBy("request").agg(
         sum0("revenue").alias("revenue"), sum0("converted_to_contract").alias("deals")
     )
+
+
+def revenue_by_service(slice_rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Revenue and deals per requested path, named by its display name or else its label."""
+    by_service = revenue_by_request(slice_rows)
     named = by_service.join(prices.select("request", "display_name"), "request", "left")
     return named.select(
         "request",

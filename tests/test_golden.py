@@ -8,8 +8,10 @@ import pytest
 
 from leadlens.operators import breakdowns, channels, forecast, growth, kpis, trends
 from leadlens.operators.slices import current_slice, previous_slice
+from leadlens.operators.measures import rollup
 from leadlens.params import SliceParams
 from leadlens.plans import reports
+from leadlens.plans.chart_labels import chart_labels
 from tests import golden
 from tests.golden import GOLDEN_RANGE
 
@@ -224,3 +226,19 @@ def test_report_datasets_are_written(spark, log, tmp_path):
     growth_rows = spark.read.parquet(str(tmp_path / "growth_by_country")).collect()
     assert [tuple(r) for r in growth_rows] == [("Kenya", -7.1)]
     assert spark.read.parquet(str(tmp_path / "forecast_with_history")).count() == 16
+
+
+def test_chart_labels(spark, cur):
+    rows = chart_labels(rollup(cur), cur, golden.spend(spark)).collect()
+    texts = {(r.chart, r.subject): r.label for r in rows}
+    assert len(texts) == len(rows) == 3 + 3 + 6 + 5 + 5 + 5 + 1 + 3
+    assert texts["requests_by_country", "Kenya"] == "5"
+    assert texts["top_countries_by_revenue", "Kenya"] == "$8.1k"
+    assert texts["revenue_by_service", "/scheduleconsultation.php"] == "$1.6k"
+    assert texts["revenue_by_channel", "direct"] == "$800"
+    assert texts["roi_by_channel", "google_ads"] == "-58%"
+    assert texts["cost_per_lead", "linkedin"] == "$4750"
+    assert texts["growth_by_country", "Kenya"] == "-7.1%"
+    assert texts["forecast_summary", "total"] == "$10.6k"
+    assert texts["forecast_summary", "daily_average"] == "$1.5k"
+    assert texts["forecast_summary", "growth_pct"] == "+84.0%"
