@@ -2,7 +2,8 @@
 
 A gear rolling hash over the bytes decides where chunks end. The decision depends on the last
 16 bytes only, so an insertion moves the cuts around it and no others, and equal passages fall
-into equal chunks wherever they stand. Chunks are compared by digest.
+into equal chunks wherever they stand. Windows of neighbouring chunks are compared by digest, so a
+passage goes only if an earlier text has it in one piece, not for common phrases in a row.
 """
 
 from __future__ import annotations
@@ -46,11 +47,22 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
-def _chunks(data: np.ndarray) -> tuple[list[int], list[int]]:
-    """Ends and digests of the chunks."""
-    ends, view = chunk_ends(data).tolist(), memoryview(data.tobytes())
+def _windows(data: np.ndarray, min_bytes: int) -> tuple[list[int], list[int], list[int]]:
+    """Starts, ends and digests of the shortest runs of chunks that have ``min_bytes``, in order of start.
+
+    There is one from every chunk onwards and one from every chunk backwards. Together they cover
+    each longer run, and two texts that share a run share all windows inside it.
+    """
+    bounds = np.concatenate(([0], chunk_ends(data)))
+    at = np.arange(len(bounds))
+    onwards = np.searchsorted(bounds, bounds + min_bytes)
+    backwards = np.searchsorted(bounds, bounds - min_bytes, "right") - 1
+    first = np.concatenate((at[onwards < len(at)], backwards[backwards >= 0]))
+    last = np.concatenate((onwards[onwards < len(at)], at[backwards >= 0]))
+    first, last = np.divmod(np.unique(first * len(at) + last), len(at))
+    starts, ends, view = bounds[first].tolist(), bounds[last].tolist(), memoryview(data.tobytes())
     digest = xxhash.xxh3_64_intdigest
-    return ends, [digest(view[a:b]) - (1 << 63) for a, b in zip([0, *ends], ends)]
+    return starts, ends, [digest(view[a:b]) - (1 << 63) for a, b in zip(starts, ends)]
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
@@ -60,10 +72,10 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch, k, data[a:b]
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct chunk digests of every text."""
+def _digests(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The distinct window digests of every text."""
     for batch in slices(batches):
-        found = [np.unique(np.array(_chunks(data)[1], np.int64)) for _, _, data in _texts(iter([batch]))]
+        found = [np.unique(np.array(_windows(data, min_bytes)[2], np.int64)) for _, _, data in _texts(iter([batch]))]
         owner = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(owner)], ["digest", "doc_id"])
 
@@ -74,16 +86,17 @@ def _without_repeats(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Itera
         for _, k, data in _texts(iter([batch])):
             doc = batch.column("doc_id")[k].as_py()
             earlier = {r["digest"]: r["first"] for r in batch.column("earlier")[k].as_py() or ()}
-            spans, start = [], 0
-            for end, digest in zip(*_chunks(data)):
+            spans, places = [], {}
+            for start, end, digest in zip(*_windows(data, min_bytes)):
                 if (first := earlier.get(digest)) is None:
-                    earlier[digest] = doc  # from here on, a repeat within the text
-                elif spans and spans[-1][1] == start:
-                    spans[-1] = (spans[-1][0], end, spans[-1][2] | {first})
+                    if places.setdefault(digest, end) > start:  # the first place in the text, or one that overlaps it
+                        continue
+                    first = doc
+                if spans and spans[-1][1] >= start:
+                    spans[-1][1] = max(spans[-1][1], end)
+                    spans[-1][2].add(first)
                 else:
-                    spans.append((start, end, {first}))
-                start = end
-            spans = [s for s in spans if s[1] - s[0] >= min_bytes]
+                    spans.append([start, end, {first}])
             if spans:
                 letters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
                 cut = np.zeros(len(data), bool)
@@ -103,22 +116,22 @@ def without_repeated_chunks(docs: DataFrame, min_bytes: int = 96) -> DataFrame:
     """The documents that repeat an earlier passage: doc_id, the text without it, and repeats.
 
     ``repeats`` lists each removed passage: start and length in characters of the whole text, and the
-    documents that have its chunks first. A passage counts from ``min_bytes`` of neighbouring
-    repeated chunks on. The document with the smallest doc_id keeps a chunk; within a text, the
-    first place does. Documents without repeats are not returned.
+    documents that have its parts first. Every part has ``min_bytes`` at least and stands in one piece in one
+    of them. The document with the smallest doc_id keeps a part; within a text, the first place
+    does. Documents without repeats are not returned.
 
-    A copy of a whole document is returned with an empty text. Null and empty texts have no chunks,
+    A copy of a whole document is returned with an empty text. Null and empty texts have no parts,
     and rows with a null doc_id, which no order can place, are left out. Repeated rows count as one
     document, and each is returned. Only doc_id and text are used.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    chunks = texts.mapInArrow(_digests, "digest bigint, doc_id bigint")
-    shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = written(shared.where("first < last").select("digest", "first"), "shared-chunks")
-    later = chunks.join(shared, "digest").where("doc_id > first")
+    windows = texts.mapInArrow(lambda b: _digests(b, min_bytes), "digest bigint, doc_id bigint")
+    shared = windows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = written(shared.where("first < last").select("digest", "first"), "shared-windows")
+    later = windows.join(shared, "digest").where("doc_id > first")
     earlier = later.groupBy("doc_id").agg(F.collect_set(F.struct("digest", "first")).alias("earlier"))
     # The texts are shuffled at any size, so that small tables run the plan of large ones.
-    joined = texts.hint("merge").join(written(earlier, "earlier-chunks"), "doc_id", "left")
+    joined = texts.hint("merge").join(written(earlier, "earlier-windows"), "doc_id", "left")
     schema = "doc_id bigint, text string, repeats array<struct<start: int, length: int, first_doc_ids: array<bigint>>>"
     return joined.select("doc_id", "text", "earlier").mapInArrow(lambda b: _without_repeats(b, min_bytes), schema)
 

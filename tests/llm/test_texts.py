@@ -77,6 +77,20 @@ def test_repeated_chunks(spark):
     assert np.diff(chunk_ends(data), prepend=0).max() <= 260 and chunk_ends(data)[-1] == len(data)
 
 
+def test_common_phrases_in_a_row_are_no_repeat(spark):
+    pick = random.Random(9)
+    text = lambda n: "".join("".join(pick.choices("abcdefghij", k=6)) + " " for _ in range(n))
+    sample = text(90)
+    end = int(chunk_ends(np.frombuffer(sample.encode(), np.uint8))[9])
+    ending = sample[end - 32 : end]  # a chunk ends behind it wherever it stands
+    phrases = [text(4) + ending for _ in range(8)]  # with the ending before it, each is short of 96 bytes
+    rows = [(i, text(9) + ending + p + text(9)) for i, p in enumerate(phrases)]
+    rows += [(50, text(9) + ending + "".join(phrases)), (60, text(9) + ending + "".join(phrases[2:6]))]
+    got = {r.doc_id: r for r in without_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect() if r.repeats}
+    assert set(got) == {60} and 50 in got[60].repeats[0].first_doc_ids
+    assert len(got[60].text) <= len(rows[-1][1]) - len("".join(phrases[2:6]))
+
+
 def test_toxicity_of_held_out_documents(spark):
     pick = random.Random(3)
     word = lambda: "".join(pick.choices("aeioubdgklmnprst", k=pick.randint(2, 9)))
