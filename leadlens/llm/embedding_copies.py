@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.components import connected_components
+from leadlens.llm.components import connected_components, smallest_reached
 from leadlens.llm.tables import read, written
 from leadlens.llm.text_arrays import mix
 
@@ -78,18 +78,6 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(owner)], ["bucket", "first_id"])
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest index that each of n nodes reaches over the links (a, b)."""
-    root = np.arange(n)
-    while True:
-        before = root.copy()
-        np.minimum.at(root, a, root[b])
-        np.minimum.at(root, b, root[a])
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     """For each vector of one tile: how many vectors it links with, and one that it is connected to.
 
@@ -104,7 +92,7 @@ def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
         a, b = np.nonzero(np.triu(x @ x.T >= threshold, 1))
         if tile.column("i")[0].as_py() != tile.column("j")[0].as_py():
             a, b = a[block[a] != block[b]], b[block[a] != block[b]]
-        root = _roots(len(rows), a, b)
+        root = smallest_reached(len(rows), a, b)
         keys = bucket_keys(x, label)
         shared = (keys[a][:, :, None] == keys[b][:, None, :]).any(2)
         here = np.where(shared, keys[a], np.iinfo(np.int64).max).min(1, initial=np.iinfo(np.int64).max) == bucket

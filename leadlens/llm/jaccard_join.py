@@ -3,7 +3,7 @@
 Two sets that differ in at most D elements agree on at least one of D + 1 parts of the hash
 range. So the sets are cut into parts, and only sets that share a whole part are compared. The
 comparison runs in tiles of sets of similar size: hashed bitmaps first give an upper bound of the
-overlap from bit counts, and the pairs that pass are intersected as sorted arrays.
+overlap from bit counts, and the items that the sets of all pairs that pass have in common are counted.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.components import connected_components
+from leadlens.llm.components import connected_components, smallest_reached
 from leadlens.llm.tables import read, written
 from leadlens.llm.text_arrays import Words, mix, sequence_hashes, slices
 
@@ -29,6 +29,8 @@ BITMAP_WORDS = 32
 #: Parts shared by so few sets are looked at pair by pair.
 FEW_SETS = 16
 SKETCH_WORDS = 32
+#: So many items are counted in one matrix product.
+PRODUCT_ITEMS = 1 << 13
 _BAND_STARTS = [1]
 while _BAND_STARTS[-1] < 1 << 40:
     _BAND_STARTS.append(max(_BAND_STARTS[-1] + 1, _BAND_STARTS[-1] * 3 // 2))
@@ -154,40 +156,63 @@ def _block(rows: pa.Table, width: int) -> pa.Table:
     expected = rows.column("set_id").to_pylist()
     sets = [(k, items) for k, items in enumerate(_sets(texts, width)) if _set_id(items) == expected[k]]  # else another text of the same doc_id
     items = pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64()))
-    block = pa.table({"doc_id": rows.column("doc_id").take(pa.array([k for k, _ in sets], pa.int64())), "items": items})
+    block = rows.select(["doc_id", "copies"]).take(pa.array([k for k, _ in sets], pa.int64())).append_column("items", items).combine_chunks()
     out = pa.BufferOutputStream()
     with pa.ipc.new_stream(out, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_table(block)
     return rows.slice(0, 1).select(["near", "band", "block", "blocks"]).append_column("sets", pa.array([out.getvalue().to_pybytes()], pa.binary()))
 
 
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many items each two of the sets have in common."""
+    items, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(items)
+    _, column, n = np.unique(items[order], return_inverse=True, return_counts=True)
+    shared = n > 1
+    owner, column = owner[order][shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    out = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(shared.sum()), PRODUCT_ITEMS):
+        a, b = np.searchsorted(column, [start, start + PRODUCT_ITEMS])
+        has = np.zeros((len(sets), PRODUCT_ITEMS), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        out += (has @ has.T).astype(np.int64)
+    return out
+
+
 def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Links that connect the sets of one or two blocks as all their links do, without the redundant ones.
+    """For each set of one or two blocks: how many documents it links with, and one that it is connected to.
 
     A set lacks at least as many items of another as its bitmap has bits that the other's has
-    not. So n minus that count bounds the overlap from above.
+    not. So n minus that count bounds the overlap from above. All pairs that pass are verified. Two
+    sets may share several bands; they count in the band of the smaller one.
     """
     blocks = [pa.ipc.open_stream(b).read_all() for b in tile.column("sets").to_pylist()]
-    docs = np.concatenate([b.column("doc_id").to_numpy() for b in blocks])
+    docs, copies = (np.concatenate([b.column(c).to_numpy() for b in blocks]) for c in ("doc_id", "copies"))
     side = np.repeat(np.arange(len(blocks)), [b.num_rows for b in blocks])
+    within = tile.column("i")[0].as_py() == tile.column("j")[0].as_py()
     sets = [s.values.to_numpy().view(np.uint64) for b in blocks for s in b.column("items")]
     sizes, bits = np.array([len(s) for s in sets], np.int64), _bitmaps(sets)
-    label = np.arange(len(sets))
+    here = np.searchsorted(_BANDS, sizes, "right") - 1 == tile.column("band")[0].as_py()
     num, den = threshold.numerator, threshold.denominator
-    found: list[tuple[int, int]] = []
+    passed = np.zeros((len(sets), len(sets)), bool)
     for x in range(len(sets) - 1):
         rest = np.arange(x + 1, len(sets))
-        rest = rest[(label[rest] != label[x]) & ((side[rest] != side[x]) | (len(blocks) == 1))]
+        rest = rest[np.where(sizes[rest] < sizes[x], here[rest], here[x]) & ((side[rest] != side[x]) | within)]
         only_x = np.bitwise_count(bits[x] & ~bits[rest]).sum(1, dtype=np.int64)
         only_y = np.bitwise_count(~bits[x] & bits[rest]).sum(1, dtype=np.int64)
         most = np.minimum(sizes[x] - only_x, sizes[rest] - only_y)
-        for y in rest[den * most >= num * (sizes[x] + sizes[rest] - most)].tolist():
-            if label[x] != label[y]:
-                both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                if den * both >= num * (sizes[x] + sizes[y] - both):
-                    found.append((docs[x], docs[y]))
-                    label[label == label[y]] = label[x]
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+        passed[x, rest[den * most >= num * (sizes[x] + sizes[rest] - most)]] = True
+    links, root = np.zeros(len(sets), np.int64), np.arange(len(sets))
+    if passed.any():
+        some = np.flatnonzero(passed.any(0) | passed.any(1))
+        both = np.zeros(passed.shape, np.int64)
+        both[np.ix_(some, some)] = _overlaps([sets[k] for k in some])
+        a, b = np.nonzero(passed & (den * both >= num * (sizes[:, None] + sizes - both)))
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        root = smallest_reached(len(sets), a, b)
+    keep = links > 0
+    return pa.table({"doc_id": docs[keep], "links": links[keep], "reached": docs[root][keep]})
 
 
 def _near_groups(texts: DataFrame, profile: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -215,14 +240,14 @@ def _near_groups(texts: DataFrame, profile: DataFrame, width: int, threshold: Fr
 
 
 def _links(texts: DataFrame, profile: DataFrame, firsts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Verified links between the first documents of different sets, as many as connect what all
-    links connect.
+    """(doc_id, links, reached) of the first documents of different sets: parts of the number of documents with
+    other sets that each links with, and documents that it is connected to.
 
     The sets of one group and band are dealt to blocks of bounded size, and every pair of blocks
     makes a tile.
     """
-    near = firsts.join(_near_groups(texts, profile, width, threshold), "doc_id").select("doc_id", "near", "set_id", "n_shingles")
-    schema = "doc_id bigint, near bigint, set_id bigint, n_shingles bigint, band bigint"
+    near = firsts.join(_near_groups(texts, profile, width, threshold), "doc_id").select("doc_id", "near", "set_id", "n_shingles", "copies")
+    schema = "doc_id bigint, near bigint, set_id bigint, n_shingles bigint, copies bigint, band bigint"
     near = written(near.mapInArrow(lambda b: _in_bands(b, threshold), schema), "near-sets")
     blocks = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_ITEMS)).cast("int")
     blocks = near.groupBy("near", "band").agg(blocks.alias("blocks"), F.count("*").alias("sets")).where("sets > 1")
@@ -230,35 +255,39 @@ def _links(texts: DataFrame, profile: DataFrame, firsts: DataFrame, width: int,
     packed = texts.mapInArrow(_packed, "doc_id bigint, packed binary")
     # The texts are shuffled at any size, so that small tables run the plan of large ones.
     members = packed.hint("merge").join(written(placed, "placed-sets"), "doc_id")
-    members = members.select("near", "band", "block", "blocks", "doc_id", "set_id", "packed").groupBy("near", "band", "block")
+    members = members.select("near", "band", "block", "blocks", "doc_id", "set_id", "copies", "packed").groupBy("near", "band", "block")
     packs = members.applyInArrow(lambda t: _block(t, width), "near bigint, band bigint, block int, blocks int, sets binary")
     tiles = packs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = tiles.select("near", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "sets")
-    return tiles.groupBy("near", "band", "i", "j").applyInArrow(lambda t: _tile_links(t, threshold), "a bigint, b bigint")
+    return tiles.groupBy("near", "band", "i", "j").applyInArrow(lambda t: _tile_links(t, threshold), "doc_id bigint, links bigint, reached bigint")
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row for each document: doc_id, n_shingles and component_id.
+    """One row for each document: doc_id, n_shingles, n_links and component_id.
 
     Words are lower-cased (A-Z) runs without white space; a document's set holds its distinct runs
     of ``width`` words, or all its words as one run if it has fewer. Documents link when the
-    Jaccard similarity of their sets reaches ``threshold``, and ``component_id`` is the smallest
-    doc_id that links reach. All links count: there is no limit on partners or group sizes.
+    Jaccard similarity of their sets reaches ``threshold``. ``n_links`` counts the other documents linked
+    directly, exact copies included, and ``component_id`` is the smallest doc_id that links reach. All links count: there is no limit on partners or group sizes.
 
     A document that is null, empty or blank has an empty set and links with nothing. Rows with a null
-    doc_id cannot be named in a link: they are returned with a null component_id. Repeated rows
-    are returned as often as they come. Of the input's columns only doc_id and text are used.
+    doc_id cannot be named in a link: they are returned with a null component_id and no links. A
+    repeated row is returned as often as it comes and counts as one more document. Of the input's columns only doc_id and text are used.
     """
     threshold_ = Fraction(str(threshold))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     profile = written(texts.mapInArrow(lambda b: _profile(b, width), "doc_id bigint, n_shingles bigint, set_id bigint, sketch array<bigint>"), "shingle-sets")
     named = profile.where("n_shingles > 0 and doc_id is not null")
-    firsts = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    links = _links(texts.where("doc_id is not null"), profile, firsts, width, threshold_)
-    reached = connected_components(links).toDF("doc_id", "component_id")
-    ids = firsts.join(reached, "doc_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
-    own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
-    return profile.join(written(ids, "set-components"), "set_id", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    firsts = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
+    links = written(_links(texts.where("doc_id is not null"), profile, firsts, width, threshold_), "set-links")
+    reached = connected_components(links.select("doc_id", "reached")).toDF("doc_id", "component_id")
+    ids = firsts.join(reached, "doc_id", "left").join(links.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    ids = ids.select("set_id", n_links.alias("n_links"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    links_any = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    own = F.when(links_any, F.col("component_id")).otherwise(F.col("doc_id"))
+    rows = profile.join(written(ids, "set-components"), "set_id", "left")
+    return rows.select("doc_id", "n_shingles", F.when(links_any, F.col("n_links")).otherwise(0).alias("n_links"), own.alias("component_id"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,28 @@ def test_jaccard_components(spark, width, num, den):
     assert len({a for a, _ in links}) > 10
 
 
+def test_every_link_of_a_large_group_counts(spark):
+    pick = random.Random(6)
+    base = [f"w{k}" for k in range(150)]
+    rows = []
+    for i in range(300):
+        words = list(base[: pick.choice([150, 150, 140, 128])])
+        for _ in range(pick.randint(0, 4)):
+            words[pick.randrange(len(words))] = f"x{pick.randrange(500)}"
+        rows.append((i, " ".join(words)))
+    rows += [(900, rows[7][1]), (901, rows[7][1]), (902, "one two"), (903, None), (None, rows[7][1])]
+    grams = {i: {tuple(w[k : k + 3]) for k in range(len(w) - 2)} or {tuple(w)} for i, t in rows if t and i is not None for w in [t.split()]}
+    links = [(a, b) for a in grams for b in grams if a < b and 10 * len(grams[a] & grams[b]) >= 9 * len(grams[a] | grams[b])]
+    want = dict.fromkeys((r[0] for r in rows), 0)
+    for a, b in links:
+        want[a] += 1
+        want[b] += 1
+    got = jaccard_components(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 0.9).collect()
+    assert len(links) > 5000 and {r.doc_id: r.n_links for r in got} == want
+    reached = smallest_reached(grams, links)
+    assert all(r.component_id == reached.get(r.doc_id, r.doc_id) for r in got)
+
+
 def test_embedding_components(spark):
     pick = random.Random(4)
     base = [[pick.gauss(0, 1) for _ in range(24)] for _ in range(40)]
