@@ -39,8 +39,9 @@ def _rotated(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
 
 def bucket_keys(x: np.ndarray, label: int) -> np.ndarray:
     """The bucket keys of the rows of ``x``: one row of TABLES * (CORNERS + 1) numbers each."""
-    width = 1 << max(1, (x.shape[1] - 1).bit_length())
-    x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
+    length = x.shape[1]
+    width = 1 << max(1, (length - 1).bit_length())
+    x = np.pad(x, ((0, 0), (0, width - length)))
     random = np.random.default_rng(width)
     out = []
     for table in range(TABLES):
@@ -50,7 +51,7 @@ def bucket_keys(x: np.ndarray, label: int) -> np.ndarray:
             best = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :2]
             corners.append(best * 2 + (np.take_along_axis(turned, best, 1) < 0))
         for second in range(-1, CORNERS):
-            key = np.full(len(x), (label & 0xFFFFFFFF) << 16 | table, np.uint64)
+            key = np.full(len(x), (label & 0xFFFFFFFF) << 32 | length << 2 | table, np.uint64)
             for k, corner in enumerate(corners):
                 key = mix(key + corner[:, int(k == second)].astype(np.uint64) + np.uint64(1))
             out.append(key.view(np.int64))
@@ -87,17 +88,16 @@ def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     bucket, label = tile.column("bucket")[0].as_py(), tile.column("label")[0].as_py()
     rows = _unit_rows(tile.column("embedding"))
     links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    if len({len(r) for r in rows}) == 1:
-        x = np.stack(rows)
-        a, b = np.nonzero(np.triu(x @ x.T >= threshold, 1))
-        if tile.column("i")[0].as_py() != tile.column("j")[0].as_py():
-            a, b = a[block[a] != block[b]], b[block[a] != block[b]]
-        root = smallest_reached(len(rows), a, b)
-        keys = bucket_keys(x, label)
-        shared = (keys[a][:, :, None] == keys[b][:, None, :]).any(2)
-        here = np.where(shared, keys[a], np.iinfo(np.int64).max).min(1, initial=np.iinfo(np.int64).max) == bucket
-        np.add.at(links, a[here], size[b[here]])
-        np.add.at(links, b[here], size[a[here]])
+    x = np.stack(rows)
+    a, b = np.nonzero(np.triu(x @ x.T >= threshold, 1))
+    if tile.column("i")[0].as_py() != tile.column("j")[0].as_py():
+        a, b = a[block[a] != block[b]], b[block[a] != block[b]]
+    root = smallest_reached(len(rows), a, b)
+    keys = bucket_keys(x, label)
+    shared = (keys[a][:, :, None] == keys[b][:, None, :]).any(2)
+    here = np.where(shared, keys[a], np.iinfo(np.int64).max).min(1, initial=np.iinfo(np.int64).max) == bucket
+    np.add.at(links, a[here], size[b[here]])
+    np.add.at(links, b[here], size[a[here]])
     keep = (links > 0) | (root != np.arange(len(rows)))
     return pa.table({"first_id": first[keep], "links": links[keep], "reached": first[root][keep]})
 
@@ -129,7 +129,8 @@ def embedding_components(vectors: DataFrame, threshold: float = 0.98) -> DataFra
     placed = entries.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("first_id"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other", "blocks")
-    tiles = classes.join(written(placed, "placed-vectors"), "first_id").groupBy("bucket", "i", "j")
+    tiles = classes.join(written(placed, "placed-vectors"), "first_id").withColumn("length", F.size("embedding"))
+    tiles = tiles.groupBy("bucket", "label", "length", "i", "j")
     links = written(tiles.applyInArrow(lambda t: _tile_links(t, threshold), "first_id bigint, links bigint, reached bigint"), "vector-links")
     reached = connected_components(links.select("first_id", "reached")).toDF("first_id", "component_id")
     found = classes.join(links.groupBy("first_id").agg(F.sum("links").alias("links")), "first_id", "left").join(reached, "first_id", "left")

@@ -100,6 +100,15 @@ def test_embedding_components(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_a_shorter_vector_takes_no_links_away(spark):
+    pick = random.Random(7)
+    base = [pick.gauss(0, 1) for _ in range(24)]
+    rows = [(i, [x + pick.gauss(0, 0.001) for x in base], 1) for i in range(30)]
+    rows += [(50, rows[0][1][:23], 1), (51, rows[1][1][:23], 1)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_components(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    assert got == {i: (29, 0) for i in range(30)} | {50: (1, 50), 51: (1, 50)}
+
+
 def test_empty_tables(spark):
     assert jaccard_components(spark.createDataFrame([], SCHEMA)).count() == 0
     assert embedding_components(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
