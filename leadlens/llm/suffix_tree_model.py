@@ -28,6 +28,7 @@ CLASSES = 1 << CLASS_BITS
 LEAST_GAIN = 2.0  # natural log units by which a context must beat its parent
 PARENT_WEIGHT = 4.0  # counts that the parent's distribution stands for, for each different next class
 TASK_BYTES = 24 << 20  # text whose words one task counts
+WORDS_AT_ONCE = 1 << 19
 HEAVY_PART = 256  # contexts before more than this part of all words are counted apart
 PACKED = "part int, texts binary, learned binary, sizes binary, words binary, copies binary"
 
@@ -108,7 +109,7 @@ def _unpacked(table: pa.Table, kind: np.dtype) -> tuple[np.ndarray, ...]:
     join = lambda name, dtype: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
     sizes = join("sizes", np.uint32)
     texts = join("texts", np.int64)
-    return texts, np.repeat(np.arange(len(texts)), sizes), np.repeat(join("learned", np.uint8), sizes).astype(bool), join("words", kind), join("copies", np.uint32)
+    return texts, np.repeat(np.arange(len(texts), dtype=np.int32), sizes), np.repeat(join("learned", np.uint8), sizes).astype(bool), join("words", kind), join("copies", np.uint32)
 
 
 def _word_counts(table: pa.Table) -> pa.Table:
@@ -139,11 +140,8 @@ def _word_counts(table: pa.Table) -> pa.Table:
     )
 
 
-def _class_logs(table: pa.Table, root: np.ndarray, heavy: list[HeavyContexts], least_gain: float, parent_weight: float) -> pa.Table:
-    """For each text, the log of the probabilities of its classes, over the contexts of one part."""
-    texts, text, learned, windows, _ = _unpacked(table, np.uint64)
-    order = np.argsort(windows)
-    windows, text, learned = windows[order], text[order], learned[order]
+def _chances(windows: np.ndarray, learned: np.ndarray, root: np.ndarray, heavy: list[HeavyContexts], least_gain: float, parent_weight: float) -> np.ndarray:
+    """The probability of each window's last class, from sorted windows that hold whole subtrees."""
     following = windows & np.uint64(CLASSES - 1)
     chance, alive = root[following.astype(np.int64)], np.ones(len(windows), bool)
     for length in range(1, LONGEST + 1):
@@ -169,7 +167,24 @@ def _class_logs(table: pa.Table, root: np.ndarray, heavy: list[HeavyContexts], l
         gain = np.bincount(node, learned * np.log(refined / chance))
         alive &= (is_heavy | (gain >= least_gain))[node]
         chance = np.where(alive, refined, chance)
-    return pa.table({"row": texts, "class_log": np.bincount(text, np.log10(chance), len(texts))})
+    return chance
+
+
+def _class_logs(table: pa.Table, *model) -> pa.Table:
+    """For each text, the log of the probabilities of its classes, over the contexts of one part."""
+    texts, text, learned, windows, _ = _unpacked(table, np.uint64)
+    order = np.argsort(windows)
+    windows, text, learned = windows[order], text[order], learned[order]
+    del order
+    # Subtrees are independent, so a few at a time are in memory.
+    latest = windows >> np.uint64(CLASS_BITS * LONGEST)
+    sums, start = np.zeros(len(texts)), 0
+    while start < len(windows):
+        end = np.searchsorted(latest, latest[min(start + WORDS_AT_ONCE, len(latest)) - 1], "right")
+        logs = np.log10(_chances(windows[start:end], learned[start:end], *model))
+        sums += np.bincount(text[start:end], logs, len(texts))
+        start = end
+    return pa.table({"row": texts, "class_log": sums})
 
 
 def _heavy_contexts(texts: DataFrame, tokens: int, by_class: np.ndarray) -> list[HeavyContexts]:
