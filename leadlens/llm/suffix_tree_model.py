@@ -28,9 +28,9 @@ CLASSES = 1 << CLASS_BITS
 LEAST_GAIN = 2.0  # natural log units by which a context must beat its parent
 PARENT_WEIGHT = 4.0  # counts that the parent's distribution stands for, for each different next class
 TASK_BYTES = 24 << 20  # text whose words one task counts
-WORDS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 18
 HEAVY_PART = 256  # contexts before more than this part of all words are counted apart
-PACKED = "part int, texts binary, learned binary, sizes binary, words binary, copies binary"
+PACKED = "part int, block bigint, texts binary, learned binary, sizes binary, words binary, copies binary"
 
 
 class HeavyContexts(NamedTuple):
@@ -43,6 +43,20 @@ class HeavyContexts(NamedTuple):
     counts: np.ndarray
 
 
+COUNTED = {"n_tokens": np.uint64, "n_known": np.uint64, "ends": np.uint64, "counts_log": np.float64, "share_log": np.float64}
+SCORED = {"class_log": np.float64}
+
+
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` in one binary value between each two bounds."""
+    bounds = (bounds * values[:1].nbytes if len(values) else bounds * 0).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(table: pa.Table, name: str, kind: type | np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
 def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values are among the sorted keys, and where."""
     at = np.searchsorted(keys, wanted)
@@ -87,35 +101,52 @@ def _packed(part: np.ndarray, text: np.ndarray, batch: pa.RecordBatch, words: np
     first = changes(part[starts])
     runs, cuts = np.append(first, len(starts)), np.append(starts[first], len(part))
 
-    def binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        bounds = (bounds * values[:1].nbytes if len(values) else bounds * 0).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values))])
-
     keys, learned = batch.column("row").to_numpy(), batch.column("learn").to_numpy(zero_copy_only=False).astype(np.uint8)
     owner = text[starts]
     columns = [
         pa.array(part[starts[first]].astype(np.int32)),
-        binary(keys[owner], runs),
-        binary(learned[owner], runs),
-        binary(np.diff(np.append(starts, len(part))).astype(np.uint32), runs),
-        binary(words[order], cuts),
-        binary(copies[order] if len(copies) else copies, cuts),
+        pa.array(np.full(len(first), keys[0] if len(keys) else 0)),
+        _binary(keys[owner], runs),
+        _binary(learned[owner], runs),
+        _binary(np.diff(np.append(starts, len(part))).astype(np.uint32), runs),
+        _binary(words[order], cuts),
+        _binary(copies[order] if len(copies) else copies, cuts),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["part", "texts", "learned", "sizes", "words", "copies"])
+    return pa.RecordBatch.from_arrays(columns, ["part", "block", "texts", "learned", "sizes", "words", "copies"])
 
 
 def _unpacked(table: pa.Table, kind: np.dtype) -> tuple[np.ndarray, ...]:
     """The texts of one part; for each word its text's place and whether it is learned; the words and their copies."""
-    join = lambda name, dtype: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
-    sizes = join("sizes", np.uint32)
-    texts = join("texts", np.int64)
-    return texts, np.repeat(np.arange(len(texts), dtype=np.int32), sizes), np.repeat(join("learned", np.uint8), sizes).astype(bool), join("words", kind), join("copies", np.uint32)
+    sizes = _joined(table, "sizes", np.uint32)
+    texts = _joined(table, "texts", np.int64)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    return texts, text, np.repeat(_joined(table, "learned", np.uint8), sizes).astype(bool), _joined(table, "words", kind), _joined(table, "copies", np.uint32)
+
+
+def _answers(table: pa.Table, figures: dict[str, type], values: list[np.ndarray]) -> pa.Table:
+    """The figures of a part's texts, in one row for each block of texts that sent words."""
+    bounds = np.cumsum([0, *(len(t) // 8 for t in table.column("texts").to_pylist())])
+    columns = {name: _binary(v.astype(kind), bounds) for (name, kind), v in zip(figures.items(), values)}
+    return pa.table({"block": table.column("block"), "texts": table.column("texts"), **columns})
+
+
+def _summed(table: pa.Table, figures: dict[str, type]) -> pa.Table:
+    """The sums of each text's figures over all parts, for the texts of one block."""
+    texts, text = np.unique(_joined(table, "texts", np.int64), return_inverse=True)
+    return pa.table({"row": texts, **{name: np.bincount(text, _joined(table, name, kind), len(texts)) for name, kind in figures.items()}})
+
+
+def _text_sums(answers: DataFrame, figures: dict[str, type]) -> DataFrame:
+    """One row for each different text with its figures."""
+    schema = ", ".join(["row bigint", *(f"{name} double" for name in figures)])
+    by_block = answers.groupBy("block").applyInArrow(lambda t: _summed(t, figures), schema)
+    return by_block.groupBy("row").agg(*(F.sum(name).alias(name) for name in figures))
 
 
 def _word_counts(table: pa.Table) -> pa.Table:
     """For each text: its tokens, known ones, ends, and the logs of their counts and of their shares in their classes.
 
-    Rows without a text hold the figures of one class instead: all tokens, learned tokens and different learned ones.
+    The row without a block holds figures of classes instead: all tokens, learned tokens and different learned ones.
     """
     texts, text, learned, short, copies = _unpacked(table, np.dtype((np.uint8, 6)))
     numbers = np.zeros((len(short), 8), np.uint8)
@@ -129,15 +160,9 @@ def _word_counts(table: pa.Table) -> pa.Table:
     per_text = lambda values: np.bincount(text, copies * values[word], len(texts))
     sums = [per_text(np.ones(len(words))), per_text(count > 0), per_text(words == 0)]
     logs = [per_text(np.log10(count + 0.5)), per_text(np.log10((count + 0.5) / mass[kind]))]
-    whole = [np.concatenate([a, b]).astype(np.int64) for a, b in zip(sums, (tokens, learned_tokens, different))]
-    return pa.table(
-        {
-            "row": pa.array(np.concatenate([texts, np.zeros(len(kinds), np.int64)]), mask=np.arange(len(texts) + len(kinds)) >= len(texts)),
-            "kind": np.concatenate([np.full(len(texts), -1), kinds]).astype(np.int32),
-            **dict(zip(("n_tokens", "n_known", "ends"), whole)),
-            **{name: np.concatenate([v, np.zeros(len(kinds))]) for name, v in zip(("counts_log", "share_log"), logs)},
-        }
-    )
+    classes = {name: _binary(v.astype(t), np.array([0, len(v)])) for (name, t), v in zip(COUNTED.items(), (tokens, learned_tokens, different))}
+    classes = pa.table({"block": pa.array([None], pa.int64()), "texts": _binary(kinds.astype(np.int64), np.array([0, len(kinds)])), **classes})
+    return pa.concat_tables([_answers(table, COUNTED, sums + logs), classes], promote_options="default")
 
 
 def _chances(windows: np.ndarray, learned: np.ndarray, root: np.ndarray, heavy: list[HeavyContexts], least_gain: float, parent_weight: float) -> np.ndarray:
@@ -184,7 +209,7 @@ def _class_logs(table: pa.Table, *model) -> pa.Table:
         logs = np.log10(_chances(windows[start:end], learned[start:end], *model))
         sums += np.bincount(text[start:end], logs, len(texts))
         start = end
-    return pa.table({"row": texts, "class_log": sums})
+    return _answers(table, SCORED, [sums])
 
 
 def _heavy_contexts(texts: DataFrame, tokens: int, by_class: np.ndarray) -> list[HeavyContexts]:
@@ -244,13 +269,12 @@ def score_texts(docs: DataFrame, learn: str, least_gain: float = LEAST_GAIN, par
             short = numbers.view(np.uint8).reshape(-1, 8)[:, :6]
             yield _packed(_classes(numbers) % np.uint64(parts), keys >> np.uint64(48), batch, short, copies.astype(np.uint32))
 
-    schema = "row bigint, kind int, n_tokens bigint, n_known bigint, ends bigint, counts_log double, share_log double"
+    schema = ", ".join(["block bigint", "texts binary", *(f"{name} binary" for name in COUNTED)])
     counted = written(texts.mapInArrow(words, PACKED).groupBy("part").applyInArrow(_word_counts, schema), "word-counts")
-    figures = counted.where("row is null").select("kind", "n_tokens", "n_known", "ends").toArrow()
-    kind = figures.column("kind").to_numpy()
+    classes = counted.where("block is null").toArrow()
     by_class, learned, different = np.zeros((3, CLASSES))
     for total, name in ((by_class, "n_tokens"), (learned, "n_known"), (different, "ends")):
-        total[kind] = figures.column(name).to_numpy()
+        total[_joined(classes, "texts", np.int64)] = _joined(classes, name, np.uint64)
     root = learned + 0.5 * different + 0.5
     root /= root.sum()
     heavy = _heavy_contexts(texts, int(by_class.sum()), by_class)
@@ -267,9 +291,10 @@ def score_texts(docs: DataFrame, learn: str, least_gain: float = LEAST_GAIN, par
             part = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
             yield _packed(part, text, batch, windows, np.zeros(0, np.uint32))
 
-    logs = texts.mapInArrow(contexts, PACKED).groupBy("part").applyInArrow(lambda t: _class_logs(t, root, heavy, least_gain, parent_weight), "row bigint, class_log double")
-    logs = written(logs.groupBy("row").agg(F.sum("class_log").alias("class_log")), "class-logs")
-    sums = counted.where("row is not null").groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "ends", "counts_log", "share_log")))
+    model = (root, heavy, least_gain, parent_weight)
+    logs = texts.mapInArrow(contexts, PACKED).groupBy("part").applyInArrow(lambda t: _class_logs(t, *model), "block bigint, texts binary, class_log binary")
+    logs = written(_text_sums(logs, SCORED), "class-logs")
+    sums = _text_sums(counted.where("block is not null"), COUNTED)
     n, v = int(learned.sum()), int(different.sum())
     each = lambda c: F.col(c) / F.col("ends")  # equal rows have one sum
     found = rows.select("doc_id", "row", (~F.col("learn")).alias("held_out")).join(sums, "row").join(logs, "row")
