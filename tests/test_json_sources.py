@@ -6,9 +6,9 @@ import json
 import os
 import tempfile
 
-from leadlens.sources.feed import array_elements
-from leadlens.schema import LOG_COLUMNS
+from leadlens.schema import FEED_SCHEMA, LOG_COLUMNS
 from leadlens.sources.export import export_log_json
+from leadlens.sources.feed import array_elements, increment_records, parse_bodies, quarantine, snapshot_records
 from leadlens.sources.json_log import append_records, bad_lines, load_log_files, read_log_arrays, read_log_lines
 from tests import golden
 
@@ -57,21 +57,37 @@ def test_append_keeps_duplicates(spark):
     assert both.where("revenue IS NULL").count() == 2
 
 
+# Made-up bodies: valid ones, cut-off ones, JSON that is not strict, and text after the end.
+BODIES = {
+    '[{"a": 1}, {"b": "x]"}]': 2, " [] \n": 0, "[1, [2, 3], null]": 3, '[{"a": 1}, {"b"': None, "[{'a': 1}]": None, '{"a": [1]}': None,
+    "[1] [2]": None, "[1] trailing": None, "[1] trailing ]": None, "[1]] x": None, "[1]} x": None, '[1], "b": [2]': None, "[1], [2]": None, "[1],": None,
+}
+
+
 def test_array_bodies_are_split_without_one_large_value(spark):
-    # Made-up bodies: valid arrays, cut-off ones and JSON that is not strict.
-    bodies = ['[{"a": 1}, {"b": "x]"}]', " [] \n", '[{"a": 1}, {"b"', "[{'a': 1}]", '{"a": [1]}', "[1, [2, 3], null]", "[1] [2]"]
-    df = spark.createDataFrame(list(enumerate(bodies)), "k int, body string").select("k", array_elements("body").alias("e"))
-    got = {r.k: r.e for r in df.collect()}
-    assert [len(got[k]) if got[k] is not None else None for k in (0, 1, 2, 3, 4, 5)] == [2, 0, None, None, None, 3]
+    df = spark.createDataFrame([(b,) for b in BODIES], "body string").select("body", array_elements("body").alias("e"))
+    assert {r.body: r.e if r.e is None else len(r.e) for r in df.collect()} == BODIES
+
+
+def test_text_after_the_end_of_a_body_is_quarantined(spark):
+    record = '{"country": "Kenya"}'
+    tails = ["", " ", " junk", "} junk", ", " + record, ', "b": 1', "]", "\0"]
+    rows = [(i, None, "increment", record + t) for i, t in enumerate(tails)]
+    rows += [(10 + i, None, "snapshot", f"[{record}]" + t) for i, t in enumerate([*tails, " trailing ]"])]
+    parsed = parse_bodies(spark.createDataFrame(rows, FEED_SCHEMA))
+    assert sorted(r.batch_id for r in increment_records(parsed.where("kind = 'increment'")).collect()) == [0, 1]
+    assert sorted(r.batch_id for r in snapshot_records(parsed.where("kind = 'snapshot'")).collect()) == [10, 11]
+    assert sorted(r.batch_id for r in quarantine(parsed).collect()) == [*range(2, 8), *range(12, 19)]
 
 
 def test_log_files_of_both_layouts(spark, tmp_path):
     # Made-up files: lines with one cut off, an array over several lines, a broken array and an empty file.
     files = {
-        "a b.json": '{"seq": 1, "country": "Kenya", "revenue": 5}\n\n[{"seq": 7\n{"country": "Nigeria", "seq": "2"}\n',
+        "a b.json": '{"seq": 1, "country": "Kenya", "revenue": 5}\n\n[{"seq": 7\n{"country": "Nigeria", "seq": "2"}\n{"seq": 8} {"seq": 9}\n',
         "c.json": ' \n[{"seq": 3, "more": [1]},\n {"seq": 4, "timestamp": "2024-02-05T10:00:00"}]\n',
         "deep/d.json": '[{"seq": 5}, {"seq": 6',
         "e.json": "",
+        "f.json": '[{"seq": 10}] [{"seq": 11}]',
     }
     (tmp_path / "in" / "deep").mkdir(parents=True)
     for name, text in files.items():
@@ -80,5 +96,7 @@ def test_log_files_of_both_layouts(spark, tmp_path):
     assert [(r.seq, r.country, r.revenue, r.ts is None) for r in rows] == [
         (1, "Kenya", 5, True), (2, "Nigeria", 0, True), (3, None, 0, True), (4, None, 0, False)
     ]
-    broken = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
-    assert sorted((r.file.rsplit("/", 1)[1], r.value) for r in broken) == [("a%20b.json", '[{"seq": 7'), ("d.json", None)]
+    broken = spark.read.parquet(str(tmp_path / "out" / "quarantine")).orderBy("file", "value").collect()
+    assert [(r.file.rsplit("/", 1)[1], r.value) for r in broken] == [
+        ("a%20b.json", '[{"seq": 7'), ("a%20b.json", '{"seq": 8} {"seq": 9}'), ("d.json", None), ("f.json", None)
+    ]
