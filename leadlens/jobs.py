@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from leadlens.operators import breakdowns, channels, conform, enrich, forecast,
 from leadlens.operators.measures import rollup
 from leadlens.params import SliceParams
 from leadlens.plans import chart_labels as labels
+from leadlens.plans import report_cube as cube
 from leadlens.plans import reports, scorecards
 from leadlens.schema import (
     CHANNEL_SPEND,
@@ -40,8 +42,18 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conformed_log(spark, tables_dir)
 
 
+def _chosen(spark: SparkSession, tables_dir: str, params: SliceParams) -> SliceParams:
+    """The parameters with the path of the service that their label names."""
+    if params.service_label is None:
+        return params
+    found = slices.resolve_service_label(_log(spark, tables_dir), params.service_label).first()
+    if found is None:
+        raise ValueError(f"no service in the log has the label {params.service_label!r}")
+    return replace(params, service=found.path, service_label=None)
+
+
 def _slice(spark: SparkSession, tables_dir: str, params: SliceParams) -> DataFrame:
-    return slices.current_slice(_log(spark, tables_dir), params)
+    return slices.current_slice(_log(spark, tables_dir), _chosen(spark, tables_dir, params))
 
 
 def _dim(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -169,6 +181,7 @@ def current_slice(spark: SparkSession, tables_dir: str, params: SliceParams = DE
 
 def previous_period_slice(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """Conformed rows of the equally long period just before the report range."""
+    params = _chosen(spark, tables_dir, params)
     return slices.previous_slice(_log(spark, tables_dir), params).select(*LOG_COLUMNS)
 
 
@@ -187,11 +200,13 @@ def net_roi(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT)
 
 def period_comparison(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """Current revenue and contracts against the previous period, with changes and directions."""
+    params = _chosen(spark, tables_dir, params)
     return kpis.period_comparison(_log(spark, tables_dir), params)
 
 
 def like_for_like_comparison(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """Period comparison whose previous period also applies the country and service filters."""
+    params = _chosen(spark, tables_dir, params)
     return kpis.period_comparison(_log(spark, tables_dir), params, like_for_like=True)
 
 
@@ -200,6 +215,14 @@ def top_market(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAU
     return kpis.top_market(_slice(spark, tables_dir, params))
 
 
+def report_cube(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The reports' headline figures for every choice of country and service at once, and for all."""
+    log = _log(spark, tables_dir)
+    path = new_run_dir(spark, "cube_rollup")
+    rollup(reports.both_periods(log, params)).write.parquet(path)
+    return cube.report_cube(spark.read.parquet(path), slices.service_paths(log), _dim(spark, tables_dir, CHANNEL_SPEND), params)
+
+
 def kpi_grid_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPIs for every country and month at once, with the change from the month before."""
     return kpis.kpi_grid_country_month(_log(spark, tables_dir))
@@ -407,6 +430,7 @@ def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, tables_dir: str, report: str, params: SliceParams) -> DataFrame:
+    params = _chosen(spark, tables_dir, params)
     return reports.run_report(
         report,
         _log(spark, tables_dir),
@@ -444,21 +468,25 @@ def executive_report(spark: SparkSession, tables_dir: str, params: SliceParams =
 
 def alerts(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """The threshold alerts that fire for the report parameters."""
+    params = _chosen(spark, tables_dir, params)
     return reports.alerts(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def kpi_cards(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """The KPI cards of all five reports as rows."""
+    params = _chosen(spark, tables_dir, params)
     return reports.kpi_cards(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def headlines(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """A headline and subtitle per report and the range caption."""
+    params = _chosen(spark, tables_dir, params)
     return reports.headlines(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def target_attainment(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """Report targets evaluated: each value, its threshold and whether it is met."""
+    params = _chosen(spark, tables_dir, params)
     return reports.target_attainment(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
@@ -532,6 +560,7 @@ def stream_kpi_refresh(
     spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT, trigger: dict | None = None
 ) -> DataFrame:
     """The filtered KPI summary kept current from the log stream."""
+    params = _chosen(spark, tables_dir, params)
     from leadlens.streaming.log_stream import KpiRefresh
 
     refresh = _sink(
@@ -545,6 +574,7 @@ def stream_reports(
     spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT, trigger: dict | None = None
 ) -> DataFrame:
     """Every report recomputed from the log stream; returns the newest report figures."""
+    params = _chosen(spark, tables_dir, params)
     from leadlens.streaming.log_stream import ReportRefresh
 
     refresh = _sink(

@@ -90,6 +90,12 @@ def filter_options(log: DataFrame) -> DataFrame:
     return countries.unionByName(services)
 
 
+def service_paths(log: DataFrame) -> DataFrame:
+    """Every service label with the path that it selects: the least of those that carry it."""
+    paths = log.select("request").distinct()
+    return paths.groupBy(service_label("request").alias("label")).agg(F.min("request").alias("path"))
+
+
 def resolve_service_label(log: DataFrame, label: str) -> DataFrame:
     """The least service path whose label equals ``label`` exactly; no row when none does."""
     paths = log.select("request").distinct().where(service_label("request") == F.lit(label))

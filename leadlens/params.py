@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 def _as_date(value: dt.date | str) -> dt.date:
@@ -16,15 +16,19 @@ class SliceParams:
 
     ``start`` and ``end`` are calendar dates of the event time, both inclusive.
     ``country`` and ``service`` (a request path) filter by exact equality when
-    given; ``None`` means no filter.
+    given; ``None`` means no filter. ``service_label`` chooses the service by the
+    display label that ``filter_options`` lists; jobs look up its path in the log.
     """
 
     start: dt.date = dt.date(2026, 1, 1)
     end: dt.date = dt.date(2026, 3, 31)
     country: str | None = None
     service: str | None = None
+    service_label: str | None = None
 
     def __post_init__(self) -> None:
+        if self.service is not None and self.service_label is not None:
+            raise ValueError("give either a service path or a service label, not both")
         object.__setattr__(self, "start", _as_date(self.start))
         object.__setattr__(self, "end", _as_date(self.end))
 
@@ -43,7 +47,7 @@ class SliceParams:
         earliest = dt.date.min.toordinal()
         start = dt.date.fromordinal(max(earliest, self.start.toordinal() - n))
         end = dt.date.fromordinal(max(earliest, self.start.toordinal() - 1))
-        return SliceParams(start, end, self.country, self.service)
+        return replace(self, start=start, end=end)
 
 
 @dataclass(frozen=True)
