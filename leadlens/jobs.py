@@ -15,7 +15,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.operators import breakdowns, channels, conform, enrich, forecast, growth, kpis, ordered, quality, slices, trends, visits
+from leadlens.operators import attribution, breakdowns, channels, conform, enrich, forecast, growth, kpis, ordered, quality, slices, trends, visits
 from leadlens.operators.measures import rollup
 from leadlens.params import SliceParams
 from leadlens.plans import chart_labels as labels
@@ -618,3 +618,10 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion and revenue of leads by the month in which their network was first seen."""
     return visits.cohort_conversion(_visits(spark, tables_dir))
+
+
+def channel_attribution(
+    spark: SparkSession, tables_dir: str, window: dt.timedelta = dt.timedelta(days=30)
+) -> DataFrame:
+    """Contract revenue credited to the channels that brought the visitor before, against their spend."""
+    return attribution.channel_attribution(_visits(spark, tables_dir), _dim(spark, tables_dir, CHANNEL_SPEND), window)
