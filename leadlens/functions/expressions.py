@@ -1,7 +1,7 @@
 """Column expressions shared by the operators.
 
-Everything here builds native Spark ``Column`` expressions, so it runs inside
-whole-stage code generation on the executors; nothing is a Python UDF.
+Everything here but ``normal_form`` builds native Spark ``Column`` expressions, so it runs inside
+whole-stage code generation on the executors.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # An ISO-8601 local date-time: YYYY-MM-DDTHH:MM:SS with an optional fraction of
 # one to six digits and nothing around it (\z: no trailing line break either).
@@ -162,3 +163,17 @@ def delta_text(change: str | Column) -> Column:
 def first_octets(ip: str | Column) -> Column:
     """The first two dot-separated fields of an address joined by '.': '10.21' for '10.21.7.7'."""
     return F.substring_index(_col(ip), ".", 2)
+
+
+def normal_form(text: str | Column) -> Column:
+    """Text in composed Unicode form (NFC), without surrounding white space, in lower case.
+
+    Spark has no Unicode normaliser, so this runs in vectorised Python: apply it to distinct values, not to log rows.
+    """
+
+    def normalise(values):
+        import unicodedata
+
+        return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
+
+    return F.pandas_udf(normalise, T.StringType())(_col(text))

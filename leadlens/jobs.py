@@ -15,7 +15,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.operators import attribution, breakdowns, channels, conform, enrich, forecast, growth, kpis, ordered, quality, slices, trends, visits
+from leadlens.operators import attribution, breakdowns, channels, conform, enrich, forecast, growth, kpis, ordered, quality, repair, slices, trends, visits
 from leadlens.operators.measures import rollup
 from leadlens.params import SliceParams
 from leadlens.plans import chart_labels as labels
@@ -81,6 +81,7 @@ def clamp_future(
 def audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule violation counts of the raw log, written as a validation table and read back."""
     result = quality.audit_log(
+        _log(spark, tables_dir),
         raw_log(spark, tables_dir),
         _dim(spark, tables_dir, SERVICE_PRICES),
         _dim(spark, tables_dir, CHANNEL_SPEND),
@@ -91,6 +92,24 @@ def audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def repair_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with known country and channel names and prices for missing revenue, written as a table.
+
+    Records without a valid time go to a quarantine table next to it, as received.
+    """
+    received = _log(spark, tables_dir)
+    path = new_run_dir(spark, "repaired_log")
+    conform.as_received(received.where("ts is null")).write.parquet(f"{path}/quarantine")
+    prefixes = _dim(spark, tables_dir, IP_PREFIXES)
+    # The names are written first, so that the planner knows how small they are.
+    repair.listed_names(received, "country", prefixes).write.parquet(f"{path}/countries")
+    channel_names = repair.listed_names(received, "marketing_source", _dim(spark, tables_dir, CHANNEL_SPEND), dashes=True)
+    channel_names.write.parquet(f"{path}/channels")
+    names = (spark.read.parquet(f"{path}/{kind}") for kind in ("countries", "channels"))
+    repair.repair_log(received, *names, prefixes, _dim(spark, tables_dir, SERVICE_PRICES)).write.parquet(f"{path}/log")
+    return spark.read.parquet(f"{path}/log")
+
+
 def country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw country spellings grouped by normal form (case, spaces, Unicode), with a canonical name each."""
     return quality.country_spellings(_log(spark, tables_dir))
@@ -607,7 +626,7 @@ def chart_labels(spark: SparkSession, tables_dir: str, params: SliceParams = DEF
 
 
 def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conform.conform_log(read_table(spark, tables_dir, VISIT_LOG))
+    return conformed_log(spark, tables_dir, VISIT_LOG)
 
 
 def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

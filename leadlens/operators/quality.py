@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from leadlens.functions.expressions import first_octets, ntz_literal, parse_event_time
+from leadlens.functions.expressions import first_octets, normal_form, ntz_literal
 
 # Industry sectors the producer is allowed to send.
 KNOWN_SECTORS = (
@@ -47,7 +46,8 @@ RULES = [
 
 
 def audit_log(
-    raw: DataFrame,
+    received: DataFrame,
+    deliveries: DataFrame,
     prices: DataFrame,
     spend: DataFrame,
     prefixes: DataFrame,
@@ -56,14 +56,12 @@ def audit_log(
 ) -> DataFrame:
     """One row per rule with the number of records that break it (0 when none do).
 
-    Copies are dropped by grouping on every column, and the same aggregate
-    counts them, so the raw log is scanned once.
+    ``received`` is the conformed log with what ``conform.received_log`` adds. ``deliveries`` is the raw log; only its
+    rows are counted, which Parquet answers from its file footers.
     """
-    records = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     countries = prefixes.select(F.col("country").alias("_known_country")).distinct()
     rows = (
-        records.withColumn("_ts", parse_event_time("timestamp"))
-        .join(prices.select("request", F.col("price").alias("_price")), "request", "left")
+        received.join(prices.select("request", F.col("price").alias("_price")), "request", "left")
         .join(
             spend.select(F.col("marketing_source"), F.lit(True).alias("_known_channel")),
             "marketing_source",
@@ -80,8 +78,8 @@ def audit_log(
     flags = ["converted_to_contract", "webinar_registration", "whitepaper_download"]
     expected_revenue = F.coalesce(F.col("_price"), F.lit(0)) * F.col("converted_to_contract")
     checks = {
-        "invalid_timestamp": F.col("_ts").isNull(),
-        "future_timestamp": F.col("_ts") > ntz_literal(as_of),
+        "invalid_timestamp": F.col("ts").isNull(),
+        "future_timestamp": F.col("ts") > ntz_literal(as_of),
         "bad_status": F.col("status_code") != 200,
         "unknown_country": F.col("_known_country").isNull(),
         "unknown_service": F.col("_price").isNull(),
@@ -92,8 +90,8 @@ def audit_log(
         "bad_flag": F.exists(
             F.array(*[F.col(f) for f in flags]), lambda v: v.isNull() | ~v.isin(0, 1)
         ),
-        "revenue_missing": F.col("revenue").isNull(),
-        "revenue_mismatch": F.col("revenue").isNotNull() & (F.col("revenue") != expected_revenue),
+        "revenue_missing": F.col("revenue_missing"),
+        "revenue_mismatch": ~F.col("revenue_missing") & (F.col("revenue") != expected_revenue),
         "misplaced_engagement": ((F.col("webinar_registration") == 1) & (F.col("request") != "/webinar.php"))
         | ((F.col("whitepaper_download") == 1) & (F.col("request") != "/whitepaper.php")),
         "ip_country_mismatch": F.col("ip_address").isNull()
@@ -103,26 +101,14 @@ def audit_log(
     }
     counts = rows.agg(
         F.count(F.lit(1)).alias("_records"),
-        F.sum("_copies").alias("_raw_rows"),
         *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks.items()],
     )
     counts = counts.withColumn(
-        "repeated_delivery", F.coalesce(F.col("_raw_rows") - F.col("_records"), F.lit(0)).cast("bigint")
+        "repeated_delivery", deliveries.select(F.count(F.lit(1))).scalar() - F.col("_records")
     )
     return counts.unpivot([], RULES, "rule", "violations")
 
 
-def _nfc(c: str) -> Column:
-    """NFC form of a text column, computed in vectorised Python batches."""
-
-    def normalise(values):
-        import unicodedata
-
-        return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
-
-    return F.pandas_udf(normalise, T.StringType())(F.col(c))
-
-
 def country_spellings(log: DataFrame) -> DataFrame:
     """Raw country spellings grouped by their normal form.
 
@@ -135,7 +121,7 @@ def country_spellings(log: DataFrame) -> DataFrame:
     only, after the log has been reduced to one row per spelling.
     """
     spellings = log.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("rows"))
-    keyed = spellings.withColumn("key", F.lower(F.trim(_nfc("country"))))
+    keyed = spellings.withColumn("key", normal_form("country"))
     per_key = Window.partitionBy("key")
     return keyed.select(
         "key",

@@ -39,6 +39,10 @@ CONFORMED_SCHEMA = T.StructType(
 )
 LOG_COLUMNS = CONFORMED_SCHEMA.fieldNames()
 
+# What conforming changes, kept next to the conformed columns: the text of a time that
+# cannot be read, and whether the revenue was missing.
+RECEIVED_FIELDS = [T.StructField("sent_time", T.StringType()), T.StructField("revenue_missing", T.BooleanType())]
+
 # Storage-only partition column of the written conformed log ("YYYY-MM" of ts).
 MONTH_PARTITION = "ts_month"
 

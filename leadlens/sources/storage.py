@@ -60,11 +60,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def file_state(spark: SparkSession, path: str) -> str:
-    """Names, sizes and times of a file, or of the files of a folder, as one digest."""
+def file_states(spark: SparkSession, path: str) -> dict[str, str]:
+    """The paths of a file, or of the files of a folder, by their names, sizes and times."""
     fs, hpath = _fs(spark, path)
-    found = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath))
-    return hashlib.sha256(repr(found).encode()).hexdigest()
+    found = [f for f in fs.listStatus(hpath) if not f.getPath().getName().startswith(("_", "."))]
+    return {f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}": f.getPath().toString() for f in found}
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,23 +1,25 @@
 """Reading the input tables, and the written conformed log that every report reads.
 
 The tables live as ``<name>.parquet`` in one folder. The conformed log is
-built once per session and folder, written as Parquet partitioned by event
-month and sorted by event time inside each file, and then read back: reports
-reuse the de-duplicated rows instead of repeating the shuffle, date ranges
-prune whole months and skip row groups by their ``ts`` statistics, and the
-written table cuts the lineage so a lost executor never replays the raw scan.
+written as Parquet partitioned by event month and sorted by event time inside
+each file, and then read back: reports reuse the de-duplicated rows instead of
+repeating the shuffle, date ranges prune whole months and skip row groups by
+their ``ts`` statistics, and the written table cuts the lineage so a lost
+executor never replays the raw scan. Later sessions find the written table
+again and add only what new source files bring.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlens.functions.expressions import month_of
-from leadlens.operators.conform import conform_log
+from leadlens.operators.conform import received_log
 from leadlens.schema import (
     CHANNEL_SPEND,
     CONFORMED_SCHEMA,
@@ -27,11 +29,12 @@ from leadlens.schema import (
     LEAD_OWNERS,
     MONTH_PARTITION,
     RAW_LOG_SCHEMA,
+    RECEIVED_FIELDS,
     REQUEST_LOG,
     SERVICE_PRICES,
     VISIT_LOG,
 )
-from leadlens.sources.storage import file_state, new_run_dir, path_exists
+from leadlens.sources.storage import file_states, path_exists, stream_dir
 
 DIMENSION_SCHEMAS = {
     SERVICE_PRICES: "request string, price bigint, display_name string",
@@ -73,43 +76,60 @@ def write_conformed(conformed: DataFrame, path: str) -> None:
     )
 
 
-def read_conformed(spark: SparkSession, path: str) -> DataFrame:
-    """A written conformed log, with its storage-only month column for pruning."""
-    schema = T.StructType(CONFORMED_SCHEMA.fields + [T.StructField(MONTH_PARTITION, T.StringType())])
-    return spark.read.schema(schema).parquet(path)
+def read_conformed(spark: SparkSession, folder: str, parts: list[str]) -> DataFrame:
+    """The given parts of a written conformed log, with its storage-only month column for pruning."""
+    stored = [T.StructField(name, T.StringType()) for name in ("part", MONTH_PARTITION)]
+    schema = T.StructType(CONFORMED_SCHEMA.fields + RECEIVED_FIELDS + stored)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/{part}" for part in parts)).drop("part")
 
 
-def _log_path(tables_dir: str) -> str:
-    return table_path(tables_dir, REQUEST_LOG)
+MOST_PARTS = 20
+_VERSION = "files array<string>, parts array<string>"
 
 
-_written: dict[tuple[str, str, str], DataFrame] = {}
+def _conformed_parts(spark: SparkSession, folder: str, files: dict[str, str]) -> list[str]:
+    """The folders that hold the conformed rows of the source files, written as far as they are missing.
+
+    ``folder``/versions lists which source files each set of parts covers. Where files have only been added, they
+    become one more part, without records that came before. If files have changed or gone, or the parts
+    have become many, the log is written anew.
+    """
+    versions = f"{folder}/versions"
+    known = spark.read.schema(_VERSION).json(versions).collect() if path_exists(spark, versions) else []
+    covered = max((v for v in known if set(v.files) <= files.keys()), key=lambda v: len(v.files), default=None)
+    if covered and len(covered.files) == len(files):
+        return covered.parts
+    parts, done = (covered.parts, covered.files) if covered and len(covered.parts) < MOST_PARTS else ([], [])
+    new = [path for state, path in files.items() if state not in done]
+    rows = received_log(spark.read.schema(RAW_LOG_SCHEMA).parquet(*new))
+    if parts:
+        rows = rows.join(read_conformed(spark, folder, parts).select("seq"), "seq", "left_anti")
+    part = f"part={uuid.uuid4().hex[:12]}"
+    write_conformed(rows, f"{folder}/{part}")
+    spark.createDataFrame([(list(files), [*parts, part])], _VERSION).coalesce(1).write.mode("append").json(versions)
+    return [*parts, part]
+
+
+_written: dict[tuple[str, str], tuple[set[str], DataFrame]] = {}
 _lock = threading.Lock()
 
 
-def conformed_log(
-    spark: SparkSession, tables_dir: str, table_path: str | None = None, refresh: bool = False
-) -> DataFrame:
-    """The conformed log of a tables folder, written once and read back.
+def conformed_log(spark: SparkSession, tables_dir: str, name: str = REQUEST_LOG) -> DataFrame:
+    """The conformed log of a tables folder, written under the work folder and read back.
 
-    Without ``table_path`` the table is written once per session under the
-    work folder, and again when the source's files change. With it, an existing complete table at that path is reused
-    across sessions, and a missing one is written there.
+    Sessions with the same ``spark.checkpoint.dir`` share the written table. It follows the source's files.
 
-    The result keeps a storage-only ``ts_month`` column next to the conformed
-    columns; slicing operators use it to prune partitions.
+    The result keeps storage-only columns next to the conformed ones: ``ts_month``, by which slicing operators
+    prune partitions, and what ``conform.received_log`` adds.
     """
-    source = "" if table_path else file_state(spark, _log_path(tables_dir))
-    key = (spark.sparkContext.applicationId, (table_path or tables_dir).rstrip("/"), source)
+    source = table_path(tables_dir, name)
+    files = file_states(spark, source)
+    folder = stream_dir(spark, f"conformed_{name}", source)
+    key = (spark.sparkContext.applicationId, folder)
     with _lock:
-        table = None if refresh else _written.get(key)
-        if table is None:
-            path = table_path or new_run_dir(spark, "conformed_log")
-            if not (table_path and path_exists(spark, f"{path}/_SUCCESS")):
-                write_conformed(conform_log(raw_log(spark, tables_dir)), path)
-            table = read_conformed(spark, path)
-            _written[key] = table
-    return table
+        if key not in _written or _written[key][0] != files.keys():
+            _written[key] = set(files), read_conformed(spark, folder, _conformed_parts(spark, folder, files))
+        return _written[key][1]
 
 
 def dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

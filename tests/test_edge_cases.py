@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from leadlens.operators.conform import received_log
 from leadlens.operators.growth import half_split
 from leadlens.functions.expressions import iso_text
 from leadlens.functions.expressions import money_compact, parse_event_time, round1_exact, round1_scaled
@@ -126,6 +127,7 @@ def test_loose_input(spark):
     assert got[2].revenue == 0 and got[2].ts == dt.datetime(2024, 2, 10, 10, 0, 0, 123456)
     assert got[3].ts is None
     audit = {r.rule: r.violations for r in quality.audit_log(
+        received_log(raw),
         raw, golden.prices(spark), golden.spend(spark), golden.prefixes(spark)).collect()}
     assert audit["invalid_timestamp"] == 1
     assert audit["repeated_delivery"] == 1
