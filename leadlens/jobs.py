@@ -15,7 +15,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.operators import attribution, breakdowns, channels, conform, enrich, forecast, growth, kpis, ordered, quality, repair, slices, trends, visits
+from leadlens.operators import attribution, breakdowns, channels, conform, enrich, forecast, growth, kpis, ordered, quality, repair, scoring, slices, trends, visits
 from leadlens.operators.measures import rollup
 from leadlens.params import SliceParams
 from leadlens.plans import chart_labels as labels
@@ -644,3 +644,8 @@ def channel_attribution(
 ) -> DataFrame:
     """Contract revenue credited to the channels that brought the visitor before, against their spend."""
     return attribution.channel_attribution(_visits(spark, tables_dir), _dim(spark, tables_dir, CHANNEL_SPEND), window)
+
+
+def lead_scoring(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+    """Each later lead's probability of becoming a contract, learned from the leads before the cutoff."""
+    return scoring.lead_scoring(_visits(spark, tables_dir), cutoff)
