@@ -3,15 +3,10 @@
 The halves are split by row count in (ts, seq) order: the first half holds
 floor(n/2) rows, so an odd row goes to the second half. A plain window over a
 country's rows would put the whole country, possibly a third of the log, into
-one task. Instead the split point is found by refinement over aggregates:
-
-1. rows per (country, day) and running counts over days find the day holding
-   row floor(n/2);
-2. within that day only, rows per second find the second holding it;
-3. only the rows of that one second are numbered by (ts, seq).
-
-Each step reads a table bounded by the calendar (days, seconds of one day) or
-by one second of traffic, never by a country's total rows.
+one task. Instead the split point is found step by step: by day, by second, by
+exact time and block of arrivals, and by arrival. Each step counts the rows of
+the part that holds the split, and writes that part's finer bounds as a small table. The
+planner sees its size and broadcasts it, so log rows are counted where they are read.
 """
 
 from __future__ import annotations
@@ -23,79 +18,42 @@ from leadlens.functions.expressions import round1_scaled
 from leadlens.operators.measures import sum0
 from leadlens.params import Gates
 from leadlens.schema import MONTH_PARTITION
+from leadlens.sources.storage import stored
 
-
-def _running(df: DataFrame, key: str, order: str) -> DataFrame:
-    upto = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn("cum", F.sum("cnt").over(upto)).withColumn("cum_rev", F.sum("rev").over(upto))
+ARRIVALS_PER_BLOCK = 1 << 16
 
 
 def half_split(rows: DataFrame, key: str = "country", min_rows: int = 4, gate_rows: int = 0) -> DataFrame:
     """Per non-null key with at least ``min_rows`` rows: n, total revenue and first-half revenue ``a``.
 
     With ``gate_rows``, the result is empty unless the input has at least that
-    many rows (null keys included); the count comes from the day-level
-    aggregate, so it costs no extra scan.
+    many rows, null keys included. Tables with the bounds are written under the work folder.
     """
     carry = [MONTH_PARTITION] if MONTH_PARTITION in rows.columns else []
-    all_rows = rows.select(
-        key, "ts", "seq", "revenue", *carry, F.to_date("ts").alias("d"), F.substring(F.col("ts").cast("string"), 1, 19).alias("s")
-    )
-    facts = all_rows.where(F.col(key).isNotNull())
+    block = F.floor(F.col("seq") / ARRIVALS_PER_BLOCK)
+    # Each step's parts lie inside the parts of the step before it.
+    steps = [F.to_date("ts"), F.substring(F.col("ts").cast("string"), 1, 19), F.struct("ts", block.alias("block")), F.col("seq")]
+    counters = (F.count(F.lit(1)).alias("cnt"), sum0("revenue").alias("rev"))
 
-    # Level 1: days.
-    per_day = all_rows.groupBy(key, "d", *carry).agg(F.count(F.lit(1)).alias("cnt"), sum0("revenue").alias("rev"))
-    if gate_rows > 0:
-        # Over the (country, day) aggregate, bounded by countries times days.
-        slice_rows = F.sum("cnt").over(Window.partitionBy())
-        per_day = per_day.withColumn("_slice_rows", slice_rows).where(F.col("_slice_rows") >= gate_rows)
-    per_day = per_day.where(F.col(key).isNotNull())
+    per_day = rows.groupBy(key, steps[0].alias("part"), *carry).agg(*counters)
+    # Over one row per key and day.
     whole = Window.partitionBy(key)
-    per_day = _running(per_day, key, "d").withColumn("n", F.sum("cnt").over(whole)).withColumn(
-        "total", F.sum("rev").over(whole)
-    )
-    per_day = per_day.where(F.col("n") >= min_rows).withColumn("half", F.floor(F.col("n") / 2))
-    day_cut = per_day.where((F.col("cum") - F.col("cnt") < F.col("half")) & (F.col("half") <= F.col("cum"))).select(
-        key,
-        "d",
-        *carry,
-        "n",
-        "total",
-        (F.col("half") - (F.col("cum") - F.col("cnt"))).alias("need"),
-        (F.col("cum_rev") - F.col("rev")).alias("a_before"),
-    )
-
-    # Level 2: seconds of the boundary day. The month column joins too, so the
-    # scan is pruned to the boundary months at run time.
-    in_day = facts.join(day_cut.select(key, "d", *carry), [key, "d", *carry], "left_semi")
-    per_second = in_day.groupBy(key, "s", *carry).agg(F.count(F.lit(1)).alias("cnt"), sum0("revenue").alias("rev"))
-    per_second = _running(per_second, key, "s").join(day_cut.select(key, "need", "a_before", "n", "total"), key)
-    second_cut = per_second.where(
-        (F.col("cum") - F.col("cnt") < F.col("need")) & (F.col("need") <= F.col("cum"))
-    ).select(
-        key,
-        "s",
-        *carry,
-        "n",
-        "total",
-        (F.col("need") - (F.col("cum") - F.col("cnt"))).alias("need"),
-        (F.col("a_before") + F.col("cum_rev") - F.col("rev")).alias("a_before"),
-    )
-
-    # Level 3: the rows of the boundary second, numbered by (ts, seq); the
-    # month column again limits the scan to the boundary months.
-    in_second = facts.join(second_cut.select(key, "s", *carry), [key, "s", *carry], "left_semi")
-    numbered = in_second.withColumn(
-        "rn", F.row_number().over(Window.partitionBy(key).orderBy("ts", "seq"))
-    ).join(second_cut.select(key, "need"), key)
-    head = numbered.where(F.col("rn") <= F.col("need")).groupBy(key).agg(sum0("revenue").alias("a_tail"))
-    split = second_cut.join(head, key, "left")
-    return split.select(
-        key,
-        "n",
-        "total",
-        (F.col("a_before") + F.coalesce("a_tail", F.lit(0))).cast("bigint").alias("a"),
-    )
+    per_day = per_day.withColumn("_slice_rows", F.sum("cnt").over(Window.partitionBy())).where(F.col("_slice_rows") >= gate_rows)
+    counts = per_day.where(F.col(key).isNotNull()).withColumns({"n": F.sum("cnt").over(whole), "total": F.sum("rev").over(whole)})
+    counts = counts.withColumns({"need": F.floor(F.col("n") / 2), "a": F.lit(0).cast("bigint")}).drop("_slice_rows")
+    upto = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    for step, finer in zip(steps, [*steps[1:], None]):
+        running = counts.withColumns({"before": F.sum("cnt").over(upto) - F.col("cnt"), "earned": F.sum("rev").over(upto) - F.col("rev")})
+        holds_split = (F.col("n") >= min_rows) & (F.col("before") < F.col("need")) & (F.col("need") <= F.col("before") + F.col("cnt"))
+        cut = running.where(holds_split).select(
+            key, "part", *carry, "n", "total", "rev", (F.col("need") - F.col("before")).alias("need"), (F.col("a") + F.col("earned")).alias("a")
+        )
+        cut = stored(cut, "growth-split").where(F.col("n") >= min_rows)
+        if finer is None:
+            # The last part is one row, which belongs to the first half.
+            return cut.select(key, "n", "total", (F.col("a") + F.col("rev")).cast("bigint").alias("a"))
+        inside = rows.withColumn("part", step).join(cut.drop("rev"), [key, "part", *carry])
+        counts = inside.groupBy(key, finer.alias("part"), *carry, "n", "total", "need", "a").agg(*counters)
 
 
 def growth_rates(slice_rows: DataFrame, gates: Gates = Gates(), min_rows: int = 4) -> DataFrame:

@@ -41,6 +41,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/leadlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written to a fresh folder and read back, so that the planner knows their size."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_dir(spark: SparkSession, name: str, *settings: object) -> str:
     """The folder of a stream's tables and checkpoint: the same in every process for the same settings."""
     digest = hashlib.sha256(repr(settings).encode()).hexdigest()[:12]

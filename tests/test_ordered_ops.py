@@ -15,17 +15,17 @@ from tests import golden
 
 
 def test_top_n_by_key_matches_sorting(spark):
-    keys = random.Random(7).sample(range(10_000), 300)
+    keys = [*random.Random(7).sample(range(-5_000, 5_000), 298), 10**15, -(10**15)]
     df = spark.createDataFrame([(k, k % 7) for k in keys], "k bigint, v int")
     for n in (0, 1, 17, 299, 300, 1000):
-        got = sorted(r.k for r in top_n_by_key(df, "k", n, rows_per_block=10).collect())
+        got = sorted(r.k for r in top_n_by_key(df, "k", n, parts=10).collect())
         assert got == sorted(keys)[-n:] if n else got == []
 
 
 def test_top_n_with_repeated_block_key(spark):
     rows = [(b, p) for b in range(20) for p in range(b % 4 + 1)]
     df = spark.createDataFrame(rows, "batch_id bigint, pos int")
-    got = sorted(tuple(r) for r in top_n_by_key(df, "batch_id", 9, ["batch_id", "pos"], rows_per_block=3).collect())
+    got = sorted(tuple(r) for r in top_n_by_key(df, "batch_id", 9, ["batch_id", "pos"], parts=3).collect())
     assert got == sorted(rows)[-9:]
     got = sorted(tuple(r) for r in top_n_by_key(df, "batch_id", 9, ["batch_id", "pos"]).collect())
     assert got == sorted(rows)[-9:]

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import contextlib
 import io
+import json
 import os
+import subprocess
+import sys
 
 import pytest
 
@@ -59,16 +62,36 @@ def test_no_python_in_plans(spark, tables, name):
         assert node not in text
 
 
-def test_growth_windows_are_partitioned(spark, tables):
-    # Windows over rows are partitioned by country; the only whole-input window
-    # is the row gate, which sums the (country, day) aggregate.
-    text = formatted(jobs.growth_by_country(spark, tables))
-    for line in text.splitlines():
-        if line.strip().startswith("Arguments:") and "windowspecdefinition" in line:
-            assert "windowspecdefinition(country" in line or "AS _slice_rows" in line
-
-
-def test_growth_refinement_scans_prune_months_at_run_time(spark, tables):
-    df = jobs.growth_by_country(spark, tables)
-    text = plan(df)
-    assert text.count("dynamicpruningexpression(ts_month") >= 2
+# Run in a session of its own, which logs its events and broadcasts only very small tables.
+COUNTED_JOBS = """
+import sys
+from pyspark.sql import SparkSession
+from leadlens import jobs
+tables, folder, name = sys.argv[1:]
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
+         .config("spark.sql.autoBroadcastJoinThreshold", "50k").config("spark.sql.shuffle.partitions", "4")
+         .config("spark.checkpoint.dir", folder + "/work").config("spark.eventLog.enabled", "true")
+         .config("spark.eventLog.compress", "false").config("spark.eventLog.rolling.enabled", "false")
+         .config("spark.eventLog.dir", "file://" + folder).getOrCreate())
+jobs.conform_log(spark, tables)
+spark.sparkContext.setJobGroup("counted", name)
+print(getattr(jobs, name)(spark, tables).collect())
+spark.stop()
+"""
+
+
+@pytest.mark.parametrize("name", ["last_n_records", "growth_by_country"])
+def test_log_rows_are_not_shuffled(data_dir, tmp_path, name):
+    tables = os.path.join(data_dir, "sf0.01")
+    subprocess.run([sys.executable, "-c", COUNTED_JOBS, tables, str(tmp_path), name], check=True, timeout=300)
+    events = [json.loads(line) for f in tmp_path.iterdir() if f.is_file() for line in f.read_text().splitlines()]
+    counted = {
+        stage
+        for e in events
+        if e["Event"] == "SparkListenerJobStart" and e["Properties"].get("spark.jobGroup.id") == "counted"
+        for stage in e["Stage IDs"]
+    }
+    ends = [e for e in events if e["Event"] == "SparkListenerTaskEnd" and e["Stage ID"] in counted]
+    shuffled = sum(e["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for e in ends)
+    # The log has 55,000 rows, the slice 4,500; what is left are counts per day and the like.
+    assert ends and shuffled < 6_000
