@@ -14,30 +14,20 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import pct_change
 from leadlens.operators.measures import sum0
+from leadlens.operators.ordered import running_sum
 
 # What happens at one moment, in this order: a look-back begins, visits, a look-back ends.
 BEGIN, VISIT, END = 0, 1, 2
 CREDIT = "decimal(28,12)"  # exact, so that what begins and ends cancels
 
 
-def _with_running_sum(events: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` over the visitor's events up to each one, all of its moment and kind included."""
-    in_day = Window.partitionBy("visitor", "day").orderBy("at", "kind").rangeBetween(Window.unboundedPreceding, 0)
-    # Over one row per visitor and day.
-    earlier_days = Window.partitionBy("visitor").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = events.groupBy("visitor", "day").agg(F.sum(value).alias("own"))
-    days = days.select("visitor", "day", F.coalesce(F.sum("own").over(earlier_days), F.lit(0)).alias("before"))
-    running = events.withColumn("within", F.sum(value).over(in_day)).join(days, ["visitor", "day"])
-    return running.withColumn(name, F.col("before") + F.col("within")).drop("before", "within")
-
-
 def _look_backs(visits: DataFrame, window: dt.timedelta) -> DataFrame:
     """For each contract: its channel and revenue, the number of visits in its look-back, and the first one's channel."""
     contracts = visits.where("converted = 1")
     visit = visits.select("visitor", "seq", F.col("ts").alias("at"), F.lit(VISIT).alias("kind"), "channel", F.lit(1).alias("visits"), "converted")
     begin = contracts.select("visitor", "seq", (F.col("ts") - F.lit(window)).alias("at"), F.lit(BEGIN), F.lit(None), F.lit(0), "converted")
     events = visit.union(begin).withColumn("day", F.to_date("at"))
-    counted = _with_running_sum(events, "visits", "so_far")
+    counted = running_sum(events, "visitor", "day", ["at", "kind"], "visits", "so_far")
 
     # The next visit on the same day, or else the first of the next day that has any.
     backwards = Window.partitionBy("visitor", "day").orderBy(F.desc("at"), F.desc("kind"), F.desc("seq"))
@@ -72,7 +62,7 @@ def channel_attribution(log: DataFrame, spend: DataFrame, window: dt.timedelta =
     end = contracts.select("visitor", "ts", F.lit(END), F.lit(None), (-share).cast(CREDIT))
     visit = visits.select("visitor", "ts", F.lit(VISIT), "channel", F.lit(0).cast(CREDIT))
     events = begin.union(end).union(visit).withColumn("day", F.to_date("at"))
-    linear = _with_running_sum(events, "value", "credit").where(F.col("kind") == VISIT)
+    linear = running_sum(events, "visitor", "day", ["at", "kind"], "value", "credit").where(F.col("kind") == VISIT)
 
     zero = F.lit(0).cast("bigint")
     nothing = F.lit(0).cast("double")

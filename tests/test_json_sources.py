@@ -100,3 +100,20 @@ def test_log_files_of_both_layouts(spark, tmp_path):
     assert [(r.file.rsplit("/", 1)[1], r.value) for r in broken] == [
         ("a%20b.json", '[{"seq": 7'), ("a%20b.json", '{"seq": 8} {"seq": 9}'), ("d.json", None), ("f.json", None)
     ]
+
+
+def test_one_array_file_is_read_by_several_tasks(spark, tmp_path):
+    # Made-up records with braces, quotes and backslashes inside strings, and nested values.
+    texts = ["plain", "a } b", '{"', "\\", '\\"}', "\\\\}", "}{][,", "ü}漢"]
+    records = [{"seq": i, "country": texts[i % 8], "more": [{"x": {"y": texts[i % 5]}}, 1], "revenue": i} for i in range(600)]
+    (tmp_path / "good.json").write_text(" " + json.dumps(records, indent=1, ensure_ascii=False) + "\n")
+    bad = {"cut": json.dumps(records)[:-1], "tail": json.dumps(records) + "}", "number": "[1, 2]", "comma": '[{"seq": 1} {"seq": 2}]', "late": '[{"seq": 1}, ]'}
+    for name, text in {**bad, "empty": "[ ]"}.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        rows = read_log_arrays(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.pos, r.country, r.revenue) for r in rows) == [(i, r["country"], i) for i, r in enumerate(records)]
