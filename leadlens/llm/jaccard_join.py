@@ -287,7 +287,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     links_any = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     own = F.when(links_any, F.col("component_id")).otherwise(F.col("doc_id"))
     rows = profile.join(written(ids, "set-components"), "set_id", "left")
-    return rows.select("doc_id", "n_shingles", F.when(links_any, F.col("n_links")).otherwise(0).alias("n_links"), own.alias("component_id"))
+    return rows.select("doc_id", "n_shingles", own.alias("component_id"), F.when(links_any, F.col("n_links")).otherwise(0).alias("n_links"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

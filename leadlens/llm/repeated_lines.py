@@ -80,29 +80,33 @@ def repeated_runs(docs: DataFrame, min_words: int = 40, stretch: int = 10) -> Da
     return later.select(*DOCUMENT, top.alias("first_line"), bottom.alias("last_line"))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = 40, stretch: int = 10) -> DataFrame:
-    """The documents without the runs of lines that came earlier, and lines_cut, the number deleted.
+def without_repeated_lines(docs: DataFrame, min_words: int = 40, stretch: int = 10, counted: str = "lines_cut") -> DataFrame:
+    """The documents without the runs of lines that came earlier, and the number of lines deleted as ``counted``.
 
     Every repeated run of ``min_words + stretch`` words or more goes, shorter ones of at least
     ``min_words`` may; the run with the smallest (doc_id, line) stays. n_chars, where present, is the
     new length. A document that is a copy as a whole stays with an empty text.
 
     Null texts stay null, with 0 lines cut. Rows with a null doc_id are later than all others.
-    Repeated rows count as one document, and each of them is returned. Other columns pass through.
+    Repeated rows count as one document, and each of them is returned. Other columns pass through, whatever their
+    names; only one named as ``counted`` gives way. Texts may have any length.
     """
-    keyed = docs.withColumn("text_id", F.xxhash64("text"))
+    # The input's columns travel in one column, apart from those made here.
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_id"))
     runs = repeated_runs(keyed.select(*DOCUMENT, "text"), min_words, stretch)
     cuts = runs.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first_line", "last_line")).alias("cuts"))
     cuts = written(cuts.select(F.col("doc_id").alias("cut_doc"), F.col("text_id").alias("cut_text"), "cuts"), "line-cuts")
     # The texts are shuffled at any size, so that small tables run the plan of large ones.
-    joined = keyed.hint("merge").join(cuts, F.col("doc_id").eqNullSafe(F.col("cut_doc")) & (F.col("text_id") == F.col("cut_text")), "left")
-    lines = F.split("text", "\n")
+    joined = keyed.drop("text").hint("merge").join(cuts, F.col("doc_id").eqNullSafe(F.col("cut_doc")) & (F.col("text_id") == F.col("cut_text")), "left")
+    text = F.col("row")["text"]
+    lines = F.split(text, "\n")
     kept = F.filter(lines, lambda _, k: ~F.exists("cuts", lambda c: k.between(c["first_line"], c["last_line"])))
     joined = joined.withColumn("kept_lines", F.when(F.col("cuts").isNotNull(), kept))
-    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.array_join("kept_lines", "\n"))
     count = F.when(F.col("cuts").isNull(), 0).otherwise(F.size(lines) - F.size("kept_lines")).cast("bigint")
+    text = F.when(F.col("cuts").isNull(), text).otherwise(F.array_join("kept_lines", "\n"))
     columns = {"text": text, "n_chars": F.length(text).cast("bigint")}
-    return joined.select(*(columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns), count.alias("lines_cut"))
+    passed = [columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns if c != counted]
+    return joined.select(*passed, count.alias(counted))
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,12 +57,13 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None, flatte
     distribution whose mean is its source's target rows over its rows; the draw is fixed by
     doc_id, text and ``seed``, so a repeated task gives the same rows.
 
-    Rows without a source form a source of their own. Repeated rows get the same count. The
-    columns are those of ``docs``.
+    Rows without a source form a source of their own. A null text is drawn for like any other. Repeated rows
+    get the same count. The columns are those of ``docs``, whatever their names.
     """
     rates = _repetition_rates(docs, targets, flatten)
-    rows = docs.join(rates, F.col("source").eqNullSafe(F.col("mix_source")))
-    rows = rows.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    # The input's columns travel in one column, apart from those made here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "source", F.xxhash64("doc_id", "text").alias("row_id"))
+    rows = rows.join(rates, F.col("source").eqNullSafe(F.col("mix_source")))
     draw = F.aggregate(
         F.sequence(F.lit(1), F.col("parts")),
         F.lit(0),
@@ -71,7 +72,7 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None, flatte
     copies = rows.withColumn("copies", draw).where("copies > 0")
     copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     copies = copies.withColumn("place", F.xxhash64("row_id", "copy", F.lit(seed)))
-    return copies.repartition("place").sortWithinPartitions("place").select(*docs.columns)
+    return copies.repartition("place").sortWithinPartitions("place").select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

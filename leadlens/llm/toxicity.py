@@ -35,6 +35,8 @@ CONTEXT_CHARS = 60
 #: Words that report or discuss what someone said, rather than say it.
 REPORTING = re.compile(r"\b(said|says|called|calls|quote[sd]?|word|term|wrote|means?|insult(?:s|ed)?|sagte|nannte|wort|mot|dit|dijo|palabra|llamó)\b", re.I)
 QUOTES = "\"“”„«»‘’"
+#: An apostrophe inside a word is no quotation mark.
+APOSTROPHE = re.compile(r"(?<=\w)[’‘](?=\w)")
 
 #: Most labelled documents to learn from; they are chosen by a hash of their doc_id.
 TRAINING_ROWS = 20_000
@@ -55,9 +57,9 @@ class LexiconAutomaton:
         plain = np.array([stems.get(t, listed.get(t)) for t in self.terms])
         self.weights = np.column_stack([plain, plain * MISSPELLED]).ravel()
         letters = sorted(set("".join(self.terms)))
-        self.classes = np.zeros(0x110000, np.uint8)  # 0: no letter, 1: a letter of no term
+        self.classes = np.zeros(0x110000, np.int32)  # 0: no letter, 1: a letter of no term
         self.classes[[c for c in range(0x30000) if chr(c).isalnum()]] = 1
-        for k, letter in enumerate(letters[:254]):
+        for k, letter in enumerate(letters):
             same = [letter, letter.upper(), *(c for c, like in LOOKALIKES.items() if like == letter)]
             self.classes[[ord(c) for c in same if len(c) == 1]] = k + 2
         children, ends = [{}], [None]
@@ -135,7 +137,7 @@ class LexiconAutomaton:
 
 def _is_quoted(text: str, start: int, end: int) -> bool:
     before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
-    before, after = before.rpartition("\n")[2], after.partition("\n")[0]
+    before, after = (APOSTROPHE.sub("", t) for t in (before.rpartition("\n")[2], after.partition("\n")[0]))
     open_quote = sum(before.count(q) for q in QUOTES) % 2 == 1 and any(q in after for q in QUOTES)
     return open_quote or bool(REPORTING.search(before) or REPORTING.search(after))
 

@@ -17,7 +17,7 @@ from leadlens.llm.licences import scan_licences
 from leadlens.llm.repeated_chunks import chunk_ends, without_repeated_chunks
 from leadlens.llm.repeated_lines import without_repeated_lines
 from leadlens.llm.source_mix import mix_sources
-from leadlens.llm.toxicity import toxicity_scores, without_toxic
+from leadlens.llm.toxicity import LexiconAutomaton, _is_quoted, toxicity_scores, without_toxic
 from tests.llm.texts import SCHEMA, made_up_rows
 
 
@@ -149,3 +149,27 @@ def test_licences_by_notice_and_folder(spark):
         1: ("MIT", "own", None), 2: ("Apache-2.0", "folder", "a/b"), 3: ("Apache-2.0", "own", None), 4: ("GPL-3.0", "own", None),
         5: ("MIT", "folder", "a"), 6: (None, "none", None), 7: (None, "none", None),
     }
+
+
+def test_columns_named_as_the_operators_own_come_back(spark):
+    names = "text_id cuts cut_doc cut_text kept_lines lines_cut row parts steps mix_source row_id copies copy place weight".split()
+    rows = made_up_rows(60)
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    cut = without_repeated_lines(docs, counted="gone")
+    assert cut.columns == [*docs.columns, "gone"]
+    mixed = mix_sources(docs, {"a": 1, "b": 1})
+    for result in (cut, mixed):
+        got = result.where("doc_id is not null").collect()
+        assert got and all(r[name] == f"{name}{r.doc_id}" for r in got for name in names)
+
+
+def test_terms_of_many_letters_and_apostrophes(spark):
+    # Made-up terms over 600 letters of several scripts: each is found, also the last ones.
+    letters = [chr(c) for c in [*range(0x4E00, 0x4E00 + 500), *range(0xAC00, 0xAC00 + 100)]]
+    terms = {"".join(letters[k : k + 6]): 5.0 for k in range(0, 600, 6)}
+    automaton = LexiconAutomaton({}, terms)
+    found = automaton.hits(" ".join(terms))[2] // 2
+    assert sorted(found.tolist()) == list(range(100))
+    plain = "You are an idiot, that is clear"
+    assert not _is_quoted("You’re an idiot, that’s clear", 10, 15) and not _is_quoted(plain, 11, 16)
+    assert _is_quoted("They wrote ‘an idiot’ there", 15, 20) and _is_quoted("so “idiot” it’s", 4, 9)
