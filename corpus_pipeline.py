@@ -7,6 +7,7 @@ stays, sources are repeated to their target shares, and the rest is encoded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlens.llm.bpe import encode_documents
 from leadlens.llm.jaccard_join import jaccard_components
@@ -23,8 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without runs of lines that came earlier; those with nothing left go."""
-    cut = without_repeated_lines(docs)
-    return cut.where("lines_cut = 0 or trim(text) != ''").select(*docs.columns)
+    count = "_" + max(docs.columns, key=len)  # a name that no column has
+    cut = without_repeated_lines(docs, counted=count)
+    return cut.where((F.col(count) == 0) | (F.trim("text") != "")).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
