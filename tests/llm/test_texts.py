@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import tiktoken
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from leadlens.llm.bpe import encode_documents
 from leadlens.llm.edited_counts import CountedText, _encoding, edited_token_counts
 from leadlens.llm.fertility import judge_quality
-from leadlens.llm.licences import scan_licences
+from leadlens.llm.licences import HEADERS, licence_texts, scan_licences
 from leadlens.llm.repeated_chunks import chunk_ends, without_repeated_chunks
 from leadlens.llm.repeated_lines import without_repeated_lines
 from leadlens.llm.source_mix import mix_sources
@@ -151,6 +152,23 @@ def test_licences_by_notice_and_folder(spark):
     }
 
 
+def test_standard_headers_and_licence_files(spark):
+    # Copyright holders and code are made up for the test.
+    header = lambda text, mark: "\n".join(f"{mark} {line}" for line in ["Copyright 2019 A. Holder", "", *textwrap.wrap(text, 61)])
+    files = [(f"h{k}/code.c", name, f"{header(text, mark)}\n\nint x = {k};\n") for k, (name, text) in enumerate(HEADERS) for mark in ["#"]]
+    files += [(f"s{k}/code.c", name, f"/*\n{header(text, ' *')}\n */\nint y = {k};\nint z;") for k, (name, text) in enumerate(HEADERS)]
+    texts = licence_texts()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MIT", "MPL-2.0"} <= {name for name, _ in texts}
+    for k, (name, text) in enumerate(texts):
+        joined = "\n\n".join(textwrap.fill(p, 100) for p in text.replace("<year> <copyright holders>", "2021 B. Holder").split("\n\n"))
+        files += [(f"t{k}/LICENSE", name, joined), (f"o{k}/COPYING", name, text[: len(text) * 4 // 5]), (f"t{k}/src/code.c", name, "int main;")]
+    old = HEADERS[0][1].replace("If not, see <https://www.gnu.org/licenses/>.", "If not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.")
+    files += [("old.c", "GPL-2.0", header(old, "//")), ("prose.txt", None, "The licence to print money.\n\nNo permission was given, and copyright is a long story."), ("empty/LICENSE", None, "")]
+    files += [("opening/COPYING", "GPL-3.0", dict(texts)["GPL-3.0"][:1500])]
+    got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(files, "path string, doc_id string, text string")).collect()}
+    assert {path: got[path] for path, _, _ in files} == {path: name for path, name, _ in files}
+
+
 def test_columns_named_as_the_operators_own_come_back(spark):
     names = "text_id cuts cut_doc cut_text kept_lines lines_cut row parts steps mix_source row_id copies copy place weight".split()
     rows = made_up_rows(60)
