@@ -10,17 +10,19 @@ folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import threading
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.operators import attribution, breakdowns, channels, conform, enrich, forecast, growth, kpis, ordered, quality, repair, scoring, slices, trends, visits
+from leadlens.operators import attribution, breakdowns, channels, conform, enrich, forecast, growth, kpis, ordered, quality, repair, restatement, scoring, shareable, slices, trends, visits
 from leadlens.operators.measures import rollup
 from leadlens.params import SliceParams
 from leadlens.plans import chart_labels as labels
 from leadlens.plans import report_cube as cube
 from leadlens.plans import reports, scorecards
+from leadlens.plans import revenue_drivers as drivers
 from leadlens.schema import (
     CHANNEL_SPEND,
     FEED_BATCHES,
@@ -56,6 +58,13 @@ def _slice(spark: SparkSession, tables_dir: str, params: SliceParams) -> DataFra
     return slices.current_slice(_log(spark, tables_dir), _chosen(spark, tables_dir, params))
 
 
+def _both_periods(spark: SparkSession, tables_dir: str, params: SliceParams) -> DataFrame:
+    """The rollup of the report range and the period before it, written so that the log is scanned once."""
+    path = new_run_dir(spark, "period_rollup")
+    rollup(reports.both_periods(_log(spark, tables_dir), params)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _dim(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return dimension(spark, tables_dir, name)
 
@@ -156,6 +165,23 @@ def export_log_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.read_json_export(spark, folder)
 
 
+def shareable_log(spark: SparkSession, tables_dir: str, k: int = 10, secret: str | None = None) -> DataFrame:
+    """The visit log as CSV for use outside, without addresses and in groups of at least k visitors.
+
+    Unless a secret is given, every run draws its own, so that codes of different exports cannot be linked.
+    """
+    base = new_run_dir(spark, "shareable_log")
+    tables = iter(range(3))
+
+    def save(groups: DataFrame) -> DataFrame:
+        path = f"{base}/small_groups/{next(tables)}"
+        groups.write.parquet(path)
+        return spark.read.parquet(path)
+
+    export.write_csv(shareable.shareable_log(_visits(spark, tables_dir), secret or secrets.token_hex(32), save, k), f"{base}/log")
+    return export.read_csv_export(spark, f"{base}/log", shareable.SHARED_SCHEMA)
+
+
 def load_feed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every valid snapshot message; bad bodies go to a quarantine table, rows to the log table."""
     snapshots = read_table(spark, tables_dir, FEED_BATCHES).where("kind = 'snapshot'")
@@ -236,10 +262,13 @@ def top_market(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAU
 
 def report_cube(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """The reports' headline figures for every choice of country and service at once, and for all."""
-    log = _log(spark, tables_dir)
-    path = new_run_dir(spark, "cube_rollup")
-    rollup(reports.both_periods(log, params)).write.parquet(path)
-    return cube.report_cube(spark.read.parquet(path), slices.service_paths(log), _dim(spark, tables_dir, CHANNEL_SPEND), params)
+    services = slices.service_paths(_log(spark, tables_dir))
+    return cube.report_cube(_both_periods(spark, tables_dir, params), services, _dim(spark, tables_dir, CHANNEL_SPEND), params)
+
+
+def revenue_drivers(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
+    """The change in revenue since the previous period, split by every set of dimensions into more and better leads."""
+    return drivers.revenue_drivers(_both_periods(spark, tables_dir, params), params)
 
 
 def kpi_grid_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -488,25 +517,25 @@ def executive_report(spark: SparkSession, tables_dir: str, params: SliceParams =
 def alerts(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """The threshold alerts that fire for the report parameters."""
     params = _chosen(spark, tables_dir, params)
-    return reports.alerts(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
+    return reports.alerts(_both_periods(spark, tables_dir, params), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def kpi_cards(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """The KPI cards of all five reports as rows."""
     params = _chosen(spark, tables_dir, params)
-    return reports.kpi_cards(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
+    return reports.kpi_cards(_both_periods(spark, tables_dir, params), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def headlines(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """A headline and subtitle per report and the range caption."""
     params = _chosen(spark, tables_dir, params)
-    return reports.headlines(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
+    return reports.headlines(_both_periods(spark, tables_dir, params), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 def target_attainment(spark: SparkSession, tables_dir: str, params: SliceParams = DEFAULT) -> DataFrame:
     """Report targets evaluated: each value, its threshold and whether it is met."""
     params = _chosen(spark, tables_dir, params)
-    return reports.target_attainment(_log(spark, tables_dir), params, _dim(spark, tables_dir, CHANNEL_SPEND))
+    return reports.target_attainment(_both_periods(spark, tables_dir, params), params, _dim(spark, tables_dir, CHANNEL_SPEND))
 
 
 # Streams. Each session keeps one sink (and checkpoint) per stream, tables
@@ -545,6 +574,12 @@ def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feed(spark, tables_dir).ingested()
 
 
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's revenue changed after its end, as late records came through the live feed."""
+    messages = read_table(spark, tables_dir, FEED_BATCHES)
+    return restatement.revenue_restatement(restatement.first_deliveries(stream_feed_ingest(spark, tables_dir), messages))
+
+
 def stream_last_n(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
     """The last N rows to arrive from the feed, kept as a snapshot table."""
     return _feed(spark, tables_dir, n).window()
@@ -639,6 +674,11 @@ def cohort_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.cohort_conversion(_visits(spark, tables_dir))
 
 
+def time_to_contract(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2027, 1, 1)) -> DataFrame:
+    """How long visitors take from their first visit to a contract, per channel that first brought them."""
+    return visits.time_to_contract(_visits(spark, tables_dir), as_of)
+
+
 def channel_attribution(
     spark: SparkSession, tables_dir: str, window: dt.timedelta = dt.timedelta(days=30)
 ) -> DataFrame:

@@ -79,3 +79,28 @@ def cohort_conversion(log: DataFrame) -> DataFrame:
         *(f"returning_{c}" for c in figures),
         ratio("returning_contracts", "returning_leads", 100.0).alias("returning_conversion_rate"),
     )
+
+
+def time_to_contract(log: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per channel and day since the first visit: visitors who sign that day, and the share signed by then.
+
+    A visitor is an address; the channel of its first visit counts. Visitors who have not signed by ``as_of`` may
+    still do so: they are at risk up to the days they have been seen for, and the share is the product-limit estimate.
+    Rows without an address or a valid time, and visitors whose first visit has no channel, are left out.
+    """
+    seen = log.where(F.col("ip_address").isNotNull() & (F.col("ts") < F.lit(as_of).cast("timestamp_ntz")))
+    visitors = seen.groupBy("ip_address").agg(
+        F.min_by("marketing_source", F.struct("ts", "seq")).alias("marketing_source"),
+        F.min("ts").alias("entry"),
+        F.min(F.when(F.col("converted_to_contract") == 1, F.col("ts"))).alias("contract"),
+    )
+    last = F.coalesce("contract", F.lit(as_of).cast("timestamp_ntz"))
+    days = visitors.where("marketing_source is not null").groupBy(
+        "marketing_source", F.extract(F.lit("DAY"), last - F.col("entry")).cast("bigint").alias("day")
+    ).agg(F.count("*").alias("visitors"), F.count("contract").alias("signed"))
+    # Windows run over one row per channel and day.
+    channel = Window.partitionBy("marketing_source")
+    at_risk = F.sum("visitors").over(channel.orderBy(F.desc("day"))).alias("at_risk")
+    steps = days.select("marketing_source", "day", at_risk, "signed").where("signed > 0")
+    unsigned = F.product(1 - F.col("signed") / F.col("at_risk")).over(channel.orderBy("day"))
+    return steps.select("marketing_source", "day", "at_risk", "signed", (1 - unsigned).alias("signed_share"))

@@ -10,6 +10,12 @@ from leadlens.functions.expressions import iso_text
 from leadlens.schema import LOG_COLUMNS
 
 EXPORT_COLUMNS = ["seq", "timestamp"] + LOG_COLUMNS[2:]
+ENRICHED_SCHEMA = (
+    "seq bigint, timestamp string, ip_address string, country string, request string, "
+    "status_code int, marketing_source string, industry_sector string, satisfaction_rating int, "
+    "converted_to_contract int, revenue bigint, webinar_registration int, whitepaper_download int, "
+    "emp string, dept string"
+)
 
 
 def _with_timestamp_text(log: DataFrame) -> DataFrame:
@@ -23,10 +29,14 @@ def export_log_csv(enriched: DataFrame, out_dir: str, run_date: dt.date) -> str:
     commas, quotes or line breaks are quoted. Returns the folder written.
     """
     folder = f"{out_dir.rstrip('/')}/{run_date:%Y%m%d}"
+    write_csv(_with_timestamp_text(enriched).select(*EXPORT_COLUMNS, "emp", "dept"), folder)
+    return folder
+
+
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write UTF-8 CSV with a header from which nulls and empty texts come back as they were."""
     (
-        _with_timestamp_text(enriched)
-        .select(*EXPORT_COLUMNS, "emp", "dept")
-        .write.mode("errorifexists")
+        rows.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
@@ -37,7 +47,6 @@ def export_log_csv(enriched: DataFrame, out_dir: str, run_date: dt.date) -> str:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
-    return folder
 
 
 def export_log_json(log: DataFrame, out_dir: str) -> str:
@@ -59,17 +68,13 @@ def export_log_json(log: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
-def read_csv_export(spark, folder: str) -> DataFrame:
+def read_csv_export(spark, folder: str, schema: str = ENRICHED_SCHEMA) -> DataFrame:
     """Read a CSV export back with its declared column types."""
-    schema = (
-        "seq bigint, timestamp string, ip_address string, country string, request string, "
-        "status_code int, marketing_source string, industry_sector string, satisfaction_rating int, "
-        "converted_to_contract int, revenue bigint, webinar_registration int, whitepaper_download int, "
-        "emp string, dept string"
-    )
     return (
         spark.read.schema(schema)
         .option("header", True)
+        # Empty fields are null under any value set here; one other than "" lets quoted empty texts stay texts.
+        .option("nullValue", "\x00")
         .option("multiLine", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
