@@ -15,46 +15,44 @@ from leadlens.params import SliceParams
 from leadlens.schema import RAW_LOG_SCHEMA
 
 GOLDEN_CSV = """\
-1,2024-02-05T10:00:00,41.80.1.1,Kenya,/aicyberassistant.php,200,google_ads,Financial,5,1,4200,0,0
-2,2024-01-31T23:59:00,41.203.1.2,Nigeria,/penetrationtesting.php,200,linkedin,Government,4,1,5500,0,0
-3,2024-02-01T00:00:00,168.167.1.3,Botswana,/webinar.php,200,webinar,SME,4,1,0,1,0
-4,2024-03-31T23:59:00,41.80.1.4,Kenya,/scheduleconsultation.php,200,direct,Retail,4,1,800,0,0
-5,2024-02-20T12:00:00,41.80.1.5,Kenya,/whitepaper.php,200,email_campaign,SME,2,0,0,0,1
-6,2024-02-20T12:00:00,41.80.1.6,Kenya,/networksecurityaudit.php,200,linkedin,Healthcare,5,1,3100,0,0
-7,2024-03-10T08:30:00,41.80.1.7,Kenya,/penetrationtesting.php,200,google_ads,Financial,1,0,0,0,0
-8,2024-02-14T09:00:00,168.167.1.8,Botswana,/aicyberassistant.php,200,google_ads,Retail,3,0,0,0,0
-9,2024-03-02T15:00:00,168.167.1.9,Botswana,/penetrationtesting.php,200,linkedin,Government,5,1,5500,0,0
-10,2024-03-15T11:00:00,168.167.1.10,Botswana,/webinar.php,200,email_campaign,Manufacturing,3,0,0,1,0
-11,2024-03-20T16:45:00,41.203.1.11,Nigeria,/scheduleconsultation.php,200,google_ads,SME,4,1,800,0,0
-12,2024-01-15T10:00:00,41.80.1.12,Kenya,/networksecurityaudit.php,200,referral,Financial,5,1,3100,0,0
-13,2024-04-01T00:00:00,41.203.1.13,Nigeria,/aicyberassistant.php,200,referral,Healthcare,4,1,4200,0,0
+1,2024-02-05T10:00:00,10.1.1.1,Kenya,/routeplanner.php,200,search_ads,Financial,5,1,3600,0,0
+2,2024-01-31T23:59:00,10.2.1.2,Nigeria,/storeaudit.php,200,trade_press,Government,4,1,6600,0,0
+3,2024-02-01T00:00:00,10.3.1.3,Botswana,/webinar.php,200,online_event,SME,4,1,0,1,0
+4,2024-03-31T23:59:00,10.1.1.4,Kenya,/sitevisit.php,200,walk_in,Retail,4,1,900,0,0
+5,2024-02-20T12:00:00,10.1.1.5,Kenya,/whitepaper.php,200,newsletter,SME,2,0,0,0,1
+6,2024-02-20T12:00:00,10.1.1.6,Kenya,/cratehire.php,200,trade_press,Healthcare,5,1,2500,0,0
+7,2024-03-10T08:30:00,10.1.1.7,Kenya,/storeaudit.php,200,search_ads,Financial,1,0,0,0,0
+8,2024-02-14T09:00:00,10.3.1.8,Botswana,/routeplanner.php,200,search_ads,Retail,3,0,0,0,0
+9,2024-03-02T15:00:00,10.3.1.9,Botswana,/storeaudit.php,200,trade_press,Government,5,1,6600,0,0
+10,2024-03-15T11:00:00,10.3.1.10,Botswana,/webinar.php,200,newsletter,Manufacturing,3,0,0,1,0
+11,2024-03-20T16:45:00,10.2.1.11,Nigeria,/sitevisit.php,200,search_ads,SME,4,1,900,0,0
+12,2024-01-15T10:00:00,10.1.1.12,Kenya,/cratehire.php,200,partner,Financial,5,1,2500,0,0
+13,2024-04-01T00:00:00,10.2.1.13,Nigeria,/routeplanner.php,200,partner,Healthcare,4,1,3600,0,0
 """
 
 GOLDEN_RANGE = SliceParams(dt.date(2024, 2, 1), dt.date(2024, 3, 31))
 
 PRICES = [
-    ("/aicyberassistant.php", 4200, "AI Cyber Assistant"),
-    ("/networksecurityaudit.php", 3100, "Network Security Audit"),
-    ("/penetrationtesting.php", 5500, "Penetration Testing"),
-    ("/scheduleconsultation.php", 800, "Schedule Consultation"),
+    ("/routeplanner.php", 3600, "Route Planner"),
+    ("/cratehire.php", 2500, "Crate Hire"),
+    ("/storeaudit.php", 6600, "Store Audit"),
+    ("/sitevisit.php", 900, "Site Visit"),
     ("/webinar.php", 0, None),
     ("/whitepaper.php", 0, None),
 ]
 SPEND = [
-    ("google_ads", 12000),
-    ("linkedin", 9500),
-    ("webinar", 3000),
-    ("email_campaign", 2200),
-    ("direct", 0),
-    ("referral", 800),
+    ("search_ads", 9000),
+    ("trade_press", 8000),
+    ("online_event", 2000),
+    ("newsletter", 1500),
+    ("walk_in", 0),
+    ("partner", 600),
 ]
 PREFIXES = [
-    ("168.167", "Botswana"),
-    ("41.13", "South Africa"),
-    ("41.203", "Nigeria"),
-    ("41.80", "Kenya"),
-    ("185.0", "United Kingdom"),
-    ("128.0", "United States"),
+    ("10.3", "Botswana"),
+    ("10.2", "Nigeria"),
+    ("10.1", "Kenya"),
+    ("10.40", "Peru"),
 ]
 OWNERS = [
     (i, f"owner_{i}", dept)
@@ -103,11 +101,11 @@ def row(seq: int, ts: str, country: str = "Kenya", revenue: int = 0, converted:
     return (
         seq,
         ts,
-        kw.get("ip", "41.80.1.1"),
+        kw.get("ip", "10.1.1.1"),
         country,
         kw.get("request", "/webinar.php"),
         200,
-        kw.get("source", "google_ads"),
+        kw.get("source", "search_ads"),
         kw.get("sector", "SME"),
         kw.get("rating", 3),
         converted,

@@ -57,8 +57,8 @@ def test_empty_previous_period_reads_up_zero(log):
 def test_revenue_alert_fires_for_one_country(spark, log):
     botswana = SliceParams(GOLDEN_RANGE.start, GOLDEN_RANGE.end, country="Botswana")
     alerts = {r.rule: r for r in reports.alerts(log, botswana, golden.spend(spark)).collect()}
-    assert alerts["revenue_drop"].value == 5500
-    assert alerts["revenue_drop"].threshold == pytest.approx(7740)
+    assert alerts["revenue_drop"].value == 6600
+    assert alerts["revenue_drop"].threshold == pytest.approx(8190)
 
 
 def test_alerts_do_not_fire_at_their_thresholds(spark):
@@ -100,10 +100,10 @@ def test_top_k_ties_go_to_the_lesser_name(spark):
 def test_unknown_keys(spark):
     rows = [
         row(1, "2024-02-10T10:00:00", source="trade_show", request="/pricing.php", ip="10.9.9.9", converted=1, revenue=0),
-        row(2, "2024-02-10T11:00:00", source="google_ads", request="/webinar.php", ip=None),
+        row(2, "2024-02-10T11:00:00", source="search_ads", request="/webinar.php", ip=None),
     ]
     log = golden.log(spark, rows)
-    assert {r.marketing_source for r in breakdowns.revenue_by_channel(log).collect()} == {"trade_show", "google_ads"}
+    assert {r.marketing_source for r in breakdowns.revenue_by_channel(log).collect()} == {"trade_show", "search_ads"}
     assert "trade_show" not in {r.marketing_source for r in channels.roi_by_channel(log, golden.spend(spark)).collect()}
     priced = {r.seq: r for r in enrich.price_requests(log, golden.prices(spark)).collect()}
     assert priced[1].price is None and priced[1].attributed_revenue == 0 and priced[1].matches
@@ -231,23 +231,23 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, log):
 def test_slice_by_service_label(spark, log):
     from leadlens.operators.slices import current_slice_by_label
 
-    by_label = current_slice_by_label(log, GOLDEN_RANGE, "Penetrationtesting")
+    by_label = current_slice_by_label(log, GOLDEN_RANGE, "Storeaudit")
     assert sorted(r.seq for r in by_label.collect()) == [7, 9]
-    assert current_slice_by_label(log, GOLDEN_RANGE, "penetrationtesting").count() == 0
+    assert current_slice_by_label(log, GOLDEN_RANGE, "storeaudit").count() == 0
 
 
 def test_revenue_reconciliation_finds_rule_breaks(spark):
     rows = golden.raw_rows() + [
-        # Made-up rule break: a converted lead on a 4200 service logged at 3000.
-        row(50, "2024-02-10T10:00:00", request="/aicyberassistant.php", converted=1, revenue=3000),
+        # Made-up rule break: a converted lead on a 3600 service logged at 3000.
+        row(50, "2024-02-10T10:00:00", request="/routeplanner.php", converted=1, revenue=3000),
     ]
     got = {
         (r.month, r.request): r
         for r in breakdowns.revenue_reconciliation(current_slice(golden.log(spark, rows), GOLDEN_RANGE), golden.prices(spark)).collect()
     }
-    ai = got[("2024-02", "/aicyberassistant.php")]
-    assert (ai.contracts, ai.revenue, ai.expected_revenue, ai.difference, ai.mismatched_rows) == (2, 7200, 8400, -1200, 1)
-    others = [r for k, r in got.items() if k != ("2024-02", "/aicyberassistant.php")]
+    planner = got[("2024-02", "/routeplanner.php")]
+    assert (planner.contracts, planner.revenue, planner.expected_revenue, planner.difference, planner.mismatched_rows) == (2, 6600, 7200, -600, 1)
+    others = [r for k, r in got.items() if k != ("2024-02", "/routeplanner.php")]
     assert all(r.mismatched_rows == 0 and r.difference == 0 for r in others)
 
 
