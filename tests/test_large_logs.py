@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
+from leadlens import jobs
 from leadlens.operators.conform import typed_deliveries
+from leadlens.schema import REQUEST_LOG
 from leadlens.sources import tables
 from tests import golden
 from tests.test_plans import formatted
@@ -17,3 +21,18 @@ def test_the_log_is_written_with_one_shuffle(spark, monkeypatch):
     assert "hashpartitioning(" not in text
     assert ranges.rdd.getNumPartitions() > 3
     assert sorted(r.seq for r in ranges.collect()) == sorted(r.seq for r in golden.log(spark).collect())
+
+
+@pytest.mark.parametrize("name", ["service_funnel"])
+def test_copies_in_many_ranges_change_nothing(spark, data_dir, tmp_path, monkeypatch, name):
+    # Every record comes twice, in files of their own.
+    folder = f"{data_dir}/sf0.001"
+    for table in tables.DIMENSION_SCHEMAS:
+        tables.read_table(spark, folder, table).write.parquet(f"{tmp_path}/{table}.parquet")
+    log = tables.raw_log(spark, folder)
+    log.union(log).write.parquet(f"{tmp_path}/{REQUEST_LOG}.parquet")
+    want = getattr(jobs, name)(spark, folder)
+    monkeypatch.setattr(tables, "ROWS_PER_RANGE", 500)
+    got = getattr(jobs, name)(spark, str(tmp_path))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
