@@ -23,7 +23,7 @@ def test_the_log_is_written_with_one_shuffle(spark, monkeypatch):
     assert sorted(r.seq for r in ranges.collect()) == sorted(r.seq for r in golden.log(spark).collect())
 
 
-@pytest.mark.parametrize("name", ["service_funnel", "repair_log", "advertising_report"])
+@pytest.mark.parametrize("name", ["service_funnel", "repair_log", "advertising_report", "revenue_by_service"])
 def test_copies_in_many_ranges_change_nothing(spark, data_dir, tmp_path, monkeypatch, name):
     # Every record comes twice, in files of their own.
     folder = f"{data_dir}/sf0.001"
