@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from leadlens.functions.expressions import iso_text
 from leadlens.schema import LOG_COLUMNS
 
+# Quoted line breaks keep a reader from splitting a file, so no file grows with the log.
+RECORDS_PER_FILE = 250_000
+
 EXPORT_COLUMNS = ["seq", "timestamp"] + LOG_COLUMNS[2:]
 ENRICHED_SCHEMA = (
     "seq bigint, timestamp string, ip_address string, country string, request string, "
@@ -37,6 +40,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     """Write UTF-8 CSV with a header from which nulls and empty texts come back as they were."""
     (
         rows.write.mode("errorifexists")
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')

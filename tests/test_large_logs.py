@@ -7,7 +7,7 @@ import pytest
 from leadlens import jobs
 from leadlens.operators.conform import typed_deliveries
 from leadlens.schema import REQUEST_LOG
-from leadlens.sources import tables
+from leadlens.sources import export, tables
 from tests import golden
 from tests.test_plans import formatted
 
@@ -36,3 +36,12 @@ def test_copies_in_many_ranges_change_nothing(spark, data_dir, tmp_path, monkeyp
     got = getattr(jobs, name)(spark, str(tmp_path))
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_csv_files_do_not_grow_with_the_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "RECORDS_PER_FILE", 4)
+    rows = golden.log(spark).select("seq", "country").coalesce(1)
+    export.write_csv(rows, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
+    back = export.read_csv_export(spark, str(tmp_path / "csv"), "seq bigint, country string")
+    assert sorted(back.collect(), key=lambda r: r.seq) == sorted(rows.collect(), key=lambda r: r.seq)
