@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from leadlens.functions.expressions import iso_text
 from leadlens.schema import LOG_COLUMNS
 
-# Quoted line breaks keep a reader from splitting a file, so no file grows with the log.
+# Quoted line breaks and compressed files keep a reader from splitting a file, so no file grows with the log.
 RECORDS_PER_FILE = 250_000
 
 EXPORT_COLUMNS = ["seq", "timestamp"] + LOG_COLUMNS[2:]
@@ -53,19 +53,21 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def export_log_json(log: DataFrame, out_dir: str) -> str:
+def export_log_json(log: DataFrame, out_dir: str, compression: str = "none") -> str:
     """Write the conformed log as JSON Lines ordered by ``seq`` within and across files.
 
     A range partitioning on ``seq`` followed by a sort within each partition
     gives ordered part files without funnelling the log through one task. The
     number of ranges is left to adaptive execution, which sizes them from the
     shuffled data, so files stay near the advisory partition size at any scale.
+    ``compression`` is a codec of Spark's JSON writer, such as gzip.
     """
-    rows = _with_timestamp_text(log).select(*EXPORT_COLUMNS)
+    in_order = log.select(*LOG_COLUMNS).repartitionByRange("seq").sortWithinPartitions("seq")
     (
-        rows.repartitionByRange("seq")
-        .sortWithinPartitions("seq")
+        _with_timestamp_text(in_order).select(*EXPORT_COLUMNS)
         .write.mode("errorifexists")
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .option("compression", compression)
         .option("ignoreNullFields", False)
         .json(out_dir)
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+import json
+
 import pytest
 
 from leadlens import jobs
@@ -45,3 +48,13 @@ def test_csv_files_do_not_grow_with_the_log(spark, tmp_path, monkeypatch):
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
     back = export.read_csv_export(spark, str(tmp_path / "csv"), "seq bigint, country string")
     assert sorted(back.collect(), key=lambda r: r.seq) == sorted(rows.collect(), key=lambda r: r.seq)
+
+
+def test_compressed_json_files_are_short_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "RECORDS_PER_FILE", 4)
+    log = golden.log(spark)
+    export.export_log_json(log, str(tmp_path / "json"), "gzip")
+    lines = [gzip.open(f, "rt").readlines() for f in sorted((tmp_path / "json").glob("*.json.gz"))]
+    assert max(map(len, lines)) <= 4
+    assert [json.loads(line)["seq"] for file in lines for line in file] == list(range(1, 14))
+    assert export.read_json_export(spark, str(tmp_path / "json")).count() == 13
