@@ -9,8 +9,8 @@ import pytest
 
 from leadlens import jobs
 from leadlens.operators.conform import typed_deliveries
-from leadlens.schema import REQUEST_LOG
-from leadlens.sources import export, tables
+from leadlens.schema import LOG_COLUMNS, REQUEST_LOG
+from leadlens.sources import export, json_log, tables
 from tests import golden
 from tests.test_plans import formatted
 
@@ -58,3 +58,35 @@ def test_compressed_json_files_are_short_and_in_order(spark, tmp_path, monkeypat
     assert max(map(len, lines)) <= 4
     assert [json.loads(line)["seq"] for file in lines for line in file] == list(range(1, 14))
     assert export.read_json_export(spark, str(tmp_path / "json")).count() == 13
+
+
+def test_arrays_of_flat_records_are_read_piece_by_piece(spark, tmp_path):
+    # Made-up arrays: two whole ones, and others that need a closer look or are broken.
+    files = {
+        "a": '[{"seq": 1, "country": "Kenya"},\n{"seq": 2}]\n', "b": ' [ {"seq": 3} ] ', "inside": '[{"seq": 4, "country": "}"}]', "nested": '[{"seq": 5, "x": {}}]',
+        "cut": '[{"seq": 6}, {"seq": 7', "brace": '[{"seq": 8}]}', "comma": '[{"seq": 9} {"seq": 10}]', "two": '[{"seq": 11}, [{"seq": 12}]', "open": '[{"seq": 13}', "empty": "[]",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    rows, broken, others = json_log._plain_array_rows(spark, [str(tmp_path / f"{name}.json") for name in files])
+    assert rows.columns == LOG_COLUMNS
+    assert sorted((r.seq, r.country) for r in rows.collect()) == [(1, "Kenya"), (2, None), (3, None)]
+    assert {r.file.rsplit("/", 1)[1] for r in broken.collect()} == {"cut.json", "brace.json"}
+    assert {f.rsplit("/", 1)[1] for f in others} == {f"{name}.json" for name in ("inside", "nested", "comma", "two", "open", "empty")}
+    json_log.load_log_files(spark, str(tmp_path), str(tmp_path.parent / "typed"))
+    assert sorted(r.seq for r in spark.read.parquet(str(tmp_path.parent / "typed" / "log")).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_gzip_files_of_both_layouts(spark, tmp_path):
+    # Made-up files: lines, whole arrays, and arrays that are cut off or have a brace after their end.
+    files = {
+        "lines": '{"seq": 1}\n{"seq": 2}\n', "array": '[{"seq": 3},\n{"seq": 4}]\n', "nested": '[{"seq": 5, "x": {}}, {"seq": 6}]',
+        "brace": '[{"seq": 7}, {"seq": 8}]}', "nested brace": '[{"seq": 9, "x": {}}]}\n', "cut": '[{"seq": 10}, {"se', "open": '[{"seq": 11}, [{"x": 1}]',
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / f"{name}.gz").write_bytes(gzip.compress(text.encode()))
+    rows = json_log.load_log_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(r.seq for r in rows.collect()) == [1, 2, 3, 4, 5, 6]
+    broken = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert sorted(r.file.rsplit("/", 1)[1] for r in broken.collect()) == ["brace.gz", "cut.gz", "nested%20brace.gz", "open.gz"]
