@@ -26,12 +26,30 @@ def test_the_log_is_written_with_one_shuffle(spark, monkeypatch):
     assert sorted(r.seq for r in ranges.collect()) == sorted(r.seq for r in golden.log(spark).collect())
 
 
+def copy_dimensions(spark, data_dir, folder):
+    for table in tables.DIMENSION_SCHEMAS:
+        tables.read_table(spark, f"{data_dir}/sf0.001", table).write.parquet(f"{folder}/{table}.parquet")
+
+
+@pytest.mark.parametrize("name", ["service_funnel"])
+def test_more_rows_are_read_by_more_tasks(spark, data_dir, tmp_path, monkeypatch, name):
+    copy_dimensions(spark, data_dir, tmp_path)
+    golden.raw_log(spark, golden.raw_rows() * 10).repartition(40).write.parquet(f"{tmp_path}/{REQUEST_LOG}.parquet")
+    files = len(list((tmp_path / f"{REQUEST_LOG}.parquet").glob("*.parquet")))
+    readers = lambda: tables.raw_log(spark, str(tmp_path)).rdd.getNumPartitions()
+    usual, write, seen = readers(), tables.write_conformed, []
+    monkeypatch.setattr(tables, "ROWS_PER_READER", 1)
+    monkeypatch.setattr(tables, "write_conformed", lambda *a: (seen.append(readers()), write(*a)))
+    getattr(jobs, name)(spark, str(tmp_path)).collect()
+    assert seen == [files]
+    assert readers() == usual < files
+
+
 @pytest.mark.parametrize("name", ["service_funnel", "repair_log", "advertising_report", "revenue_by_service"])
 def test_copies_in_many_ranges_change_nothing(spark, data_dir, tmp_path, monkeypatch, name):
     # Every record comes twice, in files of their own.
     folder = f"{data_dir}/sf0.001"
-    for table in tables.DIMENSION_SCHEMAS:
-        tables.read_table(spark, folder, table).write.parquet(f"{tmp_path}/{table}.parquet")
+    copy_dimensions(spark, data_dir, tmp_path)
     log = tables.raw_log(spark, folder)
     log.union(log).write.parquet(f"{tmp_path}/{REQUEST_LOG}.parquet")
     want = getattr(jobs, name)(spark, folder)
