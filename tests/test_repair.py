@@ -72,6 +72,7 @@ def test_sessions_share_the_conformed_log(spark, tmp_path):
 
     rows = [row(i, "2026-01-05T10:00:00") for i in range(6)]
     tables = tables_with(spark, tmp_path, rows[:4])
+    oldest = next((tmp_path / f"{REQUEST_LOG}.parquet").glob("*.parquet"))
     first = parts(spark, tables)
     new_session()
     assert parts(spark, tables) == first and len(first) == 1
@@ -84,6 +85,6 @@ def test_sessions_share_the_conformed_log(spark, tmp_path):
     assert audit["repeated_delivery"] == 1
     new_session()
     assert parts(spark, tables) == second
-    # A changed file makes the log anew.
-    os.remove(next(f for f in (tmp_path / f"{REQUEST_LOG}.parquet").iterdir() if f.suffix == ".parquet"))
+    # A log without one of its first files is written anew: no stored version fits the rest.
+    os.remove(oldest)
     assert not set(parts(spark, tables)) & set(second)
